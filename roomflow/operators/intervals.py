@@ -47,3 +47,24 @@ def range_join(points: DataFrame, intervals: DataFrame, keys: list[str], ts: str
             unmatched = unmatched.withColumn(c, F.lit(None).cast(points.schema[c].dataType))
         return matched.unionByName(unmatched)
     raise ValueError(f"unsupported join type {how}")
+
+
+def overlap_join(left: DataFrame, right: DataFrame, keys: list[str], l_start: str, l_end: str, r_start: str,
+                 r_end: str, bin_minutes: int = 1440, strict: bool = True) -> DataFrame:
+    """Pairs of intervals that overlap (start_l < end_r and end_l > start_r when strict).
+
+    Both sides are exploded into the time bins they touch and joined on
+    (keys, bin). A pair is kept only in the bin holding the later of the two
+    starts, so each overlapping pair appears exactly once without a distinct.
+    """
+    bin_us = bin_minutes * 60_000_000
+    lb = left.withColumn("_bin", F.explode(F.sequence(_bin_of(F.col(l_start), bin_us),
+                                                      _bin_of(F.col(l_end), bin_us))))
+    rb = right.withColumn("_bin", F.explode(F.sequence(_bin_of(F.col(r_start), bin_us),
+                                                       _bin_of(F.col(r_end), bin_us))))
+    if strict:
+        hit = (F.col(r_start) < F.col(l_end)) & (F.col(r_end) > F.col(l_start))
+    else:
+        hit = (F.col(r_start) <= F.col(l_end)) & (F.col(r_end) >= F.col(l_start))
+    owner = _bin_of(F.greatest(F.col(l_start), F.col(r_start)), bin_us) == F.col("_bin")
+    return lb.join(rb, keys + ["_bin"]).where(hit & owner).drop("_bin")
