@@ -75,30 +75,39 @@ def _last_n(arr: str, s: str, n: F.Column) -> F.Column:
     return F.transform(sub, lambda e, i: F.struct(i.cast("double").alias("x"), e[s].alias("y")))
 
 
-def _present(pts: F.Column) -> F.Column:
-    return F.filter(pts, lambda p: p["y"].isNotNull())
+def _moments(pts: F.Column, shift: F.Column) -> F.Column:
+    """One pass over the frame's (x, y) points with y present: count and the sums
+    needed for mean, sample std and least-squares slope. y is shifted by the
+    current value to keep the sums small."""
+    zero = F.lit(0.0)
+    init = F.struct(zero.alias("n"), zero.alias("sy"), zero.alias("syy"), zero.alias("sx"), zero.alias("sxx"),
+                    zero.alias("sxy"))
 
+    def step(acc, p):
+        y = p["y"] - shift
+        x = p["x"]
+        return F.when(p["y"].isNull(), acc).otherwise(F.struct(
+            (acc["n"] + 1).alias("n"), (acc["sy"] + y).alias("sy"), (acc["syy"] + y * y).alias("syy"),
+            (acc["sx"] + x).alias("sx"), (acc["sxx"] + x * x).alias("sxx"), (acc["sxy"] + x * y).alias("sxy")))
 
-def _mean_y(pts: F.Column) -> F.Column:
-    n = F.size(pts)
-    total = F.aggregate(pts, F.lit(0.0), lambda acc, p: acc + p["y"])
-    return F.when(n > 0, total / n)
+    return F.aggregate(pts, init, step)
 
 
-def _std_y(pts: F.Column) -> F.Column:
-    n = F.size(pts)
-    m = _mean_y(pts)
-    ss = F.aggregate(pts, F.lit(0.0), lambda acc, p: acc + (p["y"] - m) * (p["y"] - m))
-    return F.when(n >= 2, F.sqrt(ss / (n - 1)))
+def _mean_from(m: F.Column, shift: F.Column) -> F.Column:
+    return F.when(m["n"] > 0, m["sy"] / m["n"] + shift)
 
 
-def _slope(pts: F.Column, width: F.Column) -> F.Column:
-    n = F.size(pts)
-    mx = F.aggregate(pts, F.lit(0.0), lambda acc, p: acc + p["x"]) / n
-    my = F.aggregate(pts, F.lit(0.0), lambda acc, p: acc + p["y"]) / n
-    sxy = F.aggregate(pts, F.lit(0.0), lambda acc, p: acc + (p["x"] - mx) * (p["y"] - my))
-    sxx = F.aggregate(pts, F.lit(0.0), lambda acc, p: acc + (p["x"] - mx) * (p["x"] - mx))
-    return F.when((n >= 2) & (sxx > 0), sxy / sxx / width)
+def _std_from(m: F.Column) -> F.Column:
+    n = m["n"]
+    var = (m["syy"] - m["sy"] * m["sy"] / n) / (n - 1)
+    return F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
+
+
+def _slope_from(m: F.Column, width: F.Column) -> F.Column:
+    n = m["n"]
+    sxx = m["sxx"] - m["sx"] * m["sx"] / n
+    sxy = m["sxy"] - m["sx"] * m["sy"] / n
+    return F.when((n >= 2) & (sxx > 1e-12), sxy / sxx / width)
 
 
 def calendar_columns(ts: str = "ts") -> list[F.Column]:
@@ -131,26 +140,34 @@ def temporal_features(frames: DataFrame, requested_minutes: int = 5, lags=LAG_MI
     cols = []
     if "change" in parts:
         cols += change_columns()
+    moments = []
     for s in TEMPORAL_SIGNALS:
         if "lag" in parts:
             for m in lags:
                 cols.append(_lag_from("_arr", s, steps(m, width)).alias(f"{s}_lag_{m}m"))
         if "rolling" in parts:
             for m in rolling:
-                pts = _last_n("_arr", s, steps(m, width))
-                present = _present(pts)
-                if "roll_mean" in rolling_kinds:
-                    cols.append(_mean_y(present).alias(f"{s}_roll_mean_{m}m"))
-                if "roll_std" in rolling_kinds:
-                    cols.append(_std_y(present).alias(f"{s}_roll_std_{m}m"))
-                if "slope" in rolling_kinds:
-                    cols.append(_slope(present, width.cast("double")).alias(f"{s}_slope_{m}m"))
+                shift = F.coalesce(F.col(s), F.lit(0.0))
+                moments.append(_moments(_last_n("_arr", s, steps(m, width)), shift).alias(f"_m_{s}_{m}"))
+    base = [c for c in f.columns if c != "_arr"]
+    f = f.select(*base, *cols, *moments)
+    cols = []
+    for s in TEMPORAL_SIGNALS if "rolling" in parts else []:
+        for m in rolling:
+            mo = F.col(f"_m_{s}_{m}")
+            shift = F.coalesce(F.col(s), F.lit(0.0))
+            if "roll_mean" in rolling_kinds:
+                cols.append(_mean_from(mo, shift).alias(f"{s}_roll_mean_{m}m"))
+            if "roll_std" in rolling_kinds:
+                cols.append(_std_from(mo).alias(f"{s}_roll_std_{m}m"))
+            if "slope" in rolling_kinds:
+                cols.append(_slope_from(mo, width.cast("double")).alias(f"{s}_slope_{m}m"))
     if "interaction" in parts:
         cols += [(F.col(a) * F.col(b)).alias(n) for n, (a, b) in INTERACTIONS.items()]
     if "calendar" in parts:
         cols += calendar_columns()
-    base = [c for c in f.columns if c != "_arr"]
-    return f.select(*base, *cols)
+    keep = [c for c in f.columns if not c.startswith("_m_")]
+    return f.select(*keep, *cols)
 
 
 def temporal_feature_bank(frames: DataFrame, class_flag: DataFrame | None, requested_minutes: int = 5) -> DataFrame:

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomflow.operators import labels
 from roomflow.plans.sensing import sensor_frames
+from roomflow.session import materialize
 from roomflow.sources.tables import read_table
 
 
 def anchors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labels.normalize_anchors(read_table(spark, data_dir, "head_counts"))
+    return materialize(labels.normalize_anchors(read_table(spark, data_dir, "head_counts")))
 
 
 def normalize_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated head counts with defaults filled and per-room ids in time order."""
-    return anchors(spark, data_dir)
+    return labels.normalize_anchors(read_table(spark, data_dir, "head_counts"))
 
 
 def anchor_window_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,8 @@ def interpolated_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labeled_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labels.pseudo_labels(sensor_frames(spark, data_dir), anchors(spark, data_dir))
+    """Labelled frame written once, since validation reads it many times."""
+    return materialize(labels.pseudo_labels(sensor_frames(spark, data_dir), anchors(spark, data_dir)))
 
 
 def pseudo_labels(spark: SparkSession, data_dir: str) -> DataFrame:

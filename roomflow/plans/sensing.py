@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomflow.operators import readings, timeseries
+from roomflow.session import materialize
 from roomflow.sources.tables import read_table
 
 
@@ -29,12 +30,14 @@ SENSOR_FRAME_COLUMNS = [
 
 
 def sensor_frames(spark: SparkSession, data_dir: str, outdoor_co2_ppm: float = 415.0) -> DataFrame:
-    return timeseries.build_sensor_frames(clean_readings(spark, data_dir), outdoor_co2_ppm=outdoor_co2_ppm)
+    """Sensor frames written once to the checkpoint folder, for jobs that read them repeatedly."""
+    return materialize(timeseries.build_sensor_frames(clean_readings(spark, data_dir),
+                                                      outdoor_co2_ppm=outdoor_co2_ppm))
 
 
 def build_sensor_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete regular series per room with the steady-state occupancy estimate and stability."""
-    return sensor_frames(spark, data_dir).select(*SENSOR_FRAME_COLUMNS)
+    return timeseries.build_sensor_frames(clean_readings(spark, data_dir)).select(*SENSOR_FRAME_COLUMNS)
 
 
 def resample_mean(spark: SparkSession, data_dir: str, width_minutes: int = 5) -> DataFrame:
@@ -48,13 +51,13 @@ def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-minute grid, linearly interpolated in time."""
-    return timeseries.interpolate_time(resample_mean(spark, data_dir, 1))
+    """One-minute grid, linearly interpolated in time, written once for repeated reads."""
+    return materialize(timeseries.interpolate_time(resample_mean(spark, data_dir, 1)))
 
 
 def interpolate_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute grid filled by linear interpolation in time."""
-    return minute_series(spark, data_dir)
+    return timeseries.interpolate_time(resample_mean(spark, data_dir, 1))
 
 
 def align_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ def build_session(master: str = "local[*]", app: str = "roomflow", shuffle_parti
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.parquet.inferTimestampNTZ.enabled", "true")
+        .config("spark.driver.memory", "8g")
     )
     for k, v in (extra or {}).items():
         b = b.config(k, v)
@@ -63,3 +64,14 @@ def _count():
 
 
 _counter = _count()
+
+
+def materialize(df):
+    """Write `df` to the shared checkpoint folder and continue from the written copy.
+
+    Used for intermediate tables that several later stages read (sensor
+    frames, labels, predictions): it cuts the lineage, so a lost executor
+    recomputes from the checkpoint and the later plans stay small.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
