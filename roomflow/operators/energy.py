@@ -51,7 +51,7 @@ def building_energy_report(hourly: DataFrame) -> DataFrame:
     peak = F.min_by(F.struct(F.col("kwh").alias("k"), F.col("hour_ts").alias("t")),
                     F.struct((-F.col("kwh")).alias("k"), F.col("hour_ts").alias("t")))
     g = h.groupBy("meter_id").agg(
-        F.first("building", ignorenulls=True).alias("building"),
+        F.min("building").alias("building"),
         F.min("hour_ts").alias("first_hour"), F.max("hour_ts").alias("last_hour"),
         F.count(F.lit(1)).alias("hours"), peak.alias("_peak"),
         F.avg(F.when(work, F.col("kwh"))).alias("work_mean"),

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomflow.operators import labels
 from roomflow.plans.sensing import sensor_frames
-from roomflow.session import materialize
+from roomflow.session import reuse
 from roomflow.sources.tables import read_table
 
 
 def anchors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(labels.normalize_anchors(read_table(spark, data_dir, "head_counts")))
+    return reuse(spark, ("anchors", data_dir),
+                 lambda: labels.normalize_anchors(read_table(spark, data_dir, "head_counts")))
 
 
 def normalize_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,8 @@ def interpolated_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labeled_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled frame written once, since validation reads it many times."""
-    return materialize(labels.pseudo_labels(sensor_frames(spark, data_dir), anchors(spark, data_dir)))
+    return reuse(spark, ("labeled_frames", data_dir),
+                 lambda: labels.pseudo_labels(sensor_frames(spark, data_dir), anchors(spark, data_dir)))
 
 
 def pseudo_labels(spark: SparkSession, data_dir: str) -> DataFrame:

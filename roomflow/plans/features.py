@@ -9,7 +9,7 @@ from roomflow.operators import features, schedule
 from roomflow.plans.anchors import labeled_frames
 from roomflow.plans.sensing import minute_series, sensor_frames
 from roomflow.plans.vibration import waveform_rms
-from roomflow.session import materialize
+from roomflow.session import reuse
 from roomflow.sources.tables import read_table
 
 
@@ -48,8 +48,8 @@ def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     lab = labeled_frames(spark, data_dir).select(
         "room_id", "ts", "has_pseudo_label", "label_low", "label_mid", "label_high", "label_weight", "label_band",
         "confidence", "source", "source_anchor_ids")
-    return materialize(temporal_bank(spark, data_dir).join(lab, ["room_id", "ts"], "left").withColumn(
-        "has_pseudo_label", F.coalesce("has_pseudo_label", F.lit(False))))
+    return reuse(spark, ("training_frame", data_dir), lambda: temporal_bank(spark, data_dir).join(
+        lab, ["room_id", "ts"], "left").withColumn("has_pseudo_label", F.coalesce("has_pseudo_label", F.lit(False))))
 
 
 def feature_names(frame: DataFrame) -> list[str]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomflow.operators import readings, timeseries
-from roomflow.session import materialize
+from roomflow.session import reuse
 from roomflow.sources.tables import read_table
 
 
@@ -31,8 +31,8 @@ SENSOR_FRAME_COLUMNS = [
 
 def sensor_frames(spark: SparkSession, data_dir: str, outdoor_co2_ppm: float = 415.0) -> DataFrame:
     """Sensor frames written once to the checkpoint folder, for jobs that read them repeatedly."""
-    return materialize(timeseries.build_sensor_frames(clean_readings(spark, data_dir),
-                                                      outdoor_co2_ppm=outdoor_co2_ppm))
+    return reuse(spark, ("sensor_frames", data_dir, outdoor_co2_ppm), lambda: timeseries.build_sensor_frames(
+        clean_readings(spark, data_dir), outdoor_co2_ppm=outdoor_co2_ppm))
 
 
 def build_sensor_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,8 @@ def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute grid, linearly interpolated in time, written once for repeated reads."""
-    return materialize(timeseries.interpolate_time(resample_mean(spark, data_dir, 1)))
+    return reuse(spark, ("minute_series", data_dir),
+                 lambda: timeseries.interpolate_time(resample_mean(spark, data_dir, 1)))
 
 
 def interpolate_time(spark: SparkSession, data_dir: str) -> DataFrame:

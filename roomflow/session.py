@@ -23,6 +23,7 @@ def build_session(master: str = "local[*]", app: str = "roomflow", shuffle_parti
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.parquet.inferTimestampNTZ.enabled", "true")
         .config("spark.driver.memory", "8g")
@@ -66,6 +67,27 @@ def _count():
 _counter = _count()
 
 
+_written: dict = {}
+
+
+def reuse(spark: SparkSession, key: tuple, build):
+    """The written copy of an intermediate table, built and checkpointed once per session.
+
+    Jobs that read the same intermediate several times (sensor frames,
+    labels, predictions) share one checkpointed copy instead of replanning
+    and recomputing it for every reader.
+    """
+    tables = _written.setdefault(id(spark), {})
+    if key not in tables:
+        tables[key] = materialize(build())
+    return tables[key]
+
+
+def forget_written(spark: SparkSession) -> None:
+    """Drop this session's shared intermediates, so the next job rebuilds them."""
+    _written.pop(id(spark), None)
+
+
 def materialize(df):
     """Write `df` to the shared checkpoint folder and continue from the written copy.
 
