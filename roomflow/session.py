@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -97,3 +98,29 @@ def materialize(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_shipped: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, as `--py-files` would.
+
+    Jobs that run Python on executors (grouped fits and scoring) call this;
+    it zips the package once per session and adds it with `addPyFile`. Where
+    the package is installed on every node this is harmless.
+    """
+    key = id(spark)
+    if key in _shipped:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="roomflow-pkg-")
+    target = os.path.join(folder, "roomflow.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.join("roomflow", os.path.relpath(full, root)))
+    spark.sparkContext.addPyFile(target)
+    _shipped.add(key)
