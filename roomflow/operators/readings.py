@@ -20,7 +20,8 @@ def ingest_point_history(raw: DataFrame, time_col: str = "date_time", point_col:
     `72F`, error text) becomes a null reading; implausible numbers are kept.
     Repeats are removed on (room, time, point, reading, device, field) with
     null equal to null, so the same reading re-sent in a later file counts once
-    while two different values at one instant both survive.
+    while two different values at one instant both survive. The removal is an
+    aggregate, so each task drops its own repeats before the shuffle.
     """
     require_columns(raw, [time_col, point_col, value_col], "point history")
     cols = raw.columns
@@ -33,7 +34,7 @@ def ingest_point_history(raw: DataFrame, time_col: str = "date_time", point_col:
         (F.col("device_name") if "device_name" in cols else F.lit(None).cast("string")).alias("device_name"),
         (F.col("point_field") if "point_field" in cols else F.lit(None).cast("string")).alias("point_field"),
     )
-    return out.dropDuplicates(DEDUPE_KEY)
+    return out.groupBy(*DEDUPE_KEY).agg(F.min("unit").alias("unit")).select(*READING_COLUMNS)
 
 
 def quarantined_point_history(raw: DataFrame, time_col: str = "date_time") -> DataFrame:

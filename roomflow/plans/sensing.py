@@ -9,6 +9,20 @@ from roomflow.session import reuse
 from roomflow.sources.tables import read_table
 
 
+# Clean readings as DuckDB SQL: readable times, strictly numeric values, repeats once.
+INGEST_POINT_HISTORY_SQL = r"""
+WITH t AS (
+  SELECT room_id, CAST(date_time AS TIMESTAMP) AS ts, point_display_name AS point,
+         regexp_replace(value, '^\s+|\s+$', '', 'g') AS v, unit, device_name, point_field
+  FROM point_history WHERE date_time IS NOT NULL)
+SELECT room_id, ts, point,
+       CASE WHEN regexp_full_match(v, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN TRY_CAST(v AS DOUBLE) END AS reading,
+       MIN(unit) AS unit, device_name, point_field
+FROM t GROUP BY room_id, ts, point, reading, device_name, point_field
+"""
+
+
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.ingest_point_history(read_table(spark, data_dir, "point_history"))
 
