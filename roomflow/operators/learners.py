@@ -150,32 +150,35 @@ def unpack_edges(flat: np.ndarray, lens: np.ndarray) -> list[np.ndarray]:
 
 
 def grow_tree(b: np.ndarray, nbins: np.ndarray, target: np.ndarray, w: np.ndarray, max_depth: int,
-              min_leaf: int, gen: np.random.Generator | None = None, max_features: int | None = None
-              ) -> dict:
+              min_leaf: int, gen: np.random.Generator | None = None, max_features: int | None = None,
+              columns: np.ndarray | None = None) -> dict:
     """Grow one tree level by level on binned features.
 
     `target` is (n, m): m outputs, one-hot classes for a classifier (the
     split criterion is then Gini) or one column for a regressor (variance).
     Rows with zero weight do not count. Splits leave at least `min_leaf`
-    counted rows on each side. Returns arrays feature, threshold (bin), left,
-    right and value (node mean of the target).
+    counted rows on each side. Each node considers `max_features` features
+    drawn from `columns` (all features by default); histograms are built only
+    for the features a node considers, in one `bincount` per output. Returns
+    arrays feature, threshold (bin), left, right and value (node mean of the
+    target).
     """
     n, d = b.shape
     m = target.shape[1]
-    live = w > 0
-    node = np.where(live, 0, -1)
+    cols = np.arange(d) if columns is None else np.asarray(columns)
+    mf = len(cols) if max_features is None or max_features >= len(cols) or gen is None else max_features
+    node = np.where(w > 0, 0, -1)
     feat, thr, left, right, vals = [-1], [-1], [-1], [-1], [None]
     active = [0]
-    nb = int(nbins.max()) + 1 if d else 1
+    nb = int(max(nbins.max(), 1)) if d else 1
     wy = w[:, None] * target
     for depth in range(max_depth + 1):
         if not active:
             break
         amap = np.full(len(feat), -1)
         amap[active] = np.arange(len(active))
-        rows = node >= 0
-        a_idx = np.where(rows, amap[np.maximum(node, 0)], -1)
-        use = a_idx >= 0
+        a_idx = np.where(node >= 0, amap[np.maximum(node, 0)], -1)
+        use = np.where(a_idx >= 0)[0]
         ai = a_idx[use]
         na = len(active)
         wn = np.bincount(ai, w[use], minlength=na)
@@ -183,44 +186,35 @@ def grow_tree(b: np.ndarray, nbins: np.ndarray, target: np.ndarray, w: np.ndarra
         sn = np.stack([np.bincount(ai, wy[use, j], minlength=na) for j in range(m)], axis=1)
         for i, nd in enumerate(active):
             vals[nd] = sn[i] / wn[i] if wn[i] > 0 else np.zeros(m)
-        if depth == max_depth:
+        if depth == max_depth or len(use) == 0:
             break
-        best_gain = np.zeros(na)
-        best_f = np.full(na, -1)
-        best_t = np.full(na, -1)
-        parent = (sn ** 2).sum(axis=1) / np.where(wn > 0, wn, 1.0)
-        if max_features is not None and max_features < d and gen is not None:
-            allowed = np.zeros((na, d), dtype=bool)
-            for i in range(na):
-                allowed[i, gen.choice(d, max_features, replace=False)] = True
+        if mf < len(cols):
+            allowed = np.vstack([gen.choice(cols, mf, replace=False) for _ in range(na)])
         else:
-            allowed = np.ones((na, d), dtype=bool)
-        bu = b[use]
-        for j in range(d):
-            if nbins[j] < 2:
-                continue
-            idx = ai * nb + bu[:, j]
-            size = na * nb
-            hw = np.bincount(idx, w[use], minlength=size).reshape(na, nb)
-            hc = np.bincount(idx, minlength=size).reshape(na, nb)
-            hs = np.stack([np.bincount(idx, wy[use, q], minlength=size).reshape(na, nb) for q in range(m)], axis=2)
-            cw, cc, cs = hw.cumsum(axis=1), hc.cumsum(axis=1), hs.cumsum(axis=1)
-            rw, rc, rs = wn[:, None] - cw, cn[:, None] - cc, sn[:, None, :] - cs
-            ok = (cc >= min_leaf) & (rc >= min_leaf) & (cw > 0) & (rw > 0)
-            gain = ((cs ** 2).sum(axis=2) / np.where(cw > 0, cw, 1.0)
-                    + (rs ** 2).sum(axis=2) / np.where(rw > 0, rw, 1.0) - parent[:, None])
-            gain = np.where(ok & allowed[:, j:j + 1], gain, -np.inf)
-            t = gain.argmax(axis=1)
-            g = gain[np.arange(na), t]
-            better = g > best_gain + 1e-12
-            best_gain = np.where(better, g, best_gain)
-            best_f = np.where(better, j, best_f)
-            best_t = np.where(better, t, best_t)
+            allowed = np.tile(cols, (na, 1))
+        f_rows = allowed[ai]
+        bins = np.take_along_axis(b[use], f_rows, axis=1)
+        idx = ((ai[:, None] * mf + np.arange(mf)[None, :]) * nb + bins).ravel()
+        size = na * mf * nb
+        hw = np.bincount(idx, np.repeat(w[use], mf), minlength=size).reshape(na, mf, nb)
+        hc = np.bincount(idx, minlength=size).reshape(na, mf, nb)
+        hs = np.stack([np.bincount(idx, np.repeat(wy[use, q], mf), minlength=size).reshape(na, mf, nb)
+                       for q in range(m)], axis=3)
+        cw, cc, cs = hw.cumsum(axis=2), hc.cumsum(axis=2), hs.cumsum(axis=2)
+        rw, rc = wn[:, None, None] - cw, cn[:, None, None] - cc
+        rs = sn[:, None, None, :] - cs
+        ok = (cc >= min_leaf) & (rc >= min_leaf) & (cw > 0) & (rw > 0)
+        parent = (sn ** 2).sum(axis=1) / np.where(wn > 0, wn, 1.0)
+        gain = ((cs ** 2).sum(axis=3) / np.where(cw > 0, cw, 1.0)
+                + (rs ** 2).sum(axis=3) / np.where(rw > 0, rw, 1.0) - parent[:, None, None])
+        gain = np.where(ok, gain, -np.inf).reshape(na, mf * nb)
+        best = gain.argmax(axis=1)
+        best_gain = gain[np.arange(na), best]
         nxt = []
         for i, nd in enumerate(active):
-            if best_f[i] < 0:
+            if not best_gain[i] > 1e-12:
                 continue
-            feat[nd], thr[nd] = int(best_f[i]), int(best_t[i])
+            feat[nd], thr[nd] = int(allowed[i, best[i] // nb]), int(best[i] % nb)
             left[nd], right[nd] = len(feat), len(feat) + 1
             for _ in range(2):
                 feat.append(-1)
@@ -232,7 +226,7 @@ def grow_tree(b: np.ndarray, nbins: np.ndarray, target: np.ndarray, w: np.ndarra
         # route rows of split nodes to their children
         f_arr, t_arr, l_arr, r_arr = (np.array(feat), np.array(thr), np.array(left), np.array(right))
         cur = np.maximum(node, 0)
-        split = rows & (f_arr[cur] >= 0) & (l_arr[cur] >= 0)
+        split = (node >= 0) & (f_arr[cur] >= 0) & (l_arr[cur] >= 0)
         goes_left = b[np.arange(n), np.maximum(f_arr[cur], 0)] <= t_arr[cur]
         node = np.where(split, np.where(goes_left, l_arr[cur], r_arr[cur]), node)
         active = nxt
@@ -348,8 +342,6 @@ def boost_fit(x: np.ndarray, y: np.ndarray, w: np.ndarray, n_stages: int, learni
         cols = np.arange(d)
         if colsample < 1.0 and gen is not None and d > 1:
             cols = np.sort(gen.choice(d, max(1, int(round(colsample * d))), replace=False))
-        nb_use = nbins.copy()
-        nb_use[np.setdiff1d(np.arange(d), cols)] = 1
         if loss == "softmax":
             p = np.exp(f - f.max(axis=1, keepdims=True))
             p /= p.sum(axis=1, keepdims=True)
@@ -362,7 +354,7 @@ def boost_fit(x: np.ndarray, y: np.ndarray, w: np.ndarray, n_stages: int, learni
             else:
                 g = (y == c).astype(float) - p[:, c]
                 h = p[:, c] * (1 - p[:, c])
-            tree = grow_tree(b, nb_use, g[:, None], sw, max_depth, min_leaf)
+            tree = grow_tree(b, nbins, g[:, None], sw, max_depth, min_leaf, columns=cols)
             scale = (k - 1) / k if loss == "softmax" else 1.0
             _leaf_values(tree, b, sw * g * scale, sw * h)
             f[:, c] += learning_rate * tree["value"][tree_leaves(tree, b), 0]
