@@ -126,10 +126,21 @@ def weighted_band_metrics(preds: DataFrame, folds: DataFrame, labeled: DataFrame
 
 
 def _anchor_model_window(preds: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Prediction rows inside each anchor's window. Fold predictions (with an
+    `anchor_id` column, from a model trained without that anchor) are matched to
+    their own anchor only."""
     an = anchors.select("room_id", "anchor_id", "anchor_time", "window_start", "window_end")
+    if "anchor_id" in preds.columns:
+        return preds.join(an, ["room_id", "anchor_id"]).where(
+            (F.col("ts") >= F.col("window_start")) & (F.col("ts") <= F.col("window_end")))
     return range_join(preds, an, ["room_id"], "ts", "window_start", "window_end")
 
 
+def _pred_columns(preds: DataFrame, *cols: str) -> list[str]:
+    fold = ["anchor_id"] if "anchor_id" in preds.columns else []
+    return ["room_id", "model", *fold, "ts", *cols]
+
+
 def _nearest_pick(j: DataFrame, payload: list[str]) -> F.Column:
     dist = F.abs(F.timestamp_diff("MICROSECOND", F.col("anchor_time"), F.col("ts")))
     return F.min_by(F.struct(*payload), F.struct(dist.alias("d"), F.col("ts").alias("t")))
@@ -143,7 +154,7 @@ def _model_anchor_grid(preds: DataFrame, anchors: DataFrame) -> DataFrame:
 def anchor_regression_scores(preds: DataFrame, anchors: DataFrame) -> DataFrame:
     """Per (room, model, anchor): prediction at the nearest bucket, window mean and median,
     errors and whether the count range holds it."""
-    j = _anchor_model_window(preds.select("room_id", "model", "ts", "pred"), anchors)
+    j = _anchor_model_window(preds.select(*_pred_columns(preds, "pred")), anchors)
     g = j.groupBy("room_id", "model", "anchor_id").agg(
         _nearest_pick(j, ["pred"]).alias("_n"), F.avg("pred").alias("window_mean"),
         F.median("pred").alias("window_median"))
@@ -163,7 +174,7 @@ def anchor_regression_scores(preds: DataFrame, anchors: DataFrame) -> DataFrame:
 def anchor_band_scores(preds: DataFrame, anchors: DataFrame) -> DataFrame:
     """Per (room, model, anchor): band at the nearest bucket, window mode, correctness,
     band distance and confidence."""
-    j = _anchor_model_window(preds.select("room_id", "model", "ts", "band", "confidence"), anchors)
+    j = _anchor_model_window(preds.select(*_pred_columns(preds, "band", "confidence")), anchors)
     g = j.groupBy("room_id", "model", "anchor_id").agg(_nearest_pick(j, ["band", "confidence"]).alias("_n"))
     modes = (j.where(F.col("band").isNotNull()).groupBy("room_id", "model", "anchor_id", "band").count()
              .groupBy("room_id", "model", "anchor_id").agg(
