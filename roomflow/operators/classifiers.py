@@ -258,3 +258,27 @@ def permutation_importance(block_counts: DataFrame, top: int = 20) -> DataFrame:
                                                   F.max("base_f1").alias("base_f1"))
     w = Window.partitionBy("room_id").orderBy(F.col("importance_mean").desc(), F.col("feature"))
     return agg.withColumn("rank_no", F.row_number().over(w).cast("int")).where(F.col("rank_no") <= top)
+
+
+def split_counts(fitted: DataFrame, features: list[str], keys=("room_id",)) -> DataFrame:
+    """How often each feature splits a node across a key's tree models."""
+    names = list(features)
+    keys = list(keys)
+
+    def run(it):
+        for pdf in it:
+            out = []
+            for rec in pdf.to_dict("records"):
+                if rec["status"] != "ok" or rec["model"] is None:
+                    continue
+                m = learners.from_bytes(rec["model"])
+                f = m["t_feature"]
+                for j, n in zip(*np.unique(f[f >= 0], return_counts=True)):
+                    out.append({**{k: rec[k] for k in keys}, "feature": names[int(m["used"][j])],
+                                "splits": int(n)})
+            yield pd.DataFrame(out, columns=[*keys, "feature", "splits"])
+
+    dtypes = dict(fitted.dtypes)
+    schema = ", ".join([*[f"{k} {dtypes[k]}" for k in keys], "feature string", "splits bigint"])
+    models.ship_package(fitted.sparkSession)
+    return fitted.mapInPandas(run, schema)

@@ -99,17 +99,22 @@ def save_models(models: DataFrame, path: str) -> DataFrame:
 
 
 def score_by_room_week(rows: DataFrame, models: DataFrame, score: Callable[[pd.DataFrame, list], pd.DataFrame],
-                       schema: str, columns: list[str]) -> DataFrame:
-    """Score every row with its room's model(s).
+                       schema: str, columns: list[str], keys=("room_id",)) -> DataFrame:
+    """Score every row with the model row(s) of its keys (the room, or the room and a fold).
 
-    Rows are grouped by (room, week) and cogrouped with the room's model rows,
-    which are copied to each room-week present. `score(pdf, models)` gets one
-    room-week of rows and the list of (model row) dicts, empty when the room
-    has no model.
+    Rows are grouped by (keys, week) and cogrouped with the keys' model rows,
+    which are copied to each week present. `score(pdf, models)` gets one
+    week of rows and the list of model-row dicts, empty when there is none.
     """
-    r = rows.select("room_id", *columns).withColumn("_block", F.date_trunc("WEEK", "ts").cast("timestamp_ntz"))
-    blocks = r.select(F.col("room_id").alias("_room"), F.col("_block").alias("_week")).distinct()
-    m = models.join(blocks, models["room_id"] == blocks["_room"]).drop("_room").withColumnRenamed("_week", "_block")
+    keys = list(keys)
+    r = rows.select(*keys, *[c for c in columns if c not in keys]).withColumn(
+        "_block", F.date_trunc("WEEK", "ts").cast("timestamp_ntz"))
+    blocks = r.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_block").alias("_week")).distinct()
+    cond = None
+    for k in keys:
+        c = models[k] == blocks[f"_k_{k}"]
+        cond = c if cond is None else cond & c
+    m = models.join(blocks, cond).drop(*[f"_k_{k}" for k in keys]).withColumnRenamed("_week", "_block")
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if len(left) == 0:
@@ -118,7 +123,7 @@ def score_by_room_week(rows: DataFrame, models: DataFrame, score: Callable[[pd.D
         return score(left.drop(columns=["_block"]), found)
 
     ship_package(rows.sparkSession)
-    return r.groupBy("room_id", "_block").cogroup(m.groupBy("room_id", "_block")).applyInPandas(run, schema)
+    return r.groupBy(*keys, "_block").cogroup(m.groupBy(*keys, "_block")).applyInPandas(run, schema)
 
 
 # ---------------------------------------------------------------- the anchor-label models
