@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roomflow.functions.expressions import (
     add_micros, clip, floor_to_bucket, midnight, mean_non_null, to_micros,
 )
+from roomflow.session import materialize
 
 # Fan-powered box points used for the occupancy frame, and their column names.
 FPB_SIGNALS = {
@@ -45,15 +46,19 @@ def _signal_of(point_col: str, mapping: dict) -> F.Column:
     return out
 
 
-def max_gap_minutes(df: DataFrame, keys: list[str], ts: str = "ts") -> DataFrame:
+def max_gap_minutes(df: DataFrame, keys: list[str], ts: str = "ts", distinct: bool = True) -> DataFrame:
     """Largest gap, in minutes, between consecutive distinct times per key.
 
     Gaps inside a day come from a window over (key, day); gaps that cross
     midnight come from the per-day first and last times. A hot key therefore
     never forces one task to sort its whole history. Keys with fewer than two
-    distinct times get no row.
+    distinct times get no row. Pass distinct=False when (keys, ts) is already
+    unique.
     """
-    d = df.select(*keys, ts).distinct().withColumn("_day", F.to_date(ts))
+    d = df.select(*keys, ts)
+    if distinct:
+        d = d.distinct()
+    d = d.withColumn("_day", F.to_date(ts))
     w_day = Window.partitionBy(*keys, "_day").orderBy(ts)
     within = (d.withColumn("_gap", F.timestamp_diff("MICROSECOND", F.lag(ts).over(w_day), F.col(ts)))
               .groupBy(*keys).agg(F.max("_gap").alias("_gap")))
@@ -91,9 +96,12 @@ def build_sensor_frames(clean: DataFrame, requested_minutes: int = 5, outdoor_co
     mapped = (clean.where(F.col("point").isin(list(FPB_SIGNALS)))
               .select("room_id", "ts", "reading", _signal_of("point", FPB_SIGNALS).alias("signal")))
     cols = list(FPB_SIGNALS.values())
-    gaps = max_gap_minutes(mapped, ["room_id", "signal"]).groupBy("room_id").agg(
+    # Every branch below reads the per-instant means, written once to the
+    # checkpoint folder, so the raw readings are scanned and shuffled once.
+    inst_all = materialize(instant_means(mapped))
+    gaps = max_gap_minutes(inst_all, ["room_id", "signal"], distinct=False).groupBy("room_id").agg(
         F.max("max_gap_min").alias("max_gap_min"))
-    info = (mapped.groupBy("room_id").agg(
+    info = (inst_all.groupBy("room_id").agg(
         F.min("ts").alias("origin"),
         *[F.max(F.when(F.col("signal") == c, F.lit(True)).otherwise(F.lit(False))).alias(f"has_{c}") for c in cols])
         .join(gaps, "room_id", "left")
@@ -101,7 +109,7 @@ def build_sensor_frames(clean: DataFrame, requested_minutes: int = 5, outdoor_co
             F.lit(int(requested_minutes)),
             F.coalesce(F.ceil(F.col("max_gap_min")).cast("int"), F.lit(int(requested_minutes)))).cast("int"))
         .drop("max_gap_min"))
-    inst = instant_means(mapped).join(info.select("room_id", "origin", "bucket_minutes"), "room_id")
+    inst = inst_all.join(info.select("room_id", "origin", "bucket_minutes"), "room_id")
     inst = inst.withColumn("bucket", floor_to_bucket("ts", "origin", "bucket_minutes"))
     wide = _pivot_means(inst, ["room_id", "bucket", "bucket_minutes"], cols).withColumnRenamed("bucket", "ts")
     wide = wide.join(info.drop("origin", "bucket_minutes"), "room_id")
@@ -178,10 +186,13 @@ def resample_mean(clean: DataFrame, width_minutes: int = 5, signals: dict | None
     cols = list(dict.fromkeys(signals.values()))
     sel = (clean.where(F.col("point").isin(list(signals)))
            .select("room_id", "ts", "reading", _signal_of("point", signals).alias("signal")))
-    bounds = sel.groupBy("room_id").agg(F.min("ts").alias("t0"), F.max("ts").alias("t1"))
+    # Bounds and means both read the per-instant means, written once, so the
+    # raw readings are scanned once.
+    inst_all = materialize(instant_means(sel))
+    bounds = inst_all.groupBy("room_id").agg(F.min("ts").alias("t0"), F.max("ts").alias("t1"))
     bounds = bounds.select("room_id", midnight("t0").alias("first_day"),
                            floor_to_bucket("t1", midnight("t0"), width_minutes).alias("last_bucket"))
-    inst = instant_means(sel).join(bounds.select("room_id", "first_day"), "room_id")
+    inst = inst_all.join(bounds.select("room_id", "first_day"), "room_id")
     inst = inst.withColumn("ts", floor_to_bucket("ts", "first_day", width_minutes))
     means = _pivot_means(inst, ["room_id", "ts"], cols)
     grid = dense_grid(bounds, width_minutes)
