@@ -23,6 +23,103 @@ FROM t GROUP BY room_id, ts, point, reading, device_name, point_field
 """
 
 
+_GRID_SIGNALS = [("Zone CO2", "co2_ppm"), ("Discharge Air Flow", "flow_cfm"), ("Zone Air Humid", "humidity_pct"),
+                 ("Zone Temp", "temp_f"), ("VOC", "voc")]
+_GRID_COLUMNS = [c for _, c in _GRID_SIGNALS]
+
+
+def _resample_sql(width_minutes: int) -> str:
+    """DuckDB SQL of the dense midnight-aligned grid of bucket means at one width."""
+    step = width_minutes * 60_000_000
+    cases = " ".join(f"WHEN '{p}' THEN '{c}'" for p, c in _GRID_SIGNALS)
+    pivots = ", ".join(f"AVG(v) FILTER (WHERE signal = '{c}') AS {c}" for c in _GRID_COLUMNS)
+    return f"""
+WITH r AS ({INGEST_POINT_HISTORY_SQL}),
+s AS (SELECT room_id, ts, CASE point {cases} END AS signal, reading FROM r
+      WHERE point IN ({", ".join(f"'{p}'" for p, _ in _GRID_SIGNALS)})),
+inst AS (SELECT room_id, ts, signal, AVG(reading) AS v FROM s GROUP BY room_id, ts, signal),
+b AS (SELECT room_id, date_trunc('day', MIN(ts)) AS d0, MAX(ts) AS t1 FROM inst GROUP BY room_id),
+g AS (SELECT room_id, unnest(generate_series(d0, d0 + to_microseconds(
+        CAST(floor(date_diff('microsecond', d0, t1) / {step}) AS BIGINT) * {step}), INTERVAL {width_minutes} MINUTE)) AS ts
+      FROM b),
+m AS (SELECT inst.room_id, b.d0 + to_microseconds(CAST(floor(date_diff('microsecond', b.d0, inst.ts) / {step})
+        AS BIGINT) * {step}) AS ts, {pivots}
+      FROM inst JOIN b USING (room_id) GROUP BY ALL)
+SELECT g.room_id, g.ts, {", ".join(f"m.{c}" for c in _GRID_COLUMNS)}
+FROM g LEFT JOIN m ON g.room_id = m.room_id AND g.ts = m.ts
+"""
+
+
+# Dense five-minute grid of bucket means per room.
+RESAMPLE_MEAN_SQL = _resample_sql(5)
+
+# Five-minute grid with each signal carried forward, leading gaps taking the first value.
+FILL_GAPS_SQL = f"""
+WITH g AS ({RESAMPLE_MEAN_SQL})
+SELECT room_id, ts, {", ".join(
+    f"COALESCE(LAST_VALUE({c} IGNORE NULLS) OVER (PARTITION BY room_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING "
+    f"AND CURRENT ROW), FIRST_VALUE({c} IGNORE NULLS) OVER (PARTITION BY room_id ORDER BY ts ROWS BETWEEN UNBOUNDED "
+    f"PRECEDING AND UNBOUNDED FOLLOWING)) AS {c}" for c in _GRID_COLUMNS)}
+FROM g
+"""
+
+
+def _interpolate_sql() -> str:
+    cols = []
+    for c in _GRID_COLUMNS:
+        t = f"CASE WHEN {c} IS NOT NULL THEN epoch_us(ts) END"
+        prev_w = "OVER (PARTITION BY room_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+        next_w = "OVER (PARTITION BY room_id ORDER BY ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"
+        cols.append(f"LAST_VALUE({t} IGNORE NULLS) {prev_w} AS t0_{c}, LAST_VALUE({c} IGNORE NULLS) {prev_w} AS v0_{c}, "
+                    f"FIRST_VALUE({t} IGNORE NULLS) {next_w} AS t1_{c}, FIRST_VALUE({c} IGNORE NULLS) {next_w} AS v1_{c}")
+    outs = [f"CASE WHEN {c} IS NOT NULL THEN {c} WHEN t0_{c} IS NULL THEN NULL WHEN t1_{c} IS NULL THEN v0_{c} "
+            f"ELSE v0_{c} + (v1_{c} - v0_{c}) * (epoch_us(ts) - t0_{c}) / (t1_{c} - t0_{c}) END AS {c}"
+            for c in _GRID_COLUMNS]
+    return f"""
+WITH g AS ({_resample_sql(1)}),
+n AS (SELECT room_id, ts, {", ".join(_GRID_COLUMNS)}, {", ".join(cols)} FROM g)
+SELECT room_id, ts, {", ".join(outs)} FROM n
+"""
+
+
+# One-minute grid with gaps filled by linear interpolation in time.
+INTERPOLATE_TIME_SQL = _interpolate_sql()
+
+
+_SIDES = [("FPB-", [("Zone CO2", "fpb_co2"), ("Discharge Air Flow", "flow_cfm"), ("Zone Air Humid", "fpb_humidity"),
+                     ("Zone Temp", "fpb_temp")]),
+          ("IAQ-", [("CO2", "iaq_co2"), ("VOC", "voc"), ("Humidity", "iaq_humidity"), ("Temperature", "iaq_temp")])]
+_SIDE_COLUMNS = [c for _, pts in _SIDES for _, c in pts]
+
+# Fan-box and air-quality series side by side on five-minute midnight-aligned buckets.
+ALIGN_SERIES_SQL = f"""
+WITH r AS ({INGEST_POINT_HISTORY_SQL}),
+s AS (SELECT room_id, ts, reading, CASE {" ".join(
+    f"WHEN starts_with(device_name, '{pre}') AND point = '{p}' THEN '{c}'" for pre, pts in _SIDES for p, c in pts)}
+      END AS signal FROM r),
+inst AS (SELECT room_id, ts, signal, AVG(reading) AS v FROM s WHERE signal IS NOT NULL GROUP BY ALL),
+b AS (SELECT room_id, date_trunc('day', ts) + to_microseconds(CAST(floor(date_diff('microsecond',
+        date_trunc('day', ts), ts) / 300000000) AS BIGINT) * 300000000) AS ts, signal, v FROM inst)
+SELECT room_id, ts, {", ".join(f"AVG(v) FILTER (WHERE signal = '{c}') AS {c}" for c in _SIDE_COLUMNS)}
+FROM b GROUP BY room_id, ts
+"""
+
+# One CO2, humidity and temperature value per bucket from both devices.
+FUSE_SOURCES_SQL = f"""
+WITH a AS ({ALIGN_SERIES_SQL})
+SELECT room_id, ts,
+       CASE WHEN fpb_co2 IS NULL THEN iaq_co2 WHEN iaq_co2 IS NULL THEN fpb_co2 ELSE (fpb_co2 + iaq_co2) / 2 END
+         AS co2_ppm,
+       flow_cfm,
+       CASE WHEN fpb_humidity IS NULL THEN iaq_humidity WHEN iaq_humidity IS NULL THEN fpb_humidity
+            ELSE (fpb_humidity + iaq_humidity) / 2 END AS humidity_pct,
+       CASE WHEN fpb_temp IS NULL THEN iaq_temp WHEN iaq_temp IS NULL THEN fpb_temp ELSE (fpb_temp + iaq_temp) / 2 END
+         AS temp_f,
+       voc
+FROM a
+"""
+
+
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.ingest_point_history(read_table(spark, data_dir, "point_history"))
 

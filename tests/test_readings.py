@@ -38,3 +38,16 @@ def test_ingest_requires_columns(spark):
     raw = spark.createDataFrame([(1, "x")], "room_id bigint, value string")
     with pytest.raises(ValueError):
         readings.ingest_point_history(raw)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (sensing.resample_mean, sensing.RESAMPLE_MEAN_SQL),
+    (sensing.fill_gaps, sensing.FILL_GAPS_SQL),
+    (sensing.interpolate_time, sensing.INTERPOLATE_TIME_SQL),
+    (sensing.align_series, sensing.ALIGN_SERIES_SQL),
+    (sensing.fuse_sources, sensing.FUSE_SOURCES_SQL),
+], ids=["resample_mean", "fill_gaps", "interpolate_time", "align_series", "fuse_sources"])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_series_match_sql(spark, request, job, sql, which):
+    d = request.getfixturevalue(which)
+    assert_same(job(spark, d), sql, d)
