@@ -10,6 +10,49 @@ from roomflow.session import reuse
 from roomflow.sources.tables import read_table
 
 
+# Validated head counts with their defaults, as DuckDB SQL over the head-count table.
+NORMALIZE_ANCHORS_SQL = r"""
+WITH a AS (
+  SELECT room_id, CAST(anchor_time AS TIMESTAMP) AS anchor_time,
+         CASE WHEN count < 0 THEN 0.0 WHEN count > 45 THEN 45.0 ELSE CAST(count AS DOUBLE) END AS count,
+         COALESCE(door_closed_minutes, 0.0) AS door_closed_minutes,
+         COALESCE(window_before_min, CASE WHEN door_closed_minutes > 0 THEN door_closed_minutes / 2 ELSE 5.0 END)
+           AS window_before_min,
+         COALESCE(window_after_min, CASE WHEN door_closed_minutes > 0 THEN door_closed_minutes / 2 ELSE 5.0 END)
+           AS window_after_min,
+         occ_low AS low0, occ_high AS high0,
+         lower(regexp_replace(confidence, '^\s+|\s+$', '', 'g')) AS c0, reason AS r0
+  FROM head_counts WHERE anchor_time IS NOT NULL AND count IS NOT NULL),
+b AS (
+  SELECT *, CASE WHEN c0 IN ('low', 'medium', 'high') THEN c0
+                 WHEN door_closed_minutes >= 15 THEN 'high' ELSE 'medium' END AS confidence,
+         CASE WHEN r0 IS NULL OR regexp_replace(r0, '^\s+|\s+$', '', 'g') = ''
+              THEN CASE WHEN door_closed_minutes > 0 THEN 'direct count with stable door-closed window'
+                        ELSE 'direct count only' END
+              ELSE r0 END AS reason
+  FROM a),
+c AS (
+  SELECT *, GREATEST(CASE confidence WHEN 'low' THEN 3 WHEN 'medium' THEN 2 ELSE 1 END,
+                     ceil(count * CASE confidence WHEN 'low' THEN 0.14 WHEN 'medium' THEN 0.10 ELSE 0.08 END))
+              AS margin
+  FROM b),
+d AS (
+  SELECT *, LEAST(LEAST(GREATEST(COALESCE(low0, count - margin), 0.0), 45.0), count) AS occ_low,
+         GREATEST(LEAST(GREATEST(COALESCE(high0, count + margin), 0.0), 45.0), count) AS occ_high
+  FROM c)
+SELECT room_id,
+       'A' || CAST(row_number() OVER (PARTITION BY room_id ORDER BY anchor_time NULLS FIRST, count NULLS FIRST,
+         confidence NULLS FIRST, window_before_min NULLS FIRST, window_after_min NULLS FIRST, occ_low NULLS FIRST,
+         occ_high NULLS FIRST, reason NULLS FIRST) AS VARCHAR) AS anchor_id,
+       anchor_time, count, occ_low, occ_high, window_before_min, window_after_min, door_closed_minutes, confidence,
+       reason,
+       anchor_time - to_microseconds(CAST(round(window_before_min * 60000000.0) AS BIGINT)) AS window_start,
+       anchor_time + to_microseconds(CAST(round(window_after_min * 60000000.0) AS BIGINT)) AS window_end,
+       CAST(round_even(GREATEST(abs(count - occ_low), abs(occ_high - count)), 0) AS INTEGER) AS base_margin
+FROM d
+"""
+
+
 def anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     return reuse(spark, ("anchors", data_dir),
                  lambda: labels.normalize_anchors(read_table(spark, data_dir, "head_counts")))
