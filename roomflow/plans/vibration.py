@@ -11,6 +11,53 @@ from roomflow.plans.schedule import class_windows
 from roomflow.sources.tables import read_table
 
 
+_CHANNELS = ["c8_1", "c13_1", "c8_7", "c13_7"]
+_START = r"(\d{1,2})-(\d{1,2})-(\d{4})[_ ](\d{1,2})(\d{2})(am|pm)"
+
+
+def _mean_present(cols: list[str]) -> str:
+    """SQL mean of the non-null expressions, null when all are null."""
+    num = " + ".join(f"COALESCE({c}, 0)" for c in cols)
+    den = " + ".join(f"CASE WHEN {c} IS NULL THEN 0 ELSE 1 END" for c in cols)
+    return f"CASE WHEN {den} > 0 THEN ({num}) / ({den}) END"
+
+
+# Per recording and 60-second window: count, mean |x|, RMS and peak-to-peak per channel.
+WAVEFORM_WINDOW_SUMMARY_SQL = f"""
+WITH s AS (SELECT *, CAST(floor(time_s / 60) AS BIGINT) AS window_no FROM vibration_samples
+           WHERE time_s IS NOT NULL),
+g AS (SELECT recording_id, window_no, window_no * 60.0 AS window_start_s, COUNT(*) AS n,
+             {", ".join(f"SUM(abs({c}_v)) / COUNT(*) AS {c}_mean_abs, sqrt(SUM({c}_v * {c}_v) / COUNT(*)) AS {c}_rms, "
+                        f"MAX({c}_v) - MIN({c}_v) AS {c}_p2p" for c in _CHANNELS)}
+      FROM s GROUP BY recording_id, window_no)
+SELECT *, {_mean_present([f"{c}_mean_abs" for c in _CHANNELS])} AS mean_abs_all,
+       {_mean_present([f"{c}_rms" for c in _CHANNELS])} AS rms_all,
+       {_mean_present([f"{c}_p2p" for c in _CHANNELS])} AS p2p_all
+FROM g
+"""
+
+# RMS per channel and clock minute; sample time = start in the file name + sample_idx x 100 us.
+WAVEFORM_RMS_SQL = rf"""
+WITH r AS (
+  SELECT recording_id, room_id, lower(file_name) AS fn FROM vibration_recordings),
+st AS (
+  SELECT recording_id, room_id,
+         CASE WHEN regexp_matches(fn, '{_START}') THEN make_timestamp(
+           CAST(regexp_extract(fn, '{_START}', 3) AS INTEGER), CAST(regexp_extract(fn, '{_START}', 1) AS INTEGER),
+           CAST(regexp_extract(fn, '{_START}', 2) AS INTEGER),
+           CAST(regexp_extract(fn, '{_START}', 4) AS INTEGER) % 12
+             + CASE WHEN regexp_extract(fn, '{_START}', 6) = 'pm' THEN 12 ELSE 0 END,
+           CAST(regexp_extract(fn, '{_START}', 5) AS INTEGER), 0) END AS rec_start
+  FROM r)
+SELECT s.recording_id, st.room_id,
+       date_trunc('minute', st.rec_start + to_microseconds(s.sample_idx * 100)) AS minute_ts,
+       COUNT(*) AS samples,
+       {", ".join(f"sqrt(AVG({c}_v * {c}_v)) AS {c}_rms" for c in _CHANNELS)}
+FROM vibration_samples s JOIN st USING (recording_id)
+GROUP BY s.recording_id, st.room_id, minute_ts
+"""
+
+
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vibration_samples")
 
