@@ -9,6 +9,40 @@ from roomflow.plans.sensing import resample_mean, sensor_frames
 from roomflow.sources.tables import read_table
 
 
+_TRIM = r"regexp_replace({}, '^\s+|\s+$', '', 'g')"
+_RANGE = r"^(\d{1,2})(\d{2})(am|pm)-(\d{1,2})(\d{2})(am|pm)$"
+
+
+def _clock_sql(h: int, m: int, ampm: int) -> str:
+    return (f"((CAST(regexp_extract(tr, '{_RANGE}', {h}) AS INTEGER) % 12) + CASE WHEN regexp_extract(tr, "
+            f"'{_RANGE}', {ampm}) = 'pm' THEN 12 ELSE 0 END) * 60 + CAST(regexp_extract(tr, '{_RANGE}', {m}) AS INTEGER)")
+
+
+# Weekly class meetings per room parsed from the raw timetable lines, as DuckDB SQL.
+PARSE_TIMETABLE_SQL = rf"""
+WITH l AS (
+  SELECT line_id, CASE WHEN {_TRIM.format("line")} = '' THEN []::VARCHAR[]
+                       ELSE string_split_regex({_TRIM.format("line")}, '\s+') END AS tok
+  FROM timetable_lines),
+k AS (SELECT * FROM l WHERE len(tok) >= 5 AND len(list_filter(tok, lambda x: regexp_matches(x, '^\d+/\d+$'))) > 0),
+rm AS (SELECT room_id, array_to_string(string_split_regex({_TRIM.format("room_name")}, '\s+'), ' ') AS rn
+       FROM rooms WHERE {_TRIM.format("room_name")} <> ''),
+m AS (SELECT k.line_id, rm.room_id, k.tok FROM k JOIN rm
+        ON contains(' ' || array_to_string(k.tok, ' ') || ' ', ' ' || rm.rn || ' ')),
+p AS (SELECT line_id, room_id, tok[1] || ' ' || tok[2] AS course, tok[4] AS tr, tok[5] AS days,
+             list_filter(tok, lambda x: regexp_matches(x, '^\d+/\d+$'))[1] AS enrol FROM m),
+q AS (SELECT line_id, room_id, course, {_clock_sql(1, 2, 3)} AS start_minute, {_clock_sql(4, 5, 6)} AS end_minute,
+             CAST(split_part(enrol, '/', 1) AS INTEGER) AS enrolled,
+             CAST(split_part(enrol, '/', 2) AS INTEGER) AS capacity,
+             list_distinct(list_filter(list_transform(string_split(days, ''), lambda c: CASE c WHEN 'M' THEN 0
+               WHEN 'T' THEN 1 WHEN 'W' THEN 2 WHEN 'R' THEN 3 WHEN 'F' THEN 4 END), lambda x: x IS NOT NULL)) AS dl
+      FROM p WHERE regexp_matches(tr, '{_RANGE}'))
+SELECT line_id, room_id, course, CAST(unnest(dl) AS INTEGER) AS day_of_week, start_minute, end_minute, enrolled,
+       capacity
+FROM q
+"""
+
+
 def timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.parse_timetable(read_table(spark, data_dir, "timetable_lines"),
                                     read_table(spark, data_dir, "rooms"))
