@@ -43,6 +43,28 @@ FROM q
 """
 
 
+# Dated class intervals over the default four weeks, as DuckDB SQL.
+EXPAND_CLASS_WINDOWS_SQL = f"""
+WITH t AS ({PARSE_TIMETABLE_SQL}),
+d AS (SELECT CAST(unnest(generate_series(DATE '2026-01-05', DATE '2026-02-01', INTERVAL 1 DAY)) AS DATE) AS day),
+w AS (SELECT t.line_id, t.room_id, CAST(d.day AS TIMESTAMP) + to_minutes(t.start_minute) AS class_start,
+             CAST(d.day AS TIMESTAMP) + to_minutes(t.end_minute) AS class_end, t.course, t.enrolled
+      FROM t JOIN d ON isodow(d.day) - 1 = t.day_of_week)
+SELECT * FROM w
+WHERE class_end >= TIMESTAMP '2026-01-05 00:00:00' AND class_start <= TIMESTAMP '2026-02-01 23:59:59'
+"""
+
+# Class blocks of each room on 2026-01-14, ranked by start, course and line.
+CLASS_BLOCKS_FOR_DAY_SQL = f"""
+WITH t AS ({PARSE_TIMETABLE_SQL}),
+b AS (SELECT room_id, line_id, course, TIMESTAMP '2026-01-14 00:00:00' + to_minutes(start_minute) AS block_start,
+             TIMESTAMP '2026-01-14 00:00:00' + to_minutes(end_minute) AS block_end
+      FROM t WHERE day_of_week = isodow(DATE '2026-01-14') - 1)
+SELECT *, CAST(row_number() OVER (PARTITION BY room_id ORDER BY block_start, course, line_id) AS INTEGER) AS rank_no
+FROM b
+"""
+
+
 def timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.parse_timetable(read_table(spark, data_dir, "timetable_lines"),
                                     read_table(spark, data_dir, "rooms"))

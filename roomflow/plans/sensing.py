@@ -120,6 +120,15 @@ FROM a
 """
 
 
+# The four fan-box points in the default week, without device metadata.
+SLICE_POINTS_SQL = f"""
+WITH r AS ({INGEST_POINT_HISTORY_SQL})
+SELECT room_id, ts, point, reading FROM r
+WHERE point IN ('Zone CO2', 'Discharge Air Flow', 'Zone Air Humid', 'Zone Temp')
+  AND ts BETWEEN TIMESTAMP '2026-01-12 00:00:00' AND TIMESTAMP '2026-01-18 23:59:59'
+"""
+
+
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.ingest_point_history(read_table(spark, data_dir, "point_history"))
 

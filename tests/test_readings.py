@@ -46,7 +46,8 @@ def test_ingest_requires_columns(spark):
     (sensing.interpolate_time, sensing.INTERPOLATE_TIME_SQL),
     (sensing.align_series, sensing.ALIGN_SERIES_SQL),
     (sensing.fuse_sources, sensing.FUSE_SOURCES_SQL),
-], ids=["resample_mean", "fill_gaps", "interpolate_time", "align_series", "fuse_sources"])
+    (sensing.slice_points, sensing.SLICE_POINTS_SQL),
+], ids=["resample_mean", "fill_gaps", "interpolate_time", "align_series", "fuse_sources", "slice_points"])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_series_match_sql(spark, request, job, sql, which):
     d = request.getfixturevalue(which)

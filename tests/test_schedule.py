@@ -5,10 +5,15 @@ from roomflow.plans import schedule
 from tests.oracle import assert_same
 
 
+@pytest.mark.parametrize("job,sql", [
+    (schedule.parse_timetable, schedule.PARSE_TIMETABLE_SQL),
+    (schedule.expand_class_windows, schedule.EXPAND_CLASS_WINDOWS_SQL),
+    (schedule.class_blocks_for_day, schedule.CLASS_BLOCKS_FOR_DAY_SQL),
+], ids=["parse_timetable", "expand_class_windows", "class_blocks_for_day"])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_parse_timetable_matches_sql(spark, request, which):
+def test_timetable_jobs_match_sql(spark, request, job, sql, which):
     d = request.getfixturevalue(which)
-    assert_same(schedule.parse_timetable(spark, d), schedule.PARSE_TIMETABLE_SQL, d)
+    assert_same(job(spark, d), sql, d)
 
 
 def test_parse_timetable_lines(spark):
