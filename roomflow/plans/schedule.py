@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomflow.operators import schedule
-from roomflow.plans.sensing import resample_mean, sensor_frames
+from roomflow.plans.sensing import RESAMPLE_MEAN_SQL, resample_mean, sensor_frames
 from roomflow.sources.tables import read_table
 
 
@@ -65,6 +65,40 @@ FROM b
 """
 
 
+def _context_sql() -> str:
+    return f"""
+WITH g AS ({RESAMPLE_MEAN_SQL}),
+t AS ({PARSE_TIMETABLE_SQL}),
+j AS (SELECT g.room_id, g.ts, t.enrolled, t.course, t.start_minute FROM g JOIN t
+        ON g.room_id = t.room_id AND t.day_of_week = isodow(g.ts) - 1
+       AND t.start_minute <= hour(g.ts) * 60 + minute(g.ts) AND hour(g.ts) * 60 + minute(g.ts) < t.end_minute),
+a AS (SELECT room_id, ts, SUM(COALESCE(enrolled, 0)) AS enrolled_total, COUNT(*) AS class_count,
+             string_agg(course, ', ' ORDER BY start_minute, course) AS courses
+      FROM j GROUP BY room_id, ts),
+c AS (SELECT g.room_id, g.ts, CAST(COALESCE(a.enrolled_total, 0) AS BIGINT) AS enrolled_total,
+             CAST(COALESCE(a.class_count, 0) AS BIGINT) AS class_count, COALESCE(a.courses, '') AS courses
+      FROM g LEFT JOIN a ON g.room_id = a.room_id AND g.ts = a.ts)
+SELECT room_id, ts, enrolled_total, class_count, courses, class_count > 0 AS in_class,
+       LEAST(enrolled_total, 60) AS scheduled_count, LEAST(enrolled_total, 60) / 60.0 AS enrollment_ratio,
+       LEAST(enrolled_total, 60) > 0 AS occupied
+FROM c
+"""
+
+
+# Timetable context of every five-minute bucket (capacity 60), as DuckDB SQL.
+SCHEDULE_CONTEXT_SQL = _context_sql()
+
+# Low / medium / high label of every five-minute bucket from the enrollment ratio.
+SCHEDULE_LABELS_SQL = f"""
+WITH c AS ({SCHEDULE_CONTEXT_SQL})
+SELECT room_id, ts,
+       CASE WHEN class_count = 0 THEN 'low' WHEN enrollment_ratio >= 0.70 THEN 'high'
+            WHEN enrollment_ratio >= 0.30 THEN 'medium' ELSE 'low' END AS level,
+       CASE WHEN class_count = 0 THEN 'schedule_no_class' ELSE 'schedule_enrollment' END AS label_source
+FROM c
+"""
+
+
 def timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.parse_timetable(read_table(spark, data_dir, "timetable_lines"),
                                     read_table(spark, data_dir, "rooms"))

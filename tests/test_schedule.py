@@ -9,7 +9,9 @@ from tests.oracle import assert_same
     (schedule.parse_timetable, schedule.PARSE_TIMETABLE_SQL),
     (schedule.expand_class_windows, schedule.EXPAND_CLASS_WINDOWS_SQL),
     (schedule.class_blocks_for_day, schedule.CLASS_BLOCKS_FOR_DAY_SQL),
-], ids=["parse_timetable", "expand_class_windows", "class_blocks_for_day"])
+    (schedule.schedule_context, schedule.SCHEDULE_CONTEXT_SQL),
+    (schedule.schedule_labels, schedule.SCHEDULE_LABELS_SQL),
+], ids=["parse_timetable", "expand_class_windows", "class_blocks_for_day", "schedule_context", "schedule_labels"])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_timetable_jobs_match_sql(spark, request, job, sql, which):
     d = request.getfixturevalue(which)
