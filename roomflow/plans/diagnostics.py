@@ -10,7 +10,7 @@ from roomflow.plans.anchors import anchors, nearest_samples
 from roomflow.plans.estimates import ach_occupancy, robust_minmax
 from roomflow.plans.features import anomaly_feature_bank, training_frame
 from roomflow.plans.schedule import timetable
-from roomflow.plans.sensing import clean_readings, fused_series, resample_mean, sensor_frames
+from roomflow.plans.sensing import clean_readings, fused_series, resample_mean, resample_sql, sensor_frames
 from roomflow.plans.validation import best_anchor_table
 
 SIGNALS = ["co2_ppm", "flow_cfm", "humidity_pct", "temp_f", "voc", "people_est", "people_blended"]
@@ -77,6 +77,28 @@ def anomaly_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.anomaly_drivers(bank, cols)
 
 
+def _zone_sql() -> str:
+    return f"""
+WITH g AS ({resample_sql(15)}),
+k AS (SELECT * FROM g WHERE co2_ppm IS NOT NULL OR flow_cfm IS NOT NULL OR humidity_pct IS NOT NULL
+                         OR temp_f IS NOT NULL OR voc IS NOT NULL)
+SELECT room_id, MIN(ts) AS start_ts, MAX(ts) AS end_ts, COUNT(*) AS intervals,
+       AVG(co2_ppm) AS co2_mean, MIN(co2_ppm) AS co2_min, MAX(co2_ppm) AS co2_max,
+       AVG(temp_f) AS temp_mean, MIN(temp_f) AS temp_min, MAX(temp_f) AS temp_max,
+       AVG(humidity_pct) AS humidity_mean, MIN(humidity_pct) AS humidity_min, MAX(humidity_pct) AS humidity_max,
+       AVG(flow_cfm) AS flow_mean, MIN(flow_cfm) AS flow_min, MAX(flow_cfm) AS flow_max,
+       AVG(co2_ppm) FILTER (WHERE hour(ts) BETWEEN 6 AND 17) AS co2_work_mean,
+       AVG(co2_ppm) FILTER (WHERE hour(ts) NOT BETWEEN 6 AND 17) AS co2_off_mean,
+       100.0 * COUNT(*) FILTER (WHERE co2_ppm > 800) / NULLIF(COUNT(co2_ppm), 0) AS pct_co2_800,
+       100.0 * COUNT(*) FILTER (WHERE co2_ppm > 1000) / NULLIF(COUNT(co2_ppm), 0) AS pct_co2_1000
+FROM k GROUP BY room_id
+"""
+
+
+# Per-room profile over fifteen-minute buckets with any reading, as DuckDB SQL.
+ZONE_PROFILE_SQL = _zone_sql()
+
+
 def zone_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-room profile over 15-minute intervals."""
     return diagnostics.zone_profile(resample_mean(spark, data_dir, 15))

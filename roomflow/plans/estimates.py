@@ -6,11 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomflow.operators import physics
 from roomflow.plans.anchors import nearest_samples
-from roomflow.plans.sensing import fused_series, minute_series
+from roomflow.plans.sensing import FUSE_SOURCES_SQL, fused_series, minute_series
 from roomflow.plans.vibration import waveform_rms
 from roomflow.sources.tables import read_table
 
 
+def _ach_sql() -> str:
+    return f"""
+WITH f AS ({FUSE_SOURCES_SQL}),
+r AS (SELECT room_id, CASE WHEN floor_area_ft2 IS NULL OR ceiling_height_ft IS NULL THEN 22500.0
+                           ELSE floor_area_ft2 * ceiling_height_ft END AS ft3 FROM rooms),
+j AS (SELECT f.room_id, f.ts, f.co2_ppm, f.flow_cfm, COALESCE(r.ft3, 22500.0) AS ft3 FROM f LEFT JOIN r USING (room_id)),
+k AS (SELECT room_id, ts, COALESCE(flow_cfm * 60.0 / ft3, 4.0) AS ach,
+             ft3 * 0.0283168 * CASE WHEN co2_ppm IS NOT NULL THEN GREATEST(co2_ppm - 420.0, 0.0) END * 1e-6 / 0.018
+               AS per
+      FROM j)
+SELECT room_id, ts, ach, ach * per AS people_est, 4.0 * per AS people_fixed FROM k
+"""
+
+
+# People per five-minute bucket from CO2 rise and air changes, as DuckDB SQL.
+ACH_OCCUPANCY_SQL = _ach_sql()
+
+
 def ach_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """People per bucket from CO2 rise and air changes, with a 4 ACH fallback."""
     return physics.ach_occupancy(fused_series(spark, data_dir), read_table(spark, data_dir, "rooms"))

@@ -28,7 +28,7 @@ _GRID_SIGNALS = [("Zone CO2", "co2_ppm"), ("Discharge Air Flow", "flow_cfm"), ("
 _GRID_COLUMNS = [c for _, c in _GRID_SIGNALS]
 
 
-def _resample_sql(width_minutes: int) -> str:
+def resample_sql(width_minutes: int) -> str:
     """DuckDB SQL of the dense midnight-aligned grid of bucket means at one width."""
     step = width_minutes * 60_000_000
     cases = " ".join(f"WHEN '{p}' THEN '{c}'" for p, c in _GRID_SIGNALS)
@@ -51,7 +51,7 @@ FROM g LEFT JOIN m ON g.room_id = m.room_id AND g.ts = m.ts
 
 
 # Dense five-minute grid of bucket means per room.
-RESAMPLE_MEAN_SQL = _resample_sql(5)
+RESAMPLE_MEAN_SQL = resample_sql(5)
 
 # Five-minute grid with each signal carried forward, leading gaps taking the first value.
 FILL_GAPS_SQL = f"""
@@ -76,7 +76,7 @@ def _interpolate_sql() -> str:
             f"ELSE v0_{c} + (v1_{c} - v0_{c}) * (epoch_us(ts) - t0_{c}) / (t1_{c} - t0_{c}) END AS {c}"
             for c in _GRID_COLUMNS]
     return f"""
-WITH g AS ({_resample_sql(1)}),
+WITH g AS ({resample_sql(1)}),
 n AS (SELECT room_id, ts, {", ".join(_GRID_COLUMNS)}, {", ".join(cols)} FROM g)
 SELECT room_id, ts, {", ".join(outs)} FROM n
 """
