@@ -129,6 +129,61 @@ WHERE point IN ('Zone CO2', 'Discharge Air Flow', 'Zone Air Humid', 'Zone Temp')
 """
 
 
+_FRAME_SIGNALS = [("Zone CO2", "co2_ppm"), ("Discharge Air Flow", "flow_cfm"), ("Zone Air Humid", "humidity_pct"),
+                  ("Zone Temp", "temp_f")]
+
+
+def _clip_sql(x: str) -> str:
+    return f"CASE WHEN {x} < 0 THEN 0.0 WHEN {x} > 45 THEN 45.0 ELSE {x} END"
+
+
+def _frames_sql() -> str:
+    sig = [c for _, c in _FRAME_SIGNALS]
+    has = ", ".join(f"bool_or(signal = '{c}') AS has_{c}" for c in sig)
+    complete = " AND ".join(f"(NOT has_{c} OR {c} IS NOT NULL)" for c in sig)
+    w = "OVER (PARTITION BY room_id ORDER BY ts)"
+    return f"""
+WITH r AS ({INGEST_POINT_HISTORY_SQL}),
+s AS (SELECT room_id, ts, CASE point {" ".join(f"WHEN '{p}' THEN '{c}'" for p, c in _FRAME_SIGNALS)} END AS signal,
+             reading FROM r WHERE point IN ({", ".join(f"'{p}'" for p, _ in _FRAME_SIGNALS)})),
+inst AS (SELECT room_id, ts, signal, AVG(reading) AS v FROM s GROUP BY room_id, ts, signal),
+gaps AS (SELECT room_id, MAX(date_diff('microsecond', prev, ts)) AS gap_us
+         FROM (SELECT room_id, ts, lag(ts) OVER (PARTITION BY room_id, signal ORDER BY ts) AS prev FROM inst)
+         GROUP BY room_id),
+info AS (SELECT room_id, MIN(ts) AS origin, {has} FROM inst GROUP BY room_id),
+wd AS (SELECT info.*, CAST(GREATEST(5, COALESCE(CAST(ceil(gap_us / 60000000.0) AS INTEGER), 5)) AS INTEGER)
+              AS bucket_minutes FROM info LEFT JOIN gaps USING (room_id)),
+b AS (SELECT inst.room_id, wd.bucket_minutes,
+             wd.origin + to_microseconds(CAST(floor(date_diff('microsecond', wd.origin, inst.ts)
+               / (wd.bucket_minutes * 60000000.0)) AS BIGINT) * wd.bucket_minutes * 60000000) AS ts,
+             inst.signal, inst.v
+      FROM inst JOIN wd USING (room_id)),
+p AS (SELECT room_id, ts, bucket_minutes, {", ".join(f"AVG(v) FILTER (WHERE signal = '{c}') AS {c}" for c in sig)}
+      FROM b GROUP BY room_id, ts, bucket_minutes),
+k AS (SELECT p.* FROM p JOIN wd USING (room_id) WHERE {complete}),
+e AS (SELECT *, flow_cfm * 0.471947 AS flow_lps,
+             CASE WHEN co2_ppm IS NOT NULL THEN GREATEST(co2_ppm - 415.0, 0.0) END AS delta_co2_ppm FROM k),
+f AS (SELECT *, {_clip_sql("flow_lps * delta_co2_ppm / 5000.0")} AS occ_physics_est FROM e),
+g AS (SELECT *, {_clip_sql(f"AVG(occ_physics_est) OVER (PARTITION BY room_id ORDER BY ts ROWS BETWEEN 2 PRECEDING "
+                            f"AND CURRENT ROW)")} AS occ_physics_est_smooth,
+             co2_ppm - lag(co2_ppm) {w} AS co2_slope_ppm,
+             flow_cfm / NULLIF(lag(flow_cfm) {w}, 0) - 1.0 AS flow_pct_change,
+             temp_f - lag(temp_f) {w} AS temp_delta_f,
+             humidity_pct - lag(humidity_pct) {w} AS humidity_delta_pct
+      FROM f)
+SELECT room_id, ts, bucket_minutes, co2_ppm, flow_cfm, humidity_pct, temp_f, flow_lps, delta_co2_ppm,
+       occ_physics_est, occ_physics_est_smooth, co2_slope_ppm, flow_pct_change, temp_delta_f, humidity_delta_pct,
+       (co2_slope_ppm IS NULL OR abs(co2_slope_ppm) <= 25) AND (flow_pct_change IS NULL OR abs(flow_pct_change) <= 0.12)
+       AND (temp_delta_f IS NULL OR abs(temp_delta_f) <= 1) AND (humidity_delta_pct IS NULL
+       OR abs(humidity_delta_pct) <= 3) AS sensor_stable
+FROM g
+"""
+
+
+# Complete per-room sensor series with the steady-state estimate and stability, as DuckDB SQL.
+BUILD_SENSOR_FRAMES_SQL = _frames_sql()
+
+
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.ingest_point_history(read_table(spark, data_dir, "point_history"))
 

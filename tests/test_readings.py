@@ -47,7 +47,9 @@ def test_ingest_requires_columns(spark):
     (sensing.align_series, sensing.ALIGN_SERIES_SQL),
     (sensing.fuse_sources, sensing.FUSE_SOURCES_SQL),
     (sensing.slice_points, sensing.SLICE_POINTS_SQL),
-], ids=["resample_mean", "fill_gaps", "interpolate_time", "align_series", "fuse_sources", "slice_points"])
+    (sensing.build_sensor_frames, sensing.BUILD_SENSOR_FRAMES_SQL),
+], ids=["resample_mean", "fill_gaps", "interpolate_time", "align_series", "fuse_sources", "slice_points",
+        "build_sensor_frames"])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_series_match_sql(spark, request, job, sql, which):
     d = request.getfixturevalue(which)
