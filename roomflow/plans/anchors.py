@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomflow.operators import labels
-from roomflow.plans.sensing import sensor_frames
+from roomflow.plans.sensing import BUILD_SENSOR_FRAMES_SQL, sensor_frames
 from roomflow.session import reuse
 from roomflow.sources.tables import read_table
 
@@ -53,6 +53,89 @@ FROM d
 """
 
 
+def _clip_sql(x: str) -> str:
+    return f"CASE WHEN {x} < 0 THEN 0.0 WHEN {x} > 45 THEN 45.0 ELSE {x} END"
+
+
+# Window labels of every sensor bucket inside a head count's window, as DuckDB SQL.
+ANCHOR_WINDOW_LABELS_SQL = f"""
+WITH f AS ({BUILD_SENSOR_FRAMES_SQL}),
+a AS ({NORMALIZE_ANCHORS_SQL}),
+j AS (SELECT f.room_id, f.ts, f.sensor_stable, a.anchor_id, a.anchor_time, a.confidence, a.count, a.base_margin,
+             GREATEST(a.window_before_min, a.window_after_min, 1.0) AS span,
+             abs(date_diff('microsecond', a.anchor_time, f.ts)) / 60000000.0 AS minutes
+      FROM f JOIN a ON f.room_id = a.room_id AND f.ts BETWEEN a.window_start AND a.window_end),
+m AS (SELECT *, base_margin + ceil(minutes / span * CASE confidence WHEN 'low' THEN 4 WHEN 'medium' THEN 3 ELSE 1 END)
+               + CASE WHEN sensor_stable = false THEN 1 ELSE 0 END AS margin FROM j)
+SELECT room_id, ts, anchor_id, confidence, {_clip_sql("floor(count - margin)")} AS label_low,
+       {_clip_sql("count")} AS label_mid, {_clip_sql("ceil(count + margin)")} AS label_high,
+       'anchor' AS source, anchor_id AS source_anchor_ids
+FROM m
+"""
+
+# Labels interpolated across short gaps between consecutive same-day head counts, as DuckDB SQL.
+INTERPOLATED_LABELS_SQL = f"""
+WITH f AS ({BUILD_SENSOR_FRAMES_SQL}),
+a AS ({NORMALIZE_ANCHORS_SQL}),
+o AS (SELECT *, lead(anchor_id) OVER w AS right_id, lead(anchor_time) OVER w AS right_time,
+             lead(count) OVER w AS right_count, lead(base_margin) OVER w AS right_margin,
+             lead(window_start) OVER w AS gap_end
+      FROM a WINDOW w AS (PARTITION BY room_id ORDER BY anchor_time, CAST(substr(anchor_id, 2) AS INTEGER))),
+pr AS (SELECT room_id, anchor_id AS left_id, anchor_time AS left_time, count AS left_count, base_margin AS left_margin,
+              window_end AS gap_start, right_id, right_count, right_margin, gap_end,
+              date_diff('microsecond', window_end, gap_end) / 60000000.0 AS gap
+       FROM o WHERE right_id IS NOT NULL AND CAST(anchor_time AS DATE) = CAST(right_time AS DATE)),
+p AS (SELECT * FROM pr WHERE gap > 0 AND gap <= 120),
+j AS (SELECT f.room_id, f.ts, f.sensor_stable, f.co2_slope_ppm, p.*  EXCLUDE (room_id),
+             date_diff('microsecond', p.gap_start, f.ts) / 60000000.0 / p.gap AS pp
+      FROM f JOIN p ON f.room_id = p.room_id AND f.ts > p.gap_start AND f.ts < p.gap_end),
+md AS (SELECT room_id, left_id, right_id, median(co2_slope_ppm) AS med FROM j GROUP BY ALL),
+k AS (SELECT j.*, md.med, left_count + pp * (right_count - left_count) AS mid,
+             GREATEST(left_margin, right_margin) + ceil(gap / 30.0) + ceil(2.0 * (1.0 - abs(2.0 * pp - 1.0)))
+               + CASE WHEN sensor_stable = false THEN 1 ELSE 0 END AS margin
+      FROM j JOIN md USING (room_id, left_id, right_id))
+SELECT room_id, ts, left_id || ',' || right_id AS source_anchor_ids,
+       CASE WHEN gap <= 60 AND med IS NOT NULL AND (abs(right_count - left_count) <= 1
+                 OR sign(right_count - left_count) = sign(med)) THEN 'medium' ELSE 'low' END AS confidence,
+       {_clip_sql("floor(mid - margin)")} AS label_low, round_even({_clip_sql("mid")}, 1) AS label_mid,
+       {_clip_sql("ceil(mid + margin)")} AS label_high, 'interpolated' AS source
+FROM k
+"""
+
+
+def _pseudo_sql() -> str:
+    aw = ANCHOR_WINDOW_LABELS_SQL
+    return f"""
+WITH f AS ({BUILD_SENSOR_FRAMES_SQL}),
+a AS ({NORMALIZE_ANCHORS_SQL}),
+aw AS ({aw}),
+il AS ({INTERPOLATED_LABELS_SQL}),
+c AS (SELECT aw.room_id, aw.ts, aw.source_anchor_ids, aw.confidence, aw.label_low, aw.label_mid, aw.label_high,
+             aw.source, a.anchor_time AS first_time
+      FROM aw JOIN a ON aw.room_id = a.room_id AND aw.anchor_id = a.anchor_id
+      UNION ALL
+      SELECT il.room_id, il.ts, il.source_anchor_ids, il.confidence, il.label_low, il.label_mid, il.label_high,
+             il.source, a.anchor_time AS first_time
+      FROM il JOIN a ON il.room_id = a.room_id AND split_part(il.source_anchor_ids, ',', 1) = a.anchor_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY room_id, ts ORDER BY
+               CASE confidence WHEN 'high' THEN 2 WHEN 'medium' THEN 1 ELSE 0 END DESC,
+               CASE source WHEN 'anchor' THEN 0 ELSE 1 END, label_high - label_low, first_time,
+               source_anchor_ids) AS rn FROM c),
+w AS (SELECT * FROM r WHERE rn = 1)
+SELECT f.room_id, f.ts, f.occ_physics_est_smooth, f.sensor_stable, w.label_mid IS NOT NULL AS has_pseudo_label,
+       w.label_low, w.label_mid, w.label_high, w.confidence,
+       CASE w.confidence WHEN 'low' THEN 0.35 WHEN 'medium' THEN 0.65 WHEN 'high' THEN 1.0 END AS label_weight,
+       CASE WHEN w.label_mid IS NULL THEN NULL WHEN w.label_mid <= 2 THEN '0-2' WHEN w.label_mid <= 10 THEN '3-10'
+            WHEN w.label_mid <= 20 THEN '11-20' WHEN w.label_mid <= 35 THEN '21-35' ELSE '36-45' END AS label_band,
+       w.source, w.source_anchor_ids
+FROM f LEFT JOIN w ON f.room_id = w.room_id AND f.ts = w.ts
+"""
+
+
+# One chosen label per sensor bucket, with weight and band, as DuckDB SQL.
+PSEUDO_LABELS_SQL = _pseudo_sql()
+
+
 def anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     return reuse(spark, ("anchors", data_dir),
                  lambda: labels.normalize_anchors(read_table(spark, data_dir, "head_counts")))

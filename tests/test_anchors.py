@@ -4,10 +4,16 @@ from roomflow.plans import anchors
 from tests.oracle import assert_same
 
 
+@pytest.mark.parametrize("job,sql", [
+    (anchors.normalize_anchors, anchors.NORMALIZE_ANCHORS_SQL),
+    (anchors.anchor_window_labels, anchors.ANCHOR_WINDOW_LABELS_SQL),
+    (anchors.interpolated_labels, anchors.INTERPOLATED_LABELS_SQL),
+    (anchors.pseudo_labels, anchors.PSEUDO_LABELS_SQL),
+], ids=["normalize_anchors", "anchor_window_labels", "interpolated_labels", "pseudo_labels"])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_normalize_anchors_matches_sql(spark, request, which):
+def test_anchor_jobs_match_sql(spark, request, job, sql, which):
     d = request.getfixturevalue(which)
-    assert_same(anchors.normalize_anchors(spark, d), anchors.NORMALIZE_ANCHORS_SQL, d)
+    assert_same(job(spark, d), sql, d)
 
 
 def test_labels_are_ordered_and_unique(spark, small_dir):
