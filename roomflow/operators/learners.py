@@ -172,6 +172,10 @@ def grow_tree(b: np.ndarray, nbins: np.ndarray, target: np.ndarray, w: np.ndarra
     active = [0]
     nb = int(max(nbins.max(), 1)) if d else 1
     wy = w[:, None] * target
+    same_columns = mf == len(cols)
+    if same_columns:
+        # every node considers the same columns: per-row bin offsets are built once per tree
+        offsets = b[:, cols].astype(np.int64) + (np.arange(mf, dtype=np.int64) * nb)[None, :]
     for depth in range(max_depth + 1):
         if not active:
             break
@@ -188,13 +192,13 @@ def grow_tree(b: np.ndarray, nbins: np.ndarray, target: np.ndarray, w: np.ndarra
             vals[nd] = sn[i] / wn[i] if wn[i] > 0 else np.zeros(m)
         if depth == max_depth or len(use) == 0:
             break
-        if mf < len(cols):
-            allowed = np.vstack([gen.choice(cols, mf, replace=False) for _ in range(na)])
-        else:
+        if same_columns:
             allowed = np.tile(cols, (na, 1))
-        f_rows = allowed[ai]
-        bins = np.take_along_axis(b[use], f_rows, axis=1)
-        idx = ((ai[:, None] * mf + np.arange(mf)[None, :]) * nb + bins).ravel()
+            idx = (offsets[use] + (ai.astype(np.int64) * (mf * nb))[:, None]).ravel()
+        else:
+            allowed = np.vstack([gen.choice(cols, mf, replace=False) for _ in range(na)])
+            bins = np.take_along_axis(b[use], allowed[ai], axis=1)
+            idx = ((ai[:, None] * mf + np.arange(mf)[None, :]) * nb + bins).ravel()
         size = na * mf * nb
         hw = np.bincount(idx, np.repeat(w[use], mf), minlength=size).reshape(na, mf, nb)
         hc = np.bincount(idx, minlength=size).reshape(na, mf, nb)
@@ -365,11 +369,17 @@ def boost_fit(x: np.ndarray, y: np.ndarray, w: np.ndarray, n_stages: int, learni
             "classes": np.array([t.pop("class") for t in trees]), **_stack_trees(trees)}
 
 
-def boost_raw(model: dict, x: np.ndarray) -> np.ndarray:
+def boost_raw(model: dict, x: np.ndarray, stages: int | None = None) -> np.ndarray:
+    """Raw scores of a boosted model, optionally of its first `stages` stages only
+    (the model a shorter run with the same settings and seed would have fitted)."""
     b = apply_bins(x, unpack_edges(model["edges"], model["edge_lens"]))
     f = np.tile(model["init"], (x.shape[0], 1)).astype(float)
     rate = float(model["rate"][0])
-    for c, t in zip(model["classes"], unstack_trees(model)):
+    per_stage = int(model["classes"].max()) + 1 if len(model["classes"]) else 1
+    trees = unstack_trees(model)
+    if stages is not None:
+        trees = trees[:stages * per_stage]
+    for c, t in zip(model["classes"], trees):
         f[:, c] += rate * t["value"][tree_leaves(t, b), 0]
     return f
 

@@ -69,3 +69,11 @@ def test_seeded_generator_depends_only_on_keys():
     b = learners.rng(42, "room", 7).integers(0, 1000, 5)
     c = learners.rng(42, "room", 8).integers(0, 1000, 5)
     assert (a == b).all() and not (a == c).all()
+
+
+def test_staged_boosting_equals_a_shorter_run():
+    x, y, w = _data()
+    yb = (y > 0).astype(float)
+    long = learners.boost_fit(x, yb, w, 40, 0.1, 3, 2, "logistic", gen=learners.rng(5), subsample=0.8, colsample=0.8)
+    short = learners.boost_fit(x, yb, w, 20, 0.1, 3, 2, "logistic", gen=learners.rng(5), subsample=0.8, colsample=0.8)
+    assert np.allclose(learners.boost_raw(long, x, stages=20), learners.boost_raw(short, x))
