@@ -136,6 +136,43 @@ FROM f LEFT JOIN w ON f.room_id = w.room_id AND f.ts = w.ts
 PSEUDO_LABELS_SQL = _pseudo_sql()
 
 
+def _band_sql(x: str) -> str:
+    return (f"CASE WHEN {x} IS NULL THEN NULL WHEN {x} <= 2 THEN '0-2' WHEN {x} <= 10 THEN '3-10' "
+            f"WHEN {x} <= 20 THEN '11-20' WHEN {x} <= 35 THEN '21-35' ELSE '36-45' END")
+
+
+def _band_pos_sql(x: str) -> str:
+    return (f"CASE WHEN {x} IS NULL THEN NULL WHEN {x} <= 2 THEN 0 WHEN {x} <= 10 THEN 1 "
+            f"WHEN {x} <= 20 THEN 2 WHEN {x} <= 35 THEN 3 ELSE 4 END")
+
+
+# Band of the smoothed estimate per bucket and its distance to the raw estimate's band, as DuckDB SQL.
+OCCUPANCY_BANDS_SQL = f"""
+WITH f AS ({BUILD_SENSOR_FRAMES_SQL})
+SELECT room_id, ts, {_band_sql("occ_physics_est_smooth")} AS band,
+       CAST({_band_pos_sql("occ_physics_est_smooth")} AS INTEGER) AS band_pos,
+       CAST(abs({_band_pos_sql("occ_physics_est_smooth")} - {_band_pos_sql("occ_physics_est")}) AS INTEGER)
+         AS band_distance
+FROM f
+"""
+
+# Per head count, the bucket in its window nearest to the count time (earlier on ties), as DuckDB SQL.
+NEAREST_SAMPLE_SQL = f"""
+WITH f AS ({BUILD_SENSOR_FRAMES_SQL}),
+a AS ({NORMALIZE_ANCHORS_SQL}),
+j AS (SELECT a.room_id, a.anchor_id, a.anchor_time, f.ts, f.co2_ppm, f.flow_cfm, f.occ_physics_est_smooth,
+             row_number() OVER (PARTITION BY a.room_id, a.anchor_id
+                                ORDER BY abs(date_diff('microsecond', a.anchor_time, f.ts)), f.ts) AS rn
+      FROM a JOIN f ON a.room_id = f.room_id AND f.ts BETWEEN a.window_start AND a.window_end),
+n AS (SELECT * FROM j WHERE rn = 1)
+SELECT a.room_id, a.anchor_id, n.ts AS nearest_ts,
+       date_diff('microsecond', a.anchor_time, n.ts) / 60000000.0 AS offset_min,
+       n.co2_ppm, n.flow_cfm, n.occ_physics_est_smooth,
+       CASE WHEN n.ts IS NULL THEN 'no_samples' ELSE 'ok' END AS status
+FROM a LEFT JOIN n ON a.room_id = n.room_id AND a.anchor_id = n.anchor_id
+"""
+
+
 def anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     return reuse(spark, ("anchors", data_dir),
                  lambda: labels.normalize_anchors(read_table(spark, data_dir, "head_counts")))

@@ -9,7 +9,10 @@ from tests.oracle import assert_same
     (anchors.anchor_window_labels, anchors.ANCHOR_WINDOW_LABELS_SQL),
     (anchors.interpolated_labels, anchors.INTERPOLATED_LABELS_SQL),
     (anchors.pseudo_labels, anchors.PSEUDO_LABELS_SQL),
-], ids=["normalize_anchors", "anchor_window_labels", "interpolated_labels", "pseudo_labels"])
+    (anchors.occupancy_bands, anchors.OCCUPANCY_BANDS_SQL),
+    (anchors.nearest_sample, anchors.NEAREST_SAMPLE_SQL),
+], ids=["normalize_anchors", "anchor_window_labels", "interpolated_labels", "pseudo_labels", "occupancy_bands",
+        "nearest_sample"])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_anchor_jobs_match_sql(spark, request, job, sql, which):
     d = request.getfixturevalue(which)
