@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomflow.operators import schedule
-from roomflow.plans.sensing import RESAMPLE_MEAN_SQL, resample_mean, sensor_frames
+from roomflow.plans.sensing import BUILD_SENSOR_FRAMES_SQL, RESAMPLE_MEAN_SQL, resample_mean, sensor_frames
 from roomflow.sources.tables import read_table
 
 
@@ -99,6 +99,31 @@ FROM c
 """
 
 
+def _clock_of(c: str) -> str:
+    t = rf"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+    h = rf"CAST(regexp_extract({t}, '^(\d{{1,2}}):(\d{{2}})$', 1) AS INTEGER)"
+    m = rf"CAST(regexp_extract({t}, '^(\d{{1,2}}):(\d{{2}})$', 2) AS INTEGER)"
+    return rf"CASE WHEN regexp_matches({t}, '^(\d{{1,2}}):(\d{{2}})$') AND {h} <= 23 AND {m} <= 59 THEN {h} * 60 + {m} END"
+
+
+def _class_time_sql() -> str:
+    return f"""
+WITH f AS ({BUILD_SENSOR_FRAMES_SQL}),
+s AS (SELECT room_id, day_of_week, {_clock_of("start_time")} AS sm, {_clock_of("end_time")} AS em FROM room_schedule),
+v AS (SELECT * FROM s WHERE day_of_week BETWEEN 0 AND 6 AND sm IS NOT NULL AND em IS NOT NULL AND sm < em),
+has AS (SELECT DISTINCT room_id FROM v),
+hit AS (SELECT DISTINCT f.room_id, f.ts FROM f JOIN v ON f.room_id = v.room_id AND v.day_of_week = isodow(f.ts) - 1
+          AND v.sm <= hour(f.ts) * 60 + minute(f.ts) AND hour(f.ts) * 60 + minute(f.ts) < v.em)
+SELECT f.room_id, f.ts,
+       CASE WHEN has.room_id IS NULL THEN NULL WHEN hit.ts IS NOT NULL THEN 1.0 ELSE 0.0 END AS class_time
+FROM f LEFT JOIN has ON f.room_id = has.room_id LEFT JOIN hit ON f.room_id = hit.room_id AND f.ts = hit.ts
+"""
+
+
+# Weekly-schedule class flag of every sensor-frame bucket, as DuckDB SQL.
+CLASS_TIME_FLAG_SQL = _class_time_sql()
+
+
 def timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.parse_timetable(read_table(spark, data_dir, "timetable_lines"),
                                     read_table(spark, data_dir, "rooms"))

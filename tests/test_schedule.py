@@ -11,7 +11,9 @@ from tests.oracle import assert_same
     (schedule.class_blocks_for_day, schedule.CLASS_BLOCKS_FOR_DAY_SQL),
     (schedule.schedule_context, schedule.SCHEDULE_CONTEXT_SQL),
     (schedule.schedule_labels, schedule.SCHEDULE_LABELS_SQL),
-], ids=["parse_timetable", "expand_class_windows", "class_blocks_for_day", "schedule_context", "schedule_labels"])
+    (schedule.class_time_flag, schedule.CLASS_TIME_FLAG_SQL),
+], ids=["parse_timetable", "expand_class_windows", "class_blocks_for_day", "schedule_context", "schedule_labels",
+        "class_time_flag"])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_timetable_jobs_match_sql(spark, request, job, sql, which):
     d = request.getfixturevalue(which)
