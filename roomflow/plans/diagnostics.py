@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from roomflow.operators import diagnostics, features, physics, schedule
 from roomflow.plans.anchors import anchors, nearest_samples
-from roomflow.plans.estimates import ach_occupancy, robust_minmax
+from roomflow.plans.estimates import ACH_OCCUPANCY_SQL, BLENDED_OCCUPANCY_SQL, ach_occupancy, robust_minmax
 from roomflow.plans.features import anomaly_feature_bank, training_frame
 from roomflow.plans.schedule import timetable
-from roomflow.plans.sensing import clean_readings, fused_series, resample_mean, resample_sql, sensor_frames
+from roomflow.plans.sensing import (
+    FUSE_SOURCES_SQL, clean_readings, fused_series, resample_mean, resample_sql, sensor_frames,
+)
 from roomflow.plans.validation import best_anchor_table
 
 SIGNALS = ["co2_ppm", "flow_cfm", "humidity_pct", "temp_f", "voc", "people_est", "people_blended"]
@@ -77,6 +79,39 @@ def anomaly_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.anomaly_drivers(bank, cols)
 
 
+_SUMMARY_SIGNALS = ["co2_ppm", "flow_cfm", "humidity_pct", "temp_f", "voc", "people_est", "people_blended"]
+
+
+def _signals_sql() -> str:
+    return f"""
+SELECT f.room_id, f.ts, f.co2_ppm, f.flow_cfm, f.humidity_pct, f.temp_f, f.voc, a.people_est, b.people_blended
+FROM ({FUSE_SOURCES_SQL}) f JOIN ({ACH_OCCUPANCY_SQL}) a USING (room_id, ts)
+     JOIN ({BLENDED_OCCUPANCY_SQL}) b USING (room_id, ts)
+"""
+
+
+# Per room and signal: count, mean, deviation, extremes, percentiles and non-null share, as DuckDB SQL.
+DISTRIBUTION_SUMMARY_SQL = f"""
+WITH j AS ({_signals_sql()}),
+u AS ({" UNION ALL ".join(f"SELECT room_id, '{c}' AS signal_name, {c} AS v FROM j" for c in _SUMMARY_SIGNALS)})
+SELECT room_id, signal_name, COUNT(v) AS n_values, AVG(v) AS mean, stddev_samp(v) AS std, MIN(v) AS min_value,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
+       quantile_cont(v, 0.90) AS p90, quantile_cont(v, 0.95) AS p95, quantile_cont(v, 0.99) AS p99,
+       MAX(v) AS max_value, CAST(COUNT(v) AS DOUBLE) / COUNT(*) AS non_null_share
+FROM u GROUP BY room_id, signal_name
+"""
+
+# Pearson correlation of every ordered pair of signals per room, on pairwise-complete rows, as DuckDB SQL.
+CORRELATION_MATRIX_SQL = f"""
+WITH j AS ({_signals_sql()}),
+u AS ({" UNION ALL ".join(f"SELECT room_id, '{a}' AS a, '{b}' AS b, {a} AS x, {b} AS y FROM j"
+                          for a in _SUMMARY_SIGNALS for b in _SUMMARY_SIGNALS)})
+SELECT room_id, a, b, COUNT(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS n,
+       CASE WHEN COUNT(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) >= 2 THEN corr(y, x) END AS pearson_r
+FROM u GROUP BY room_id, a, b
+"""
+
+
 def _zone_sql() -> str:
     return f"""
 WITH g AS ({resample_sql(15)}),
