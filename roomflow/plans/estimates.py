@@ -107,6 +107,27 @@ BLENDED_OCCUPANCY_SQL = _blended_sql()
 TRANSIENT_OCCUPANCY_SQL = _transient_sql()
 
 
+def _intensity_sql() -> str:
+    scale = {"people_est": "people_n", "people_blended": "blended_n"}
+    outs = ", ".join(
+        f"CASE WHEN lo_{c} IS NULL OR hi_{c} IS NULL OR hi_{c} <= lo_{c} THEN 0.0 WHEN {c} IS NULL THEN NULL "
+        f"ELSE {_unit_clip(f'({c} - lo_{c}) / (hi_{c} - lo_{c})')} END AS {o}" for c, o in scale.items())
+    qs = ", ".join(f"quantile_cont({c}, 0.05) AS lo_{c}, quantile_cont({c}, 0.95) AS hi_{c}" for c in scale)
+    return f"""
+WITH r AS ({ROBUST_MINMAX_SQL}),
+e AS (SELECT a.room_id, a.ts, a.people_est, b.people_blended
+      FROM ({ACH_OCCUPANCY_SQL}) a JOIN ({BLENDED_OCCUPANCY_SQL}) b USING (room_id, ts)),
+q AS (SELECT room_id, {qs} FROM e GROUP BY room_id),
+n AS (SELECT e.room_id, e.ts, {outs} FROM e LEFT JOIN q USING (room_id))
+SELECT r.room_id, r.ts, 0.35 * r.co2_n + 0.25 * r.voc_n + 0.25 * n.people_n + 0.15 * n.blended_n AS intensity
+FROM r JOIN n USING (room_id, ts)
+"""
+
+
+# Weighted sensor intensity per five-minute bucket, as DuckDB SQL.
+SENSOR_INTENSITY_SQL = _intensity_sql()
+
+
 
 
 
