@@ -1,4 +1,4 @@
-"""Runs reference SQL in DuckDB over the Parquet tables and compares with a Spark result."""
+"""Runs the DuckDB SQL kept beside a job over the Parquet tables and compares it with the Spark result."""
 
 from __future__ import annotations
 
