@@ -93,8 +93,11 @@ def fit_by_group(train: DataFrame, keys: list[str], fit: Callable[[pd.DataFrame]
 
 
 def save_models(models: DataFrame, path: str) -> DataFrame:
-    """Write a model table and continue from the written copy."""
-    models.write.mode("overwrite").parquet(path)
+    """Write a model table to a new path and continue from the written copy.
+
+    An existing path is an error, never replaced.
+    """
+    models.write.parquet(path)
     return models.sparkSession.read.parquet(path)
 
 

@@ -50,7 +50,7 @@ def quarantine_counts(raw: DataFrame, time_col: str = "date_time") -> DataFrame:
     )
 
 
-def write_clean_readings(clean: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_clean_readings(clean: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write clean readings partitioned by reading date, so date filters prune files."""
     (clean.withColumn("reading_date", F.to_date("ts"))
      .repartition("reading_date")

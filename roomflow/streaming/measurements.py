@@ -28,8 +28,9 @@ def stream_measurement_upsert(spark: SparkSession, source_dir: str, store_root:
     rest by key (last write wins on source_file, file_row), and writes a new
     store version that also records the applied files. The stream's
     checkpoint lets a restarted query resume after the last committed batch;
-    a batch replayed after a crash rewrites the same version, so nothing is
-    applied twice.
+    a batch replayed after a crash skips the files already recorded, or, if
+    the crash came before they were recorded, merges them again into a new
+    version with the same content, since the merge keeps the last write.
     """
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
@@ -45,8 +46,7 @@ def stream_measurement_upsert(spark: SparkSession, source_dir: str, store_root:
             return
         version = store.load(rows)
         prior = done if done is not None else spark.createDataFrame([], "source_file string")
-        prior.unionByName(files).distinct().write.mode("overwrite").parquet(
-            f"{store.root}/v{version}/processed_files")
+        prior.unionByName(files).distinct().write.parquet(f"{store.root}/v{version}/processed_files")
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
