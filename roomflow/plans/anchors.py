@@ -173,6 +173,33 @@ FROM a LEFT JOIN n ON a.room_id = n.room_id AND a.anchor_id = n.anchor_id
 """
 
 
+# Steady-state estimate at each head count's nearest bucket for outdoor CO2 of 400, 415 and 430 ppm.
+OUTDOOR_CO2_SENSITIVITY_SQL = f"""
+WITH n AS ({NEAREST_SAMPLE_SQL}),
+x AS (SELECT n.room_id, n.anchor_id, o.outdoor_ppm, n.co2_ppm, n.flow_cfm,
+             n.flow_cfm * 0.471947 * CASE WHEN n.co2_ppm - o.outdoor_ppm < 0 THEN 0.0 ELSE n.co2_ppm - o.outdoor_ppm END
+               / 5000.0 AS raw
+      FROM n, (VALUES (400.0), (415.0), (430.0)) o(outdoor_ppm) WHERE n.status = 'ok')
+SELECT room_id, anchor_id, outdoor_ppm, co2_ppm, flow_cfm, {_clip_sql("raw")} AS est FROM x
+"""
+
+# Each head count's range against the physics estimate at its nearest bucket and across its window.
+ANCHOR_COMPARISON_SQL = f"""
+WITH a AS ({NORMALIZE_ANCHORS_SQL}),
+f AS ({BUILD_SENSOR_FRAMES_SQL}),
+n AS ({NEAREST_SAMPLE_SQL}),
+ne AS (SELECT n.room_id, n.anchor_id, f.occ_physics_est AS nearest_est, n.status
+       FROM n LEFT JOIN f ON n.room_id = f.room_id AND n.nearest_ts = f.ts),
+w AS (SELECT a.room_id, a.anchor_id, AVG(f.occ_physics_est) AS window_mean, stddev_samp(f.occ_physics_est) AS window_std
+      FROM a JOIN f ON a.room_id = f.room_id AND f.ts BETWEEN a.window_start AND a.window_end
+      GROUP BY a.room_id, a.anchor_id)
+SELECT a.room_id, a.anchor_id, a.count, a.occ_low, a.occ_high, ne.nearest_est, w.window_mean, w.window_std,
+       a.occ_low <= ne.nearest_est AND ne.nearest_est <= a.occ_high AS in_range, ne.status
+FROM a LEFT JOIN ne ON a.room_id = ne.room_id AND a.anchor_id = ne.anchor_id
+       LEFT JOIN w ON a.room_id = w.room_id AND a.anchor_id = w.anchor_id
+"""
+
+
 def anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     return reuse(spark, ("anchors", data_dir),
                  lambda: labels.normalize_anchors(read_table(spark, data_dir, "head_counts")))

@@ -1,6 +1,6 @@
 import pytest
 
-from roomflow.plans import anchors
+from roomflow.plans import anchors, diagnostics, estimates
 from tests.oracle import assert_same
 
 
@@ -11,8 +11,10 @@ from tests.oracle import assert_same
     (anchors.pseudo_labels, anchors.PSEUDO_LABELS_SQL),
     (anchors.occupancy_bands, anchors.OCCUPANCY_BANDS_SQL),
     (anchors.nearest_sample, anchors.NEAREST_SAMPLE_SQL),
+    (estimates.outdoor_co2_sensitivity, anchors.OUTDOOR_CO2_SENSITIVITY_SQL),
+    (diagnostics.anchor_comparison, anchors.ANCHOR_COMPARISON_SQL),
 ], ids=["normalize_anchors", "anchor_window_labels", "interpolated_labels", "pseudo_labels", "occupancy_bands",
-        "nearest_sample"])
+        "nearest_sample", "outdoor_co2_sensitivity", "anchor_comparison"])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_anchor_jobs_match_sql(spark, request, job, sql, which):
     d = request.getfixturevalue(which)
