@@ -7,12 +7,44 @@ from pyspark.sql import functions as F
 
 from roomflow.operators import features, schedule
 from roomflow.plans.anchors import labeled_frames
-from roomflow.plans.sensing import minute_series, sensor_frames
+from roomflow.plans.sensing import INTERPOLATE_TIME_SQL, minute_series, sensor_frames
 from roomflow.plans.vibration import waveform_rms
 from roomflow.session import reuse
 from roomflow.sources.tables import read_table
 
 
+def _behavior_sql() -> str:
+    sig = {"co2_ppm": "co2", "flow_cfm": "air_flow", "temp_f": "temperature", "humidity_pct": "humidity"}
+    w = "PARTITION BY room_id ORDER BY ts"
+    cols = []
+    for n in sig.values():
+        for size in (5, 15, 30, 60):
+            frame = f"OVER ({w} ROWS BETWEEN {size - 1} PRECEDING AND CURRENT ROW)"
+            full = f"COUNT({n}) {frame} = {size}"
+            cols.append(f"CASE WHEN {full} THEN AVG({n}) {frame} END AS {n}_roll{size}_mean")
+            cols.append(f"CASE WHEN {full} THEN stddev_samp({n}) {frame} END AS {n}_roll{size}_std")
+    for n in sig.values():
+        frame = f"OVER ({w} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)"
+        cols.append(f"CASE WHEN COUNT({n}) {frame} = 30 THEN MAX({n}) {frame} - MIN({n}) {frame} END AS {n}_range30")
+        cols.append(f"{n} - lag({n}) OVER ({w}) AS {n}_diff")
+        cols.append(f"lag({n}, 5) OVER ({w}) AS {n}_lag5")
+        cols.append(f"lag({n}, 15) OVER ({w}) AS {n}_lag15")
+    names = [c.rsplit(" AS ", 1)[1] for c in cols]
+    every = list(sig.values()) + names + ["co2_acceleration", "airflow_ratio"]
+    return f"""
+WITH m AS (SELECT room_id, ts, {", ".join(f"{c} AS {n}" for c, n in sig.items())} FROM ({INTERPOLATE_TIME_SQL})),
+b AS (SELECT room_id, ts, {", ".join(sig.values())}, {", ".join(cols)} FROM m),
+c AS (SELECT *, co2_diff - lag(co2_diff) OVER ({w}) AS co2_acceleration,
+             CASE WHEN air_flow_roll30_mean = 0 THEN NULL ELSE air_flow / air_flow_roll30_mean END AS airflow_ratio
+      FROM b)
+SELECT room_id, ts, {", ".join(every)} FROM c WHERE {" AND ".join(f"{c} IS NOT NULL" for c in every)}
+"""
+
+
+# The 54 one-minute behavioural features per room, rows with any missing feature dropped, as DuckDB SQL.
+BEHAVIOR_FEATURE_BANK_SQL = _behavior_sql()
+
+
 def change_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-bucket differences and relative changes of the ten signals."""
     f = features.temporal_features(sensor_frames(spark, data_dir), parts=("change",))
