@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roomflow.operators import features, schedule
 from roomflow.plans.anchors import labeled_frames
 from roomflow.plans.sensing import INTERPOLATE_TIME_SQL, minute_series, sensor_frames
-from roomflow.plans.vibration import waveform_rms
+from roomflow.plans.vibration import WAVEFORM_RMS_SQL, waveform_rms
 from roomflow.session import reuse
 from roomflow.sources.tables import read_table
 
@@ -45,6 +45,67 @@ SELECT room_id, ts, {", ".join(every)} FROM c WHERE {" AND ".join(f"{c} IS NOT N
 BEHAVIOR_FEATURE_BANK_SQL = _behavior_sql()
 
 
+def _anomaly_sql() -> str:
+    w = "PARTITION BY room_id ORDER BY ts"
+    f5 = f"OVER ({w} ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)"
+    base = ["co2", "air_flow", "temperature", "humidity", "co2_rolling_mean", "co2_rolling_std", "temp_rolling_std",
+            "airflow_rolling_mean", "co2_diff", "airflow_diff", "humidity_diff"]
+    vib = ["vibration_mean", "vibration_std", "vibration_max", "vibration_diff"]
+    return f"""
+WITH m AS (SELECT room_id, ts, co2_ppm AS co2, flow_cfm AS air_flow, temp_f AS temperature, humidity_pct AS humidity
+           FROM ({INTERPOLATE_TIME_SQL})),
+rms AS ({WAVEFORM_RMS_SQL}),
+r AS (SELECT room_id, minute_ts AS ts, [AVG(c8_1_rms), AVG(c13_1_rms), AVG(c8_7_rms), AVG(c13_7_rms)] AS ch
+      FROM rms GROUP BY room_id, minute_ts),
+v AS (SELECT room_id, ts, list_filter(ch, lambda x: x IS NOT NULL) AS vals FROM r),
+vm AS (SELECT room_id, ts, CASE WHEN len(vals) > 0 THEN list_avg(vals) END AS vibration_mean,
+              CASE WHEN len(vals) >= 2 THEN list_stddev_samp(vals) END AS vibration_std,
+              list_max(vals) AS vibration_max FROM v),
+hv AS (SELECT DISTINCT room_id FROM rms),
+j AS (SELECT m.*, vm.vibration_mean, vm.vibration_std, vm.vibration_max, hv.room_id IS NOT NULL AS has_vib
+      FROM m LEFT JOIN vm ON m.room_id = vm.room_id AND m.ts = vm.ts LEFT JOIN hv ON m.room_id = hv.room_id),
+k AS (SELECT room_id, ts, co2, air_flow, temperature, humidity,
+             CASE WHEN COUNT(co2) {f5} = 5 THEN AVG(co2) {f5} END AS co2_rolling_mean,
+             CASE WHEN COUNT(co2) {f5} = 5 THEN stddev_samp(co2) {f5} END AS co2_rolling_std,
+             CASE WHEN COUNT(temperature) {f5} = 5 THEN stddev_samp(temperature) {f5} END AS temp_rolling_std,
+             CASE WHEN COUNT(air_flow) {f5} = 5 THEN AVG(air_flow) {f5} END AS airflow_rolling_mean,
+             co2 - lag(co2) OVER ({w}) AS co2_diff, air_flow - lag(air_flow) OVER ({w}) AS airflow_diff,
+             humidity - lag(humidity) OVER ({w}) AS humidity_diff,
+             vibration_mean, vibration_std, vibration_max,
+             vibration_mean - lag(vibration_mean) OVER ({w}) AS vibration_diff, has_vib
+      FROM j)
+SELECT room_id, ts, {", ".join(base + vib)} FROM k
+WHERE {" AND ".join(f"{c} IS NOT NULL" for c in base)}
+  AND (NOT has_vib OR ({" AND ".join(f"{c} IS NOT NULL" for c in vib)}))
+"""
+
+
+# Short-window sensor and vibration features per minute, as DuckDB SQL.
+ANOMALY_FEATURE_BANK_SQL = _anomaly_sql()
+
+
+def _drivers_sql() -> str:
+    names = ["co2", "air_flow", "temperature", "humidity", "co2_rolling_mean", "co2_rolling_std", "temp_rolling_std",
+             "airflow_rolling_mean", "co2_diff", "airflow_diff", "humidity_diff", "vibration_mean", "vibration_std",
+             "vibration_max", "vibration_diff"]
+    return f"""
+WITH b AS ({ANOMALY_FEATURE_BANK_SQL}),
+q AS (SELECT room_id, quantile_cont(abs(co2_diff), 0.95) AS p FROM b GROUP BY room_id),
+f AS (SELECT b.*, COALESCE(abs(b.co2_diff) >= q.p, false) AS flag FROM b LEFT JOIN q USING (room_id)),
+u AS ({" UNION ALL ".join(f"SELECT room_id, flag, '{c}' AS feature, CAST({c} AS DOUBLE) AS v FROM f" for c in names)}),
+g AS (SELECT room_id, feature, AVG(v) FILTER (WHERE flag) AS anomaly_mean, AVG(v) FILTER (WHERE NOT flag) AS normal_mean,
+             stddev_samp(v) FILTER (WHERE NOT flag) AS normal_std FROM u GROUP BY room_id, feature),
+s AS (SELECT *, CASE WHEN normal_std <> 0 THEN (anomaly_mean - normal_mean) / normal_std END AS score FROM g)
+SELECT room_id, feature, anomaly_mean, normal_mean, normal_std, score,
+       CAST(row_number() OVER (PARTITION BY room_id ORDER BY abs(score) DESC NULLS LAST, feature) AS INTEGER) AS rank_no
+FROM s
+"""
+
+
+# Features ranked by how far their mean on flagged minutes departs from normal minutes, as DuckDB SQL.
+ANOMALY_DRIVERS_SQL = _drivers_sql()
+
+
 def change_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-bucket differences and relative changes of the ten signals."""
     f = features.temporal_features(sensor_frames(spark, data_dir), parts=("change",))

@@ -1,6 +1,6 @@
 import pytest
 
-from roomflow.plans import features
+from roomflow.plans import diagnostics, features
 from tests.oracle import assert_same
 
 
@@ -8,3 +8,15 @@ from tests.oracle import assert_same
 def test_behavior_bank_matches_sql(spark, request, which):
     d = request.getfixturevalue(which)
     assert_same(features.behavior_feature_bank(spark, d), features.BEHAVIOR_FEATURE_BANK_SQL, d, rel=1e-6)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_anomaly_bank_matches_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(features.anomaly_feature_bank(spark, d), features.ANOMALY_FEATURE_BANK_SQL, d)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_anomaly_drivers_match_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(diagnostics.anomaly_drivers(spark, d), features.ANOMALY_DRIVERS_SQL, d)
