@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roomflow.operators import features, schedule
 from roomflow.plans.anchors import labeled_frames
-from roomflow.plans.sensing import INTERPOLATE_TIME_SQL, minute_series, sensor_frames
+from roomflow.plans.sensing import BUILD_SENSOR_FRAMES_SQL, INTERPOLATE_TIME_SQL, minute_series, sensor_frames
 from roomflow.plans.vibration import WAVEFORM_RMS_SQL, waveform_rms
 from roomflow.session import reuse
 from roomflow.sources.tables import read_table
@@ -106,6 +106,16 @@ FROM s
 ANOMALY_DRIVERS_SQL = _drivers_sql()
 
 
+# Hour, weekday, weekend flag and cyclic time of day of every sensor bucket, as DuckDB SQL.
+CALENDAR_FEATURES_SQL = f"""
+SELECT room_id, ts, CAST(hour(ts) AS DOUBLE) AS hour_of_day, CAST(isodow(ts) - 1 AS DOUBLE) AS day_of_week,
+       CASE WHEN isodow(ts) >= 6 THEN 1.0 ELSE 0.0 END AS is_weekend,
+       sin(2 * pi() * (hour(ts) + minute(ts) / 60.0) / 24.0) AS hour_sin,
+       cos(2 * pi() * (hour(ts) + minute(ts) / 60.0) / 24.0) AS hour_cos
+FROM ({BUILD_SENSOR_FRAMES_SQL})
+"""
+
+
 def change_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-bucket differences and relative changes of the ten signals."""
     f = features.temporal_features(sensor_frames(spark, data_dir), parts=("change",))

@@ -63,6 +63,13 @@ FROM l LEFT JOIN d USING (device_id) WHERE rn = 1
 """
 
 
+# One sensor's stored readings for all devices in the default week, as DuckDB SQL.
+MEASUREMENT_LOOKUP_SQL = f"""
+SELECT device_id, ts, value_double, value_text, status FROM ({LOAD_DEVICE_EXPORTS_SQL})
+WHERE sensor_name = 'co2' AND ts BETWEEN TIMESTAMP '2026-01-12 00:00:00' AND TIMESTAMP '2026-01-18 23:59:59'
+"""
+
+
 def load_device_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements of every device, sensor and time after last-write-wins upsert."""
     return store.load_device_exports(read_table(spark, data_dir, "device_export"))

@@ -20,3 +20,9 @@ def test_anomaly_bank_matches_sql(spark, request, which):
 def test_anomaly_drivers_match_sql(spark, request, which):
     d = request.getfixturevalue(which)
     assert_same(diagnostics.anomaly_drivers(spark, d), features.ANOMALY_DRIVERS_SQL, d)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_calendar_features_match_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(features.calendar_features(spark, d), features.CALENDAR_FEATURES_SQL, d)
