@@ -65,9 +65,10 @@ FROM b
 """
 
 
-def _context_sql() -> str:
+def context_sql(rows_sql: str, capacity: int = 60) -> str:
+    """DuckDB SQL of the timetable context of every (room_id, ts) row of `rows_sql`."""
     return f"""
-WITH g AS ({RESAMPLE_MEAN_SQL}),
+WITH g AS (SELECT room_id, ts FROM ({rows_sql})),
 t AS ({PARSE_TIMETABLE_SQL}),
 j AS (SELECT g.room_id, g.ts, t.enrolled, t.course, t.start_minute FROM g JOIN t
         ON g.room_id = t.room_id AND t.day_of_week = isodow(g.ts) - 1
@@ -79,14 +80,15 @@ c AS (SELECT g.room_id, g.ts, CAST(COALESCE(a.enrolled_total, 0) AS BIGINT) AS e
              CAST(COALESCE(a.class_count, 0) AS BIGINT) AS class_count, COALESCE(a.courses, '') AS courses
       FROM g LEFT JOIN a ON g.room_id = a.room_id AND g.ts = a.ts)
 SELECT room_id, ts, enrolled_total, class_count, courses, class_count > 0 AS in_class,
-       LEAST(enrolled_total, 60) AS scheduled_count, LEAST(enrolled_total, 60) / 60.0 AS enrollment_ratio,
-       LEAST(enrolled_total, 60) > 0 AS occupied
+       LEAST(enrolled_total, {capacity}) AS scheduled_count,
+       LEAST(enrolled_total, {capacity}) / {float(capacity)} AS enrollment_ratio,
+       LEAST(enrolled_total, {capacity}) > 0 AS occupied
 FROM c
 """
 
 
 # Timetable context of every five-minute bucket (capacity 60), as DuckDB SQL.
-SCHEDULE_CONTEXT_SQL = _context_sql()
+SCHEDULE_CONTEXT_SQL = context_sql(RESAMPLE_MEAN_SQL)
 
 # Low / medium / high label of every five-minute bucket from the enrollment ratio.
 SCHEDULE_LABELS_SQL = f"""
