@@ -11,7 +11,7 @@ from roomflow.plans.estimates import ACH_OCCUPANCY_SQL, BLENDED_OCCUPANCY_SQL, a
 from roomflow.plans.features import anomaly_feature_bank, training_frame
 from roomflow.plans.schedule import timetable
 from roomflow.plans.sensing import (
-    FUSE_SOURCES_SQL, clean_readings, fused_series, resample_mean, resample_sql, sensor_frames,
+    FUSE_SOURCES_SQL, RESAMPLE_MEAN_SQL, clean_readings, fused_series, resample_mean, resample_sql, sensor_frames,
 )
 from roomflow.plans.validation import best_anchor_table
 
@@ -112,6 +112,41 @@ FROM u GROUP BY room_id, a, b
 """
 
 
+def _peaks_sql() -> str:
+    far = "abs(date_diff('microsecond', {a}.ts, pk.ts)) >= 5400000000"
+    order = "row_number() OVER (PARTITION BY pk.room_id ORDER BY pk.est DESC, pk.ts)"
+    return f"""
+WITH b AS (SELECT room_id, ts, co2_ppm, flow_cfm,
+                  flow_cfm * 60.0 * 0.0283168 * GREATEST(co2_ppm - 420.0, 0.0) / 18000.0 AS est
+           FROM ({RESAMPLE_MEAN_SQL}) WHERE co2_ppm IS NOT NULL AND flow_cfm IS NOT NULL),
+days AS (SELECT room_id, CAST(ts AS DATE) AS day, COUNT(*) AS c FROM b GROUP BY room_id, day),
+busy AS (SELECT room_id, day FROM (SELECT *, row_number() OVER (PARTITION BY room_id ORDER BY c DESC, day) AS rn
+                                   FROM days) WHERE rn = 1),
+k AS (SELECT b.* FROM b JOIN busy ON b.room_id = busy.room_id AND CAST(b.ts AS DATE) = busy.day
+      WHERE hour(b.ts) BETWEEN 7 AND 18),
+pk AS (SELECT * FROM (SELECT *, lag(est) OVER w AS pv, lead(est) OVER w AS nx FROM k
+                      WINDOW w AS (PARTITION BY room_id ORDER BY ts))
+       WHERE pv IS NOT NULL AND nx IS NOT NULL AND est >= pv AND est >= nx),
+p1 AS (SELECT * FROM (SELECT pk.*, {order} AS rn FROM pk) WHERE rn = 1),
+p2 AS (SELECT * FROM (SELECT pk.*, {order} AS rn FROM pk JOIN p1 ON pk.room_id = p1.room_id
+                      WHERE {far.format(a="p1")}) WHERE rn = 1),
+p3 AS (SELECT * FROM (SELECT pk.*, {order} AS rn FROM pk JOIN p1 ON pk.room_id = p1.room_id
+                      JOIN p2 ON pk.room_id = p2.room_id WHERE {far.format(a="p1")} AND {far.format(a="p2")})
+       WHERE rn = 1),
+sel AS (SELECT room_id, ts, co2_ppm, flow_cfm, est FROM p1 UNION ALL SELECT room_id, ts, co2_ppm, flow_cfm, est FROM p2
+        UNION ALL SELECT room_id, ts, co2_ppm, flow_cfm, est FROM p3),
+sn AS (SELECT *, 'S' || CAST(row_number() OVER (PARTITION BY room_id ORDER BY ts) AS VARCHAR) AS snapshot FROM sel),
+sd AS (SELECT sn.room_id, sn.snapshot, stddev_samp(k.est) AS est_std FROM sn JOIN k ON sn.room_id = k.room_id
+         AND k.ts BETWEEN sn.ts - INTERVAL 10 MINUTE AND sn.ts + INTERVAL 10 MINUTE GROUP BY sn.room_id, sn.snapshot)
+SELECT sn.room_id, sn.snapshot, sn.ts, sn.co2_ppm, sn.flow_cfm, sn.est, sd.est_std
+FROM sn LEFT JOIN sd ON sn.room_id = sd.room_id AND sn.snapshot = sd.snapshot
+"""
+
+
+# Up to three spaced daytime peaks on each room's busiest day, as DuckDB SQL.
+DAILY_PEAK_SNAPSHOTS_SQL = _peaks_sql()
+
+
 def _zone_sql() -> str:
     return f"""
 WITH g AS ({resample_sql(15)}),
