@@ -31,18 +31,19 @@ LABEL_COLUMNS = ["has_pseudo_label", "label_low", "label_mid", "label_high", "la
 # ---------------------------------------------------------------- design matrix
 
 def feature_stats(frame: DataFrame, candidates: list[str], labeled: F.Column) -> DataFrame:
-    """Per room and feature, over the labelled rows: non-null count, exact median,
-    and mean and population std of the median-filled values. One row per room."""
-    lab = frame.where(labeled)
-    med = lab.groupBy("room_id").agg(
-        *[F.count(c).alias(f"_n{i}") for i, c in enumerate(candidates)],
-        *[F.median(F.col(c).cast("double")).alias(f"_med{i}") for i, c in enumerate(candidates)])
-    filled = lab.select("room_id", *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(candidates)]
-                        ).join(med, "room_id")
-    mom = filled.groupBy("room_id").agg(
-        *[F.avg(F.coalesce(f"_x{i}", f"_med{i}")).alias(f"_mu{i}") for i in range(len(candidates))],
-        *[F.stddev_pop(F.coalesce(f"_x{i}", f"_med{i}")).alias(f"_sd{i}") for i in range(len(candidates))])
-    return med.join(mom, "room_id")
+    """Per room, over the labelled rows and for each candidate in order: non-null
+    count, exact median, and mean and population std of the median-filled values.
+
+    The candidates are exploded to (room, index, value) rows and aggregated once,
+    so the plan stays small however many candidates there are. One row per room
+    with a `_st` array of structs indexed like `candidates`.
+    """
+    lab = frame.where(labeled).select(
+        "room_id", F.posexplode(F.array(*[F.col(c).cast("double") for c in candidates])).alias("i", "v"))
+    med = lab.groupBy("room_id", "i").agg(F.count("v").alias("n"), F.median("v").alias("med"))
+    filled = lab.join(med, ["room_id", "i"]).withColumn("f", F.coalesce("v", "med"))
+    mom = filled.groupBy("room_id", "i", "n", "med").agg(F.avg("f").alias("mu"), F.stddev_pop("f").alias("sd"))
+    return mom.groupBy("room_id").agg(F.array_sort(F.collect_list(F.struct("i", "n", "med", "mu", "sd"))).alias("_st"))
 
 
 def standardized_design(frame: DataFrame, candidates: list[str], labeled: F.Column,
@@ -51,14 +52,16 @@ def standardized_design(frame: DataFrame, candidates: list[str], labeled: F.Colu
     its room's labelled-row mean and population std (std 0 counts as 1); null for a
     feature with no labelled value in the room, so it is unusable there."""
     stats = feature_stats(frame, candidates, labeled)
-    j = frame.join(stats, "room_id", "left")
-    zs = []
-    for i, c in enumerate(candidates):
-        sd = F.when((F.col(f"_sd{i}") == 0) | F.col(f"_sd{i}").isNull(), F.lit(1.0)).otherwise(F.col(f"_sd{i}"))
-        filled = F.coalesce(F.col(c).cast("double"), F.col(f"_med{i}"))
-        zs.append(F.when(F.col(f"_n{i}") > 0, (filled - F.col(f"_mu{i}")) / sd))
     keep = [c for c in frame.columns if c not in candidates or c in keep_also]
-    return j.select(*keep, F.array(*zs).alias("z"))
+    j = frame.select(*keep, F.array(*[F.col(c).cast("double") for c in candidates]).alias("_x")).join(
+        stats, "room_id", "left")
+
+    def z(x, i):
+        st = F.get(F.col("_st"), i)
+        sd = F.when((st["sd"] == 0) | st["sd"].isNull(), F.lit(1.0)).otherwise(st["sd"])
+        return F.when(st["n"] > 0, (F.coalesce(x, st["med"]) - st["mu"]) / sd)
+
+    return j.select(*keep, F.transform("_x", z).alias("z"))
 
 
 def matrix(pdf: pd.DataFrame, column: str = "z") -> np.ndarray:
