@@ -289,15 +289,18 @@ def candidate_features(df: DataFrame) -> list[str]:
 def select_features(training_frame: DataFrame, candidates: list[str]) -> DataFrame:
     """Per room and candidate: non-null count over labelled rows and whether it is usable.
 
-    One aggregate row per room, unpivoted afterwards, so the work is a single
-    pass over the frame however many candidates there are.
+    Only labelled rows are exploded to (room, index, value) rows and counted in
+    one narrow aggregate, so the plan stays small however many candidates there
+    are; every room gets a row per candidate.
     """
     lab = F.col("has_pseudo_label") == F.lit(True)
-    g = training_frame.groupBy("room_id").agg(
-        *[F.count(F.when(lab, F.col(c))).alias(c) for c in candidates])
-    long = g.unpivot("room_id", candidates, "feature", "non_null")
-    return long.select("room_id", "feature", (F.col("non_null") > 0).alias("usable"),
-                       F.col("non_null").cast("bigint").alias("non_null"))
+    names = F.array(*[F.lit(c) for c in candidates])
+    values = F.array(*[F.col(c).cast("double") for c in candidates])
+    counts = training_frame.where(lab).select("room_id", F.posexplode(values).alias("_i", "_x")).groupBy(
+        "room_id", "_i").agg(F.count("_x").alias("_n"))
+    grid = training_frame.select("room_id").distinct().select("room_id", F.posexplode(names).alias("_i", "feature"))
+    g = grid.join(counts, ["room_id", "_i"], "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
+    return g.select("room_id", "feature", (F.col("_n") > 0).alias("usable"), F.col("_n").cast("bigint").alias("non_null"))
 
 
 def long_features(training_frame: DataFrame, candidates: list[str]) -> DataFrame:
