@@ -200,6 +200,36 @@ FROM a LEFT JOIN ne ON a.room_id = ne.room_id AND a.anchor_id = ne.anchor_id
 """
 
 
+# Sorted set of source anchors behind each labelled bucket, as DuckDB SQL.
+LABEL_PROVENANCE_SQL = f"""
+WITH l AS (SELECT room_id, ts, source_anchor_ids FROM ({PSEUDO_LABELS_SQL}) WHERE has_pseudo_label),
+s AS (SELECT room_id, ts, list_sort(list_distinct(list_filter(list_transform(string_split(source_anchor_ids, ','),
+        lambda x: trim(x)), lambda x: x <> ''))) AS anchor_ids FROM l)
+SELECT room_id, ts, anchor_ids, CAST(len(anchor_ids) AS INTEGER) AS n_anchors FROM s
+"""
+
+# Per-room label coverage: rows, labelled rows, anchors in the data's span and the label mix, as DuckDB SQL.
+LABEL_COVERAGE_SQL = f"""
+WITH l AS ({PSEUDO_LABELS_SQL}),
+a AS ({NORMALIZE_ANCHORS_SQL}),
+base AS (SELECT room_id, COUNT(*) AS sensor_rows, COUNT(*) FILTER (WHERE has_pseudo_label) AS labeled_rows,
+                MIN(ts) AS start_ts, MAX(ts) AS end_ts FROM l GROUP BY room_id),
+an AS (SELECT a.room_id, COUNT(*) AS anchors,
+              COUNT(*) FILTER (WHERE a.window_start <= b.end_ts AND a.window_end >= b.start_ts) AS anchors_in_span
+       FROM a JOIN base b ON a.room_id = b.room_id GROUP BY a.room_id),
+cc AS (SELECT room_id, confidence AS k, COUNT(*) AS n FROM l WHERE has_pseudo_label GROUP BY ALL),
+sc AS (SELECT room_id, source AS k, COUNT(*) AS n FROM l WHERE has_pseudo_label GROUP BY ALL),
+bc AS (SELECT room_id, MAP(list(k), list(n)) AS by_confidence FROM cc GROUP BY room_id),
+bs AS (SELECT room_id, MAP(list(k), list(n)) AS by_source FROM sc GROUP BY room_id)
+SELECT base.room_id, sensor_rows, labeled_rows, round_even(labeled_rows * 100.0 / sensor_rows, 2) AS coverage_pct,
+       COALESCE(an.anchors, 0) AS anchors, COALESCE(an.anchors_in_span, 0) AS anchors_in_span, start_ts, end_ts,
+       COALESCE(bc.by_confidence, MAP([]::VARCHAR[], []::BIGINT[])) AS by_confidence,
+       COALESCE(bs.by_source, MAP([]::VARCHAR[], []::BIGINT[])) AS by_source
+FROM base LEFT JOIN an ON base.room_id = an.room_id LEFT JOIN bc ON base.room_id = bc.room_id
+     LEFT JOIN bs ON base.room_id = bs.room_id
+"""
+
+
 def anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     return reuse(spark, ("anchors", data_dir),
                  lambda: labels.normalize_anchors(read_table(spark, data_dir, "head_counts")))

@@ -13,8 +13,10 @@ from tests.oracle import assert_same
     (anchors.nearest_sample, anchors.NEAREST_SAMPLE_SQL),
     (estimates.outdoor_co2_sensitivity, anchors.OUTDOOR_CO2_SENSITIVITY_SQL),
     (diagnostics.anchor_comparison, anchors.ANCHOR_COMPARISON_SQL),
+    (anchors.label_provenance, anchors.LABEL_PROVENANCE_SQL),
+    (anchors.label_coverage, anchors.LABEL_COVERAGE_SQL),
 ], ids=["normalize_anchors", "anchor_window_labels", "interpolated_labels", "pseudo_labels", "occupancy_bands",
-        "nearest_sample", "outdoor_co2_sensitivity", "anchor_comparison"])
+        "nearest_sample", "outdoor_co2_sensitivity", "anchor_comparison", "label_provenance", "label_coverage"])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_anchor_jobs_match_sql(spark, request, job, sql, which):
     d = request.getfixturevalue(which)
