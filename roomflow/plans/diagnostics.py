@@ -9,7 +9,7 @@ from roomflow.operators import diagnostics, features, physics, schedule
 from roomflow.plans.anchors import anchors, nearest_samples
 from roomflow.plans.estimates import ACH_OCCUPANCY_SQL, BLENDED_OCCUPANCY_SQL, ach_occupancy, robust_minmax
 from roomflow.plans.features import anomaly_feature_bank, training_frame
-from roomflow.plans.schedule import timetable
+from roomflow.plans.schedule import PARSE_TIMETABLE_SQL, SCHEDULE_CONTEXT_SQL, SCHEDULE_LABELS_SQL, timetable
 from roomflow.plans.sensing import (
     FUSE_SOURCES_SQL, RESAMPLE_MEAN_SQL, clean_readings, fused_series, resample_mean, resample_sql, sensor_frames,
 )
@@ -147,6 +147,32 @@ FROM sn LEFT JOIN sd ON sn.room_id = sd.room_id AND sn.snapshot = sd.snapshot
 DAILY_PEAK_SNAPSHOTS_SQL = _peaks_sql()
 
 
+def _profile_sql() -> str:
+    return f"""
+WITH c AS ({SCHEDULE_CONTEXT_SQL}),
+l AS ({SCHEDULE_LABELS_SQL}),
+f AS ({FUSE_SOURCES_SQL}),
+t AS ({PARSE_TIMETABLE_SQL}),
+j AS (SELECT c.room_id, c.ts, c.in_class, c.occupied, l.level, f.co2_ppm, f.flow_cfm
+      FROM c LEFT JOIN l ON c.room_id = l.room_id AND c.ts = l.ts
+             LEFT JOIN f ON c.room_id = f.room_id AND c.ts = f.ts),
+g AS (SELECT room_id, COUNT(*) AS n_rows, MIN(ts) AS start_ts, MAX(ts) AS end_ts,
+             AVG(CASE WHEN in_class THEN 1.0 ELSE 0.0 END) AS in_class_share,
+             median(co2_ppm) AS co2_median, median(flow_cfm) AS flow_median,
+             AVG(CASE WHEN occupied THEN 1.0 ELSE 0.0 END) AS occupied_rate FROM j GROUP BY room_id),
+lc AS (SELECT room_id, MAP(list(level), list(n)) AS level_counts
+       FROM (SELECT room_id, level, COUNT(*) AS n FROM j WHERE level IS NOT NULL GROUP BY ALL) GROUP BY room_id),
+cs AS (SELECT room_id, COUNT(DISTINCT course) AS courses FROM t GROUP BY room_id)
+SELECT g.room_id, n_rows, start_ts, end_ts, in_class_share, COALESCE(cs.courses, 0) AS courses, co2_median,
+       flow_median, COALESCE(lc.level_counts, MAP([]::VARCHAR[], []::BIGINT[])) AS level_counts, occupied_rate
+FROM g LEFT JOIN cs ON g.room_id = cs.room_id LEFT JOIN lc ON g.room_id = lc.room_id
+"""
+
+
+# Per-room profile of the schedule-labelled data, as DuckDB SQL.
+DATASET_PROFILE_SQL = _profile_sql()
+
+
 def _zone_sql() -> str:
     return f"""
 WITH g AS ({resample_sql(15)}),

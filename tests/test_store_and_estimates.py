@@ -14,14 +14,15 @@ CASES = [(store.read_wide_series, store.READ_WIDE_SERIES_SQL),
          (diagnostics.correlation_matrix, diagnostics.CORRELATION_MATRIX_SQL),
          (estimates.sensor_intensity, estimates.SENSOR_INTENSITY_SQL),
          (store.measurement_lookup, store.MEASUREMENT_LOOKUP_SQL),
-         (diagnostics.daily_peak_snapshots, diagnostics.DAILY_PEAK_SNAPSHOTS_SQL)]
+         (diagnostics.daily_peak_snapshots, diagnostics.DAILY_PEAK_SNAPSHOTS_SQL),
+         (diagnostics.dataset_profile, diagnostics.DATASET_PROFILE_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=["read_wide_series", "load_device_exports", "ach_occupancy",
                                                 "zone_profile", "robust_minmax", "blended_occupancy",
                                                 "transient_occupancy", "distribution_summary",
                                                 "correlation_matrix", "sensor_intensity", "measurement_lookup",
-                                                "daily_peak_snapshots"])
+                                                "daily_peak_snapshots", "dataset_profile"])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_matches_sql(spark, request, job, sql, which):
     d = request.getfixturevalue(which)
