@@ -7,7 +7,8 @@ from tests.oracle import assert_same
 @pytest.mark.parametrize("job,sql", [
     (validation.leave_one_anchor_out_folds, validation.LEAVE_ONE_ANCHOR_OUT_FOLDS_SQL),
     (validation.forward_chaining_folds, validation.FORWARD_CHAINING_FOLDS_SQL),
-], ids=["leave_one_anchor_out_folds", "forward_chaining_folds"])
+    (validation.anchor_regression_scores, validation.ANCHOR_REGRESSION_SCORES_SQL),
+], ids=["leave_one_anchor_out_folds", "forward_chaining_folds", "anchor_regression_scores"])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_folds_match_sql(spark, request, job, sql, which):
     d = request.getfixturevalue(which)
