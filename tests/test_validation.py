@@ -8,7 +8,10 @@ from tests.oracle import assert_same
     (validation.leave_one_anchor_out_folds, validation.LEAVE_ONE_ANCHOR_OUT_FOLDS_SQL),
     (validation.forward_chaining_folds, validation.FORWARD_CHAINING_FOLDS_SQL),
     (validation.anchor_regression_scores, validation.ANCHOR_REGRESSION_SCORES_SQL),
-], ids=["leave_one_anchor_out_folds", "forward_chaining_folds", "anchor_regression_scores"])
+    (validation.weighted_regression_metrics, validation.WEIGHTED_REGRESSION_METRICS_SQL),
+    (validation.weighted_band_metrics, validation.WEIGHTED_BAND_METRICS_SQL),
+], ids=["leave_one_anchor_out_folds", "forward_chaining_folds", "anchor_regression_scores",
+        "weighted_regression_metrics", "weighted_band_metrics"])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_folds_match_sql(spark, request, job, sql, which):
     d = request.getfixturevalue(which)
