@@ -10,8 +10,9 @@ from tests.oracle import assert_same
     (validation.anchor_regression_scores, validation.ANCHOR_REGRESSION_SCORES_SQL),
     (validation.weighted_regression_metrics, validation.WEIGHTED_REGRESSION_METRICS_SQL),
     (validation.weighted_band_metrics, validation.WEIGHTED_BAND_METRICS_SQL),
+    (validation.regression_leaderboard, validation.REGRESSION_LEADERBOARD_SQL),
 ], ids=["leave_one_anchor_out_folds", "forward_chaining_folds", "anchor_regression_scores",
-        "weighted_regression_metrics", "weighted_band_metrics"])
+        "weighted_regression_metrics", "weighted_band_metrics", "regression_leaderboard"])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_folds_match_sql(spark, request, job, sql, which):
     d = request.getfixturevalue(which)
