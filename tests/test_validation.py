@@ -12,8 +12,10 @@ from tests.oracle import assert_same
     (validation.weighted_band_metrics, validation.WEIGHTED_BAND_METRICS_SQL),
     (validation.regression_leaderboard, validation.REGRESSION_LEADERBOARD_SQL),
     (validation.anchor_band_scores, validation.ANCHOR_BAND_SCORES_SQL),
+    (validation.band_leaderboard, validation.BAND_LEADERBOARD_SQL),
 ], ids=["leave_one_anchor_out_folds", "forward_chaining_folds", "anchor_regression_scores",
-        "weighted_regression_metrics", "weighted_band_metrics", "regression_leaderboard", "anchor_band_scores"])
+        "weighted_regression_metrics", "weighted_band_metrics", "regression_leaderboard", "anchor_band_scores",
+        "band_leaderboard"])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_folds_match_sql(spark, request, job, sql, which):
     d = request.getfixturevalue(which)
