@@ -26,7 +26,7 @@ from roomflow.session import ship_package
 #: Bytes of text in a block; a longer text is a block of its own.
 BLOCK_BYTES = 16 << 20
 #: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 2_000_000
+REMEMBERED = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -90,7 +90,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[tuple]:
 def encode(documents: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its id and `token_ids`, as the vocabulary encodes the text without special tokens.
 
-    `ranks` must belong to a vocabulary whose texts are split by SPLIT_PATTERN. Null and empty texts have no tokens; repeated rows come back each time; other columns are ignored.
+    `ranks` must belong to a vocabulary whose texts are split by SPLIT_PATTERN. Null and empty texts have
+    no tokens; repeated rows come back each time; other columns are ignored.
     """
     spark = documents.sparkSession
     ship_package(spark)

@@ -107,25 +107,32 @@ def nearby_words(found: DataFrame) -> DataFrame:
     )
 
 
+def disclosure(with_both: Column, with_value: Column, with_word: Column, total: int) -> Column:
+    """The share of a value's information that a word gives, from numbers of documents."""
+    everything = F.lit(float(max(total, 1)))
+    return F.log2(F.least(with_both, with_word) * everything / (with_value * with_word)) / F.log2(everything / with_value)
+
+
 def disclosing_words(near: DataFrame, documents: DataFrame, text: str = "text", support: int = SUPPORT, least: float = GENERALISE_FROM) -> DataFrame:
-    """Pairs of value and word with `disclosure`, the share of the value's information that the word gives."""
+    """Pairs of value and word with `disclosure`, the share of the value's information that the word gives.
+
+    A word stands in at least as many documents as it is near values in. Words that can't disclose enough even if
+    they stand in no others need not be counted over the whole corpus.
+    """
     total = documents.count()
-    pairs = near.groupBy("value", "word", "row", "surroundings").agg(F.lit(1).alias("one"))
-    pairs = pairs.groupBy("value", "word", "surroundings").agg(F.count("*").alias("rows")).groupBy("value", "word").agg(
-        F.count("*").alias("places"), F.sum("rows").alias("both"))
-    pairs = materialize(pairs.where(F.col("places") >= support))
+    with_value = near.select("value", "row").distinct().groupBy("value").agg(F.count("*").alias("with_value")).where(F.col("with_value") < total)
+    near_values = near.select("word", "row").distinct().groupBy("word").agg(F.count("*").alias("near_values"))
+    pairs = near.select("value", "word", "row", "surroundings").distinct().groupBy("value", "word", "surroundings").agg(F.count("*").alias("rows"))
+    pairs = pairs.groupBy("value", "word").agg(F.count("*").alias("places"), F.sum("rows").alias("with_both")).where(F.col("places") >= support)
+    at_best = disclosure(F.col("with_both"), F.col("with_value"), F.col("near_values"), total)
+    pairs = materialize(pairs.join(with_value, "value").join(near_values, "word").where(at_best >= least))
     suspected = pairs.select("word").distinct()
     if suspected.count() <= BROADCAST_WORDS:
         suspected = F.broadcast(suspected)
     words = documents.select(F.explode(F.array_distinct(F.split(F.lower(F.col(text)), r"[^\p{L}]+"))).alias("word"))
     with_word = words.join(suspected, "word", "left_semi").groupBy("word").agg(F.count("*").alias("with_word"))
-    with_value = near.select("value", "row").distinct().groupBy("value").agg(F.count("*").alias("with_value"))
-    both, all_of_them = F.least("both", "with_word", "with_value"), F.lit(float(max(total, 1)))
-    disclosure = F.log2(both * all_of_them / (F.col("with_value") * F.col("with_word"))) / F.log2(all_of_them / F.col("with_value"))
-    return (
-        pairs.join(with_word, "word").join(with_value, "value")
-        .where(F.col("with_value") < total).select("value", "word", disclosure.alias("disclosure")).where(F.col("disclosure") >= least)
-    )
+    found = disclosure(F.col("with_both"), F.col("with_value"), F.col("with_word"), total)
+    return pairs.join(with_word, "word").select("value", "word", found.alias("disclosure")).where(F.col("disclosure") >= least)
 
 
 def personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from roomflow.llm import byte_pairs, decontamination, language, personal_data, quality, simhash
+from roomflow.llm import byte_pairs, decontamination, language, neighbours, passages, personal_data, quality, shards, simhash, url_filter
 from roomflow.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -78,3 +78,39 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     model = language.train(documents.where(~held_out))
     return language.predict(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+#: Hosts and paths whose pages are allowed or blocked; the longest that fits a URL decides.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule; URLs off the list are allowed."""
+    listed = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), listed)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents shuffled into 16 shards: each one's shard, place, size and checksum, and its shard if there were 17."""
+    documents = read_table(spark, data_dir, "documents")
+    placed = shards.shuffled_shards(documents, F.octet_length("text") + 1, 16)
+    doc_id, text = F.col("record.doc_id"), F.coalesce("record.text", F.lit(""))
+    return placed.select(
+        doc_id.alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), shards.shard_of(doc_id, 17).alias("grown_shard"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth embedding."""
+    return neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, each with the first document that has it."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))
