@@ -35,6 +35,8 @@ GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
 #: Suspected words sent to every task to be counted; more are counted over a shuffle.
 BROADCAST_WORDS = 500_000
+#: One document in so many is looked through first, to find the frequent words.
+FIRST_LOOK = 16
 _WORD = r"\p{L}{3,}+"
 _SPAN = "struct<kind: string, start: int, end: int, value: string, before: string, after: string>"
 
@@ -113,26 +115,32 @@ def disclosure(with_both: Column, with_value: Column, with_word: Column, total:
     return F.log2(F.least(with_both, with_word) * everything / (with_value * with_word)) / F.log2(everything / with_value)
 
 
+def count_words(documents: DataFrame, words: DataFrame, text: str) -> DataFrame:
+    """In how many documents each of the words stands, as `n`."""
+    if words.count() <= BROADCAST_WORDS:
+        words = F.broadcast(words)
+    own = documents.select(F.explode(F.array_distinct(F.split(F.lower(F.col(text)), r"[^\p{L}]+"))).alias("word"))
+    return own.join(words, "word", "left_semi").groupBy("word").agg(F.count("*").alias("n"))
+
+
 def disclosing_words(near: DataFrame, documents: DataFrame, text: str = "text", support: int = SUPPORT, least: float = GENERALISE_FROM) -> DataFrame:
     """Pairs of value and word with `disclosure`, the share of the value's information that the word gives.
 
-    A word stands in at least as many documents as it is near values in. Words that can't disclose enough even if
-    they stand in no others need not be counted over the whole corpus.
+    The more documents have a word, the less it discloses. So words that are too frequent already near values, or in
+    every FIRST_LOOK-th document, need not be counted over the whole corpus.
     """
     total = documents.count()
     with_value = near.select("value", "row").distinct().groupBy("value").agg(F.count("*").alias("with_value")).where(F.col("with_value") < total)
-    near_values = near.select("word", "row").distinct().groupBy("word").agg(F.count("*").alias("near_values"))
+    near_values = near.select("word", "row").distinct().groupBy("word").agg(F.count("*").alias("with_word"))
     pairs = near.select("value", "word", "row", "surroundings").distinct().groupBy("value", "word", "surroundings").agg(F.count("*").alias("rows"))
     pairs = pairs.groupBy("value", "word").agg(F.count("*").alias("places"), F.sum("rows").alias("with_both")).where(F.col("places") >= support)
-    at_best = disclosure(F.col("with_both"), F.col("with_value"), F.col("near_values"), total)
-    pairs = materialize(pairs.join(with_value, "value").join(near_values, "word").where(at_best >= least))
-    suspected = pairs.select("word").distinct()
-    if suspected.count() <= BROADCAST_WORDS:
-        suspected = F.broadcast(suspected)
-    words = documents.select(F.explode(F.array_distinct(F.split(F.lower(F.col(text)), r"[^\p{L}]+"))).alias("word"))
-    with_word = words.join(suspected, "word", "left_semi").groupBy("word").agg(F.count("*").alias("with_word"))
     found = disclosure(F.col("with_both"), F.col("with_value"), F.col("with_word"), total)
-    return pairs.join(with_word, "word").select("value", "word", found.alias("disclosure")).where(F.col("disclosure") >= least)
+    pairs = materialize(pairs.join(with_value, "value").join(near_values, "word").where(found >= least))
+    for some in (documents.where(F.pmod("row", F.lit(FIRST_LOOK)) == 0), documents):
+        counted = count_words(some, pairs.select("word").distinct(), text)
+        pairs = pairs.join(counted, "word", "left").withColumn("with_word", F.greatest("with_word", "n")).drop("n")
+        pairs = materialize(pairs.where(found >= least))
+    return pairs.select("value", "word", found.alias("disclosure"))
 
 
 def personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -14,6 +14,8 @@ from roomflow.session import scratch_path
 #: Bytes of text and overhead that a bucket holds on average.
 BUCKET_BYTES = 16 << 20
 SEED = 17
+#: Buckets whose sizes are sent to every task; those of more are joined over a shuffle.
+BROADCAST_BUCKETS = 1_000_000
 
 
 def shard_of(key: Column, shards: int) -> Column:
@@ -43,5 +45,8 @@ def shuffled_shards(records: DataFrame, size: Column, shards: int = 16, key: str
     written = spark.read.schema(shuffled.select("bucket", "place", "record", "shard").schema).parquet(path)
     counts = written.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("shard").orderBy("bucket")) - F.col("n")
-    return written.join(counts.select("shard", "bucket", before.alias("before")), ["shard", "bucket"]).select(
+    places = counts.select("shard", "bucket", before.alias("before"))
+    if shards * buckets <= BROADCAST_BUCKETS:
+        places = F.broadcast(places)
+    return written.join(places, ["shard", "bucket"]).select(
         "shard", (F.col("before") + F.col("place")).alias("slot"), "record")
