@@ -9,6 +9,7 @@ token bytes.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from itertools import count
 
@@ -84,6 +85,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[tuple]:
             offsets = np.cumsum([0] + [len(h) for h in hashes])
             places = [rank[merged[at:to][n]] for at, to, n in zip(offsets[:-1], offsets[1:], numbers)]
             listed = pa.concat_arrays(words).take(pa.array(origin[order]))
+            pa.default_memory_pool().release_unused()  # a waiting worker would keep it
             yield next(number), batch.column("id").slice(first, end - first), np.concatenate(sizes), np.concatenate(places), listed, part[order]
 
 
@@ -113,7 +115,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id"
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), block)), pa.array(own), pa.ListArray.from_arrays(offsets, listed)], names=["block", "part", "words"])
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, list[int]] = {}
+        known: dict[str, bytes] = {}
         encoder = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=sent.value, special_tokens={})
         for batch in batches:
             sizes, tokens = [], []
@@ -123,10 +125,10 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id"
                     if word not in known:
                         if len(known) >= REMEMBERED:
                             known.clear()
-                        known[word] = encoder.encode_ordinary(word)
+                        known[word] = array("I", encoder.encode_ordinary(word)).tobytes()
                     found.append(known[word])
-                sizes.append(np.fromiter(map(len, found), np.uint32, len(found)))
-                tokens.append(np.array([t for ids in found for t in ids], np.uint32))
+                sizes.append(np.fromiter(map(len, found), np.uint32, len(found)) // np.uint32(4))
+                tokens.append(np.frombuffer(b"".join(found), np.uint32))
             yield pa.RecordBatch.from_arrays([
                 batch.column("block"), batch.column("part"), pa.array([len(x) for x in sizes], pa.int32()), pa.array([len(x) for x in tokens], pa.int32()),
                 pa.array(map(_pack, sizes), pa.binary()), pa.array(map(_pack, tokens), pa.binary())], names=["block", "part", "n_words", "n_tokens", "sizes", "tokens"])
@@ -137,12 +139,13 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id"
                 listed = sorted(batch.column("lists")[k].as_py() or [], key=lambda x: x["part"])
                 sizes = np.concatenate([np.zeros(0, np.int64), *(_unpack(x["sizes"], x["n_words"]) for x in listed)]).astype(np.int64)
                 tokens = np.concatenate([np.zeros(0, np.uint32), *(_unpack(x["tokens"], x["n_tokens"]) for x in listed)]).astype(np.int32)
+                pa.default_memory_pool().release_unused()
                 ids, per_text = batch.column("ids")[k].values, np.array(batch.column("sizes")[k].as_py(), np.int64)
                 places = _unpack(batch.column("places")[k].as_py(), int(per_text.sum()))
                 begins, ends = np.cumsum(sizes) - sizes, np.concatenate([[0], np.cumsum(per_text)])
                 at = 0
                 while at < len(ids):  # some texts at a time, since a word has several tokens
-                    to = max(at + 1, int(np.searchsorted(ends, ends[at] + (1 << 19), "right")) - 1)
+                    to = max(at + 1, int(np.searchsorted(ends, ends[at] + (1 << 18), "right")) - 1)
                     own = places[ends[at] : ends[to]]
                     n = sizes[own]
                     total = np.concatenate([[0], np.cumsum(n)])

@@ -10,7 +10,7 @@ import pyarrow as pa
 #: An odd multiplier; span hashes are polynomials in it modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 #: Bytes of text worked on at a time; a longer text is worked on alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _powers: dict[str, np.ndarray] = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
