@@ -99,7 +99,8 @@ def vibration_activity_index(samples: DataFrame, recordings: DataFrame) -> DataF
             sd = F.stddev_pop(x).over(whole)
             z[(c, k)] = F.when(sd.isNull() | (sd == 0), F.lit(0.0)).otherwise((x - F.avg(x).over(whole)) / sd)
     b = b.select("recording_id", "block", *[z[(c, k)].alias(f"_z_{c}_{k}") for c in CHANNELS for k in ("rms", "std")])
-    chan = [mean_non_null(F.col(f"_z_{c}_rms"), F.col(f"_z_{c}_std")) for c in CHANNELS]
+    # a channel that has been dead for a whole window has no energy, and so no activity
+    chan = [(F.col(f"_z_{c}_rms") + F.col(f"_z_{c}_std")) / 2 for c in CHANNELS]
     rec = recordings_with_start(recordings).select("recording_id", "room_id", "rec_start")
     b = b.join(rec, "recording_id", "left")
     return b.select(

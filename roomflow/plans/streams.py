@@ -11,9 +11,9 @@ from roomflow.streaming import occupancy
 
 def stream_room_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point history read as a stream; final five-minute CO2, airflow and occupancy per room."""
-    schema = read_table(spark, data_dir, "point_history").schema
-    result = scratch_path(spark, "room-occupancy")
-    q = occupancy.stream_room_occupancy(spark, data_dir, result, scratch_path(spark, "room-occupancy-ckpt"),
-                                        schema, glob="point_history.parquet")
+    readings = read_table(spark, data_dir, "point_history")
+    finished = scratch_path(spark, "room-occupancy")
+    q = occupancy.stream_room_occupancy(spark, f"{data_dir.rstrip('/')}/point_history.parquet", finished,
+                                        scratch_path(spark, "room-occupancy-ckpt"), readings.schema)
     q.awaitTermination()
-    return occupancy.final_result(spark, result)
+    return occupancy.final_result(readings, spark.read.parquet(finished))

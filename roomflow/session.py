@@ -39,13 +39,15 @@ def build_session(master: str = "local[*]", app: str = "roomflow", shuffle_parti
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by `spark.checkpoint.dir`.
 
-    When the setting is unset (local runs and tests) a fresh local folder is
-    made and registered; on a cluster the setting must name shared storage.
+    Where the setting is unset, a local run gets a fresh local folder, and a
+    run on a cluster fails: its executors need storage that they share.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         d = tempfile.mkdtemp(prefix="roomflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", d)
     spark.sparkContext.setCheckpointDir(d)
@@ -72,18 +74,33 @@ _written: dict = {}
 
 
 def reuse(spark: SparkSession, key: tuple, build):
-    """The written copy of an intermediate table, built and checkpointed once per session.
+    """The written copy of an intermediate table, built and checkpointed once per session and state of its inputs.
 
     Jobs that read the same intermediate several times (sensor frames,
     labels, predictions) share one checkpointed copy instead of replanning
-    and recomputing it for every reader.
+    and recomputing it for every reader. Folders named in `key` count with
+    the files they hold, so new data gives a new copy.
     """
     tables = _written.setdefault(id(spark), {})
+    key = (*key, *(files_in(spark, part) for part in key if isinstance(part, str) and "/" in part))
     if key not in tables:
         tables[key] = materialize(build())
     return tables[key]
 
 
+def files_in(spark: SparkSession, folder: str) -> tuple:
+    """Name, size and time of change of every file below a folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return ()
+    listed, found = fs.listFiles(path, True), []
+    while listed.hasNext():
+        f = listed.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def forget_written(spark: SparkSession) -> None:
     """Drop this session's shared intermediates, so the next job rebuilds them."""
     _written.pop(id(spark), None)

@@ -3,50 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roomflow.operators.store import MeasurementStore
 
 
-def processed_files(spark: SparkSession, root: str) -> DataFrame | None:
-    store = MeasurementStore(spark, root)
-    v = store.latest()
-    if v is None:
-        return None
-    path = f"{store.root}/v{v}/processed_files"
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def stream_measurement_upsert(spark: SparkSession, source_dir: str, store_root: str, checkpoint: str,
                               schema, files_per_batch: int = 1, available_now: bool = True):
     """Apply arriving export files to the store, one micro-batch at a time.
 
-    Each batch skips rows of files the store has already applied, merges the
-    rest by key (last write wins on source_file, file_row), and writes a new
-    store version that also records the applied files. The stream's
-    checkpoint lets a restarted query resume after the last committed batch;
-    a batch replayed after a crash skips the files already recorded, or, if
-    the crash came before they were recorded, merges them again into a new
-    version with the same content, since the merge keeps the last write.
+    Each batch skips the files that the store has applied, merges the rows of
+    the others by key (last write wins on source_file, file_row), and writes a
+    new store version together with the list of applied files. An export may
+    be split over several files. The checkpoint lets a restarted query resume
+    after the last finished batch; a batch replayed after a crash finds its
+    files in the list, or, if the crash came before its version was complete,
+    is merged as if it were new.
     """
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir))
+              .parquet(source_dir).select("*", "_metadata.file_path"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         store = MeasurementStore(spark, store_root)
-        done = processed_files(spark, store_root)
-        rows = batch
-        if done is not None:
-            rows = rows.join(done, "source_file", "left_anti")
-        files = rows.select("source_file").distinct()
-        if rows.isEmpty():
-            return
-        version = store.load(rows)
-        prior = done if done is not None else spark.createDataFrame([], "source_file string")
-        prior.unionByName(files).distinct().write.parquet(f"{store.root}/v{version}/processed_files")
+        rows = batch.join(store.applied_files().withColumnRenamed("file", "file_path"), "file_path", "left_anti")
+        if not rows.isEmpty():
+            store.load(rows.drop("file_path"), files=rows.select(rows.file_path.alias("file")).distinct())
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -55,11 +35,3 @@ def stream_measurement_upsert(spark: SparkSession, source_dir: str, store_root:
 
 def final_measurements(spark: SparkSession, store_root: str) -> DataFrame:
     return MeasurementStore(spark, store_root).measurements()
-
-
-def schema_of(df: DataFrame):
-    return df.schema
-
-
-def ordered(df: DataFrame) -> DataFrame:
-    return df.orderBy(F.col("source_file"), F.col("file_row"))

@@ -46,39 +46,37 @@ def batch_room_occupancy(raw: DataFrame) -> DataFrame:
     return with_estimate(bucket_aggregate(c))
 
 
-def stream_room_occupancy(spark: SparkSession, source_dir: str, result_path: str, checkpoint: str, schema,
-                          glob: str = "*.parquet", available_now: bool = True):
-    """Streaming job: dedupe readings with state, aggregate per (room, bucket).
-
-    The watermark is on the bucket start with a delay of the allowance plus
-    one bucket; a reading that still counts always arrives before the
-    watermark passes its bucket, so it is never dropped as late, while state
-    for older buckets is freed. Finished buckets are appended to the result
-    table once past the allowance; `final_result` merges them with the
-    buckets still open when the input runs out.
+def stream_room_occupancy(spark: SparkSession, source: str, finished: str, checkpoint: str, schema,
+                          available_now: bool = True):
+    """Streaming job: dedupe readings with state, aggregate per (room, bucket), append finished buckets to a table.
+
+    A bucket is finished, and freed from the state, once the watermark says
+    that no reading can count for it any more: it trails the newest bucket by
+    the allowance and one bucket. Files that lie in the source when a run
+    starts are read as one batch, so their order doesn't matter; files of a
+    later run hold later arrivals. `final_result` adds the buckets that are
+    still open.
     """
     delay = f"{ALLOWANCE_HOURS * 60 + BUCKET_MINUTES} minutes"
-    raw = spark.readStream.schema(schema).option("pathGlobFilter", glob).option("maxFilesPerTrigger", 1).parquet(
-        source_dir)
-    c = counted_readings(raw).withColumn("_event", F.col("bucket_start").cast("timestamp"))
+    c = counted_readings(spark.readStream.schema(schema).parquet(source))
+    c = c.withColumn("_event", F.col("bucket_start").cast("timestamp"))
     c = c.withWatermark("_event", delay).dropDuplicatesWithinWatermark(
         ["room_id", "ts", "point", "reading", "device_name", "point_field"])
     g = c.groupBy("room_id", "bucket_start", "_event").agg(
         F.avg(F.when(F.col("point") == "Zone CO2", F.col("reading"))).alias("co2_ppm"),
         F.avg(F.when(F.col("point") == "Discharge Air Flow", F.col("reading"))).alias("flow_cfm"),
         F.count("reading").alias("readings"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = with_estimate(batch.where(F.col("readings") > 0))
-        out.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(result_path)
-
-    w = g.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = (with_estimate(g.where(F.col("readings") > 0)).writeStream.outputMode("append").format("parquet")
+         .option("path", finished).option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
-def final_result(spark: SparkSession, result_path: str) -> DataFrame:
-    """Latest state of every bucket: the row from the highest batch per key."""
-    r = spark.read.parquet(result_path)
-    g = r.groupBy("room_id", "bucket_start").agg(F.max_by(F.struct(*RESULT_COLUMNS[2:]), "batch_id").alias("_r"))
-    return g.select("room_id", "bucket_start", "_r.*")
+def final_result(raw: DataFrame, finished: DataFrame) -> DataFrame:
+    """The finished buckets and those still open, which are computed from the readings since the last finished one."""
+    done = finished.agg(F.max("bucket_start")).first()[0]
+    recent = raw if done is None else raw.where(F.col("date_time") >= F.lit(done) - F.expr(f"INTERVAL {ALLOWANCE_HOURS} HOURS"))
+    still_open = batch_room_occupancy(recent).join(finished, ["room_id", "bucket_start"], "left_anti")
+    if done is not None:
+        still_open = still_open.where(F.col("bucket_start") >= F.lit(done))
+    return finished.select("room_id", *RESULT_COLUMNS[1:]).unionByName(still_open.select(*RESULT_COLUMNS))

@@ -18,3 +18,17 @@ def test_activity_index_has_one_row_per_block(spark, small_dir):
     a = vibration.vibration_activity_index(spark, small_dir).toPandas()
     assert not a.duplicated(["recording_id", "block"]).any()
     assert (a["chunk"] == (a["block"] * 0.5 // 1800)).all()
+
+
+def test_dead_channel_has_no_activity(spark):
+    """One made-up recording whose first channel dies after 5 of 40 blocks: from block 24 its window is empty."""
+    from roomflow.operators import vibration as ops
+
+    samples = spark.range(40 * 5000).selectExpr(
+        "1L AS recording_id", "id AS sample_idx", "IF(id < 25000, 1.0 + (id div 5000) % 2, null) AS c8_1_v",
+        "1.0 + (id div 5000) % 3 AS c13_1_v", "0.0D AS c8_7_v", "0.0D AS c13_7_v")
+    alive = samples.withColumn("c8_1_v", samples.c8_7_v)
+    recordings = spark.createDataFrame([(1, 2, "vib_1-14-2026_745am-746am.csv", 10000)], "recording_id long, room_id long, file_name string, sample_rate_hz int")
+    got, other = ({r.block: r.activity_index for r in ops.vibration_activity_index(s, recordings).collect()} for s in (samples, alive))
+    # the flat channels count as 0; without the dead one, three channels share what four shared before
+    assert all(abs(got[b] - other[b] * 4 / 3) < 1e-9 for b in range(24, 40))
