@@ -46,11 +46,6 @@ def parse_decimal(c: str | Column) -> Column:
     return F.when(s.rlike(DECIMAL_PATTERN), s.cast("double"))
 
 
-def nan_to_null(c: str | Column) -> Column:
-    c = col(c)
-    return F.when(~F.isnan(c), c)
-
-
 def clip(c: str | Column, lo: float | Column | None = None, hi: float | Column | None = None) -> Column:
     """Clamp to [lo, hi], keeping null as null (unlike greatest/least)."""
     c = col(c)
@@ -71,10 +66,6 @@ def to_micros(ts: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), col(ts))
 
 
-def from_micros(m: str | Column) -> Column:
-    return F.timestamp_add("MICROSECOND", col(m).cast("bigint"), F.expr(EPOCH_NTZ))
-
-
 def add_micros(ts: str | Column, m: str | Column) -> Column:
     return F.timestamp_add("MICROSECOND", col(m).cast("bigint"), col(ts))
 
@@ -132,19 +123,10 @@ def confidence_rank(c: str | Column) -> Column:
     return F.create_map(*[x for k, v in CONFIDENCE_RANK.items() for x in (F.lit(k), F.lit(v))])[col(c)]
 
 
-def confidence_weight(c: str | Column) -> Column:
-    return F.create_map(*[x for k, v in CONFIDENCE_WEIGHT.items() for x in (F.lit(k), F.lit(v))])[col(c)]
-
-
 def lookup(mapping: dict, key: str | Column) -> Column:
     return F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])[col(key)]
 
 
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, null when den is 0 or null (ANSI-safe)."""
-    return F.try_divide(num, den)
-
-
 def pearson(a: str | Column, b: str | Column) -> Column:
     """Pearson correlation aggregate that gives null, not an error, on a constant input."""
     a, b = col(a), col(b)

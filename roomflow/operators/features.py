@@ -330,13 +330,5 @@ def standardize(filled: DataFrame) -> DataFrame:
                     .alias("z"))
 
 
-def temporal_candidate_names(bank_columns: list[str]) -> list[str]:
-    return [c for c in bank_columns if c not in NON_FEATURE_COLUMNS]
-
-
-def row_has_value(c: str) -> F.Column:
-    return F.col(c).isNotNull()
-
-
 def mean_of(*cols: str) -> F.Column:
     return mean_non_null(*[F.col(c) for c in cols])

@@ -346,10 +346,6 @@ def ridge_coefficients(models: DataFrame, candidates: list[str]) -> DataFrame:
     return models.mapInPandas(lambda it: (run(p) for p in it), "room_id bigint, feature string, coefficient double")
 
 
-def band_position(b: str) -> F.Column:
-    return band_pos(b)
-
-
 BOOTSTRAP_SCHEMA = ("room_id bigint, ts timestamp_ntz, pred_p10 double, pred_p50 double, pred_p90 double, "
                     "interval_width double, confidence double, n_models int")
 

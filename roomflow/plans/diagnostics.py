@@ -203,7 +203,3 @@ def zone_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_peak_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three spaced daytime peaks on each room's busiest day."""
     return diagnostics.daily_peak_snapshots(resample_mean(spark, data_dir))
-
-
-def readings_by_point(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_readings(spark, data_dir).groupBy("room_id", "point").agg(F.count(F.lit(1)).alias("n"))
