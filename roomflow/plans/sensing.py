@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomflow.operators import readings, timeseries
+from roomflow.operators import point_quality, readings, timeseries
 from roomflow.session import reuse
 from roomflow.sources.tables import read_table
 
@@ -248,3 +248,37 @@ def fused_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuse_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """One CO2, humidity and temperature value per bucket from both devices."""
     return fused_series(spark, data_dir)
+
+
+# What each raw sensor point is worth, as DuckDB SQL.
+POINT_QUALITY_REPORT_SQL = r"""
+WITH t AS (SELECT *, regexp_replace(value, '^\s+|\s+$', '', 'g') AS v FROM point_history),
+p AS (SELECT room_id, point_display_name AS point, date_time AS ts, device_name, point_field, ingested_at,
+             v IS NULL OR v = '' OR lower(v) = 'nan' AS blank,
+             CASE WHEN regexp_full_match(v, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN TRY_CAST(v AS DOUBLE) END AS reading
+      FROM t),
+d AS (SELECT room_id, point, COUNT(*) AS n FROM (
+        SELECT DISTINCT room_id, point, ts, reading, device_name, point_field FROM p WHERE ts IS NOT NULL) GROUP BY ALL),
+c AS (SELECT room_id, point, COUNT(*) AS n FROM (
+        SELECT room_id, point FROM p WHERE ts IS NOT NULL GROUP BY room_id, point, ts, device_name, point_field
+        HAVING COUNT(DISTINCT reading) > 1) GROUP BY ALL),
+g AS (SELECT room_id, point, MAX(gap) AS gap FROM (
+        SELECT room_id, point, date_diff('microsecond', lag(ts) OVER (PARTITION BY room_id, point ORDER BY ts), ts) / 60000000.0 AS gap
+        FROM (SELECT DISTINCT room_id, point, ts FROM p WHERE ts IS NOT NULL AND reading IS NOT NULL)) GROUP BY ALL)
+SELECT p.room_id, p.point, COUNT(*) AS total_rows, COUNT(*) FILTER (WHERE ts IS NULL) AS bad_times,
+       COUNT(*) FILTER (WHERE ts IS NOT NULL AND blank) AS empty_values,
+       COUNT(*) FILTER (WHERE ts IS NOT NULL AND NOT blank AND reading IS NULL) AS text_values,
+       COUNT(ts) - COALESCE(ANY_VALUE(d.n), 0) AS repeats, COALESCE(ANY_VALUE(c.n), 0) AS conflicts,
+       COUNT(*) FILTER (WHERE ingested_at > ts + INTERVAL 48 HOUR) AS late_rows,
+       MIN(ts) AS first_ts, MAX(ts) AS last_ts, ANY_VALUE(g.gap) AS longest_gap_min
+FROM p LEFT JOIN d ON d.room_id IS NOT DISTINCT FROM p.room_id AND d.point IS NOT DISTINCT FROM p.point
+       LEFT JOIN c ON c.room_id IS NOT DISTINCT FROM p.room_id AND c.point IS NOT DISTINCT FROM p.point
+       LEFT JOIN g ON g.room_id IS NOT DISTINCT FROM p.room_id AND g.point IS NOT DISTINCT FROM p.point
+GROUP BY p.room_id, p.point
+"""
+
+
+def point_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw sensor point's unreadable times and values, repeats, conflicts, late rows and longest silence."""
+    return point_quality.point_quality(read_table(spark, data_dir, "point_history"))
