@@ -68,17 +68,19 @@ ENERGY_EXPORT_SCHEMA = "hour_of_day int, start_of_day string, kwh double"
 ENERGY_LINE_PATTERN = r"^\s*\d{1,2}\s*,\s*\d{4}-\d{2}-\d{2}"
 
 
-def read_energy_export(spark: SparkSession, path: str, meter_id: int = 0, building: str = "") -> DataFrame:
+def read_energy_export(spark: SparkSession, path: str, meter_id: int | None = None, building: str | None = None) -> DataFrame:
     """Read a building energy CSV export whose header follows two filter lines.
 
     The export has two filter lines, a header `HOUR(...),START_OF_DAY(...),Sum
     of kwh...`, then one line per hour. Lines are read as text and data lines
     are told apart by pattern, so the file may be split across tasks without
-    losing its header.
+    losing its header. Without `meter_id`, `path` is a folder with the exports
+    of each meter in a folder of its own, named `meter_id=.../building=...`.
     """
     t = spark.read.text(path)
     data = t.where(F.col("value").rlike(ENERGY_LINE_PATTERN))
-    parsed = data.select(F.from_csv(F.col("value"), ENERGY_EXPORT_SCHEMA).alias("r")).select("r.*")
+    meter, place = (F.col("meter_id"), F.col("building")) if meter_id is None else (F.lit(meter_id), F.lit(building))
+    parsed = data.select(meter.cast("bigint").alias("meter_id"), place.cast("string").alias("building"),
+                         F.from_csv(F.col("value"), ENERGY_EXPORT_SCHEMA).alias("r")).select("meter_id", "building", "r.*")
     day = F.to_timestamp_ntz(F.regexp_replace(F.trim(F.col("start_of_day")), "T", " "))
-    return parsed.select(F.lit(meter_id).cast("bigint").alias("meter_id"), F.lit(building).alias("building"),
-                         day.alias("start_of_day"), F.col("hour_of_day"), F.col("kwh"))
+    return parsed.select("meter_id", "building", day.alias("start_of_day"), "hour_of_day", "kwh")

@@ -51,9 +51,12 @@ def quarantine_counts(raw: DataFrame, time_col: str = "date_time") -> DataFrame:
 
 
 def write_clean_readings(clean: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write clean readings partitioned by reading date, so date filters prune files."""
+    """Write clean readings partitioned by reading date, so date filters prune files.
+
+    Rebalancing gives each date few files, and splits the dates that are too large for one task.
+    """
     (clean.withColumn("reading_date", F.to_date("ts"))
-     .repartition("reading_date")
+     .hint("rebalance", F.col("reading_date"))
      .write.mode(mode).partitionBy("reading_date").parquet(path))
 
 

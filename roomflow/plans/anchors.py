@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomflow.operators import labels
 from roomflow.plans.sensing import BUILD_SENSOR_FRAMES_SQL, sensor_frames
-from roomflow.session import reuse
+from roomflow.session import reuse, scratch_path, written
 from roomflow.sources.tables import read_table
 
 
@@ -235,9 +235,15 @@ def anchors(spark: SparkSession, data_dir: str) -> DataFrame:
                  lambda: labels.normalize_anchors(read_table(spark, data_dir, "head_counts")))
 
 
-def normalize_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated head counts with defaults filled and per-room ids in time order."""
-    return labels.normalize_anchors(read_table(spark, data_dir, "head_counts"))
+def normalize_anchors(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """Validated head counts with defaults filled and per-room ids in time order.
+
+    Writes to `report` (by default a new folder beside the checkpoints) how many rows of each room are valid, so that a
+    room without any shows there.
+    """
+    head_counts = read_table(spark, data_dir, "head_counts")
+    labels.anchor_validation_report(head_counts).write.parquet(report or scratch_path(spark, "head-count-report"))
+    return labels.normalize_anchors(head_counts)
 
 
 def anchor_window_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,9 +262,17 @@ def labeled_frames(spark: SparkSession, data_dir: str) -> DataFrame:
                  lambda: labels.pseudo_labels(sensor_frames(spark, data_dir), anchors(spark, data_dir)))
 
 
-def pseudo_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sensor bucket with its chosen label, weight and band."""
-    return labeled_frames(spark, data_dir)
+def pseudo_labels(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every sensor bucket with its chosen label, weight and band.
+
+    Writes the tables `anchors`, `candidates` and `labeled_frames` below `out`, by default a new folder beside the
+    checkpoints.
+    """
+    out = out or scratch_path(spark, "pseudo-labels")
+    anchors(spark, data_dir).write.parquet(f"{out}/anchors")
+    by_count, between = anchor_window_labels(spark, data_dir), interpolated_labels(spark, data_dir)
+    by_count.unionByName(between, allowMissingColumns=True).write.parquet(f"{out}/candidates")
+    return written(labeled_frames(spark, data_dir), f"{out}/labeled_frames")
 
 
 def anchor_pseudo_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomflow.operators import energy
+from roomflow.session import scratch_path
 from roomflow.sources.tables import read_table
 
 # Counted hours: exact repeats once, null kWh ignored, hour = start of day + hour of day.
@@ -56,6 +57,11 @@ def energy_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return energy.energy_moving_average(read_table(spark, data_dir, "energy_hourly"))
 
 
-def building_energy_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-meter energy profile."""
-    return energy.building_energy_report(read_table(spark, data_dir, "energy_hourly"))
+def building_energy_report(spark: SparkSession, exports: str, daily: str | None = None) -> DataFrame:
+    """Per-meter energy profile of a folder of raw exports.
+
+    Writes each day's kWh by period to `daily`, by default a new folder beside the checkpoints.
+    """
+    hourly = energy.read_energy_export(spark, exports)
+    energy.daily_energy_by_period(hourly).write.parquet(daily or scratch_path(spark, "daily-energy"))
+    return energy.building_energy_report(hourly)

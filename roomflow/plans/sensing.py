@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomflow.operators import point_quality, readings, timeseries
-from roomflow.session import reuse
+from roomflow.session import reuse, scratch_path
 from roomflow.sources.tables import read_table
 
 
@@ -188,9 +188,17 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.ingest_point_history(read_table(spark, data_dir, "point_history"))
 
 
-def ingest_point_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean long table of readings: parsed values, unreadable times dropped, repeats removed."""
-    return clean_readings(spark, data_dir).select(*readings.READING_COLUMNS)
+def ingest_point_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Clean long table of readings: parsed values, unreadable times set aside, repeats removed.
+
+    Writes three tables below `out` (by default a new folder beside the checkpoints): `readings` by reading date,
+    `quarantine` with the rows whose time can't be read, and `quarantine_counts` per source file.
+    """
+    raw, out = read_table(spark, data_dir, "point_history"), out or scratch_path(spark, "point-history")
+    readings.write_clean_readings(readings.ingest_point_history(raw), f"{out}/readings")
+    readings.quarantined_point_history(raw).write.parquet(f"{out}/quarantine")
+    readings.quarantine_counts(raw).write.parquet(f"{out}/quarantine_counts")
+    return spark.read.parquet(f"{out}/readings").select(*readings.READING_COLUMNS)
 
 
 def slice_points(spark: SparkSession, data_dir: str) -> DataFrame:

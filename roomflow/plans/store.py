@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomflow.operators import store
+from roomflow.session import scratch_path
 from roomflow.sources.tables import read_table
 
 
@@ -70,9 +71,14 @@ WHERE sensor_name = 'co2' AND ts BETWEEN TIMESTAMP '2026-01-12 00:00:00' AND TIM
 """
 
 
-def load_device_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measurements of every device, sensor and time after last-write-wins upsert."""
-    return store.load_device_exports(read_table(spark, data_dir, "device_export"))
+def load_device_exports(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the device exports into the measurement store at `root` and return its measurements.
+
+    The last write per device, sensor and time wins. By default a new store is made beside the checkpoints.
+    """
+    target = store.MeasurementStore(spark, root or scratch_path(spark, "measurement-store"))
+    target.load(read_table(spark, data_dir, "device_export"))
+    return target.measurements()
 
 
 def measurement_lookup(spark: SparkSession, data_dir: str, sensor_name: str = "co2", device_ids=None,

@@ -60,6 +60,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{os.getpid()}-{next(_counter)}"
 
 
+def written(df, path: str):
+    """Write a table to a new path, as Parquet, and continue from the written copy."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _count():
     i = 0
     while True:
