@@ -160,15 +160,6 @@ def standardize_by_room(rows: DataFrame, features: list[str]) -> DataFrame:
     return j.select(*rows.columns, F.array(*zs).alias("z"))
 
 
-def isolation_pool(rows: DataFrame, n_trees: int = 200, sample_size: int = 256, seed: int = 42) -> DataFrame:
-    """A seeded Bernoulli pool of each room's rows, about 2 x trees x sample size rows
-    (all rows of a small room), from which the trees draw their samples."""
-    n = rows.groupBy("room_id").agg(F.count(F.lit(1)).alias("_n"))
-    target = float(2 * n_trees * sample_size)
-    u = (F.pmod(F.xxhash64(F.lit(seed), F.col("room_id"), F.col("ts")), F.lit(1 << 30)) / float(1 << 30))
-    return rows.join(n, "room_id").where(u < F.lit(target) / F.col("_n")).drop("_n")
-
-
 def isolation_fitter(n_trees: int = 200, sample_size: int = 256, seed: int = 42):
     def fit(pdf: pd.DataFrame):
         x, used = _x(pdf)

@@ -160,15 +160,15 @@ def grow_tree(b: np.ndarray, nbins: np.ndarray, target: np.ndarray, w: np.ndarra
     counted rows on each side. Each node considers `max_features` features
     drawn from `columns` (all features by default); histograms are built only
     for the features a node considers, in one `bincount` per output. Returns
-    arrays feature, threshold (bin), left, right and value (node mean of the
-    target).
+    arrays feature, threshold (bin), left, right, value (node mean of the
+    target) and gain (what the node's split takes off the impurity).
     """
     n, d = b.shape
     m = target.shape[1]
     cols = np.arange(d) if columns is None else np.asarray(columns)
     mf = len(cols) if max_features is None or max_features >= len(cols) or gen is None else max_features
     node = np.where(w > 0, 0, -1)
-    feat, thr, left, right, vals = [-1], [-1], [-1], [-1], [None]
+    feat, thr, left, right, vals, gains = [-1], [-1], [-1], [-1], [None], [0.0]
     active = [0]
     nb = int(max(nbins.max(), 1)) if d else 1
     wy = w[:, None] * target
@@ -219,6 +219,7 @@ def grow_tree(b: np.ndarray, nbins: np.ndarray, target: np.ndarray, w: np.ndarra
             if not best_gain[i] > 1e-12:
                 continue
             feat[nd], thr[nd] = int(allowed[i, best[i] // nb]), int(best[i] % nb)
+            gains[nd] = float(best_gain[i])
             left[nd], right[nd] = len(feat), len(feat) + 1
             for _ in range(2):
                 feat.append(-1)
@@ -226,6 +227,7 @@ def grow_tree(b: np.ndarray, nbins: np.ndarray, target: np.ndarray, w: np.ndarra
                 left.append(-1)
                 right.append(-1)
                 vals.append(None)
+                gains.append(0.0)
             nxt += [left[nd], right[nd]]
         # route rows of split nodes to their children
         f_arr, t_arr, l_arr, r_arr = (np.array(feat), np.array(thr), np.array(left), np.array(right))
@@ -236,7 +238,7 @@ def grow_tree(b: np.ndarray, nbins: np.ndarray, target: np.ndarray, w: np.ndarra
         active = nxt
     vals = [v if v is not None else np.zeros(m) for v in vals]
     return {"feature": np.array(feat), "threshold": np.array(thr), "left": np.array(left),
-            "right": np.array(right), "value": np.vstack(vals)}
+            "right": np.array(right), "value": np.vstack(vals), "gain": np.array(gains)}
 
 
 def tree_leaves(tree: dict, b: np.ndarray) -> np.ndarray:
@@ -254,11 +256,7 @@ def tree_leaves(tree: dict, b: np.ndarray) -> np.ndarray:
 def _stack_trees(trees: list[dict]) -> dict:
     """Many trees as flat arrays with per-tree offsets, for one model file."""
     sizes = np.array([len(t["feature"]) for t in trees], dtype=np.int64)
-    return {"t_sizes": sizes, "t_feature": np.concatenate([t["feature"] for t in trees]),
-            "t_threshold": np.concatenate([t["threshold"] for t in trees]),
-            "t_left": np.concatenate([t["left"] for t in trees]),
-            "t_right": np.concatenate([t["right"] for t in trees]),
-            "t_value": np.vstack([t["value"] for t in trees])}
+    return {"t_sizes": sizes, **{f"t_{k}": np.concatenate([t[k] for t in trees]) for k in trees[0]}}
 
 
 def unstack_trees(model: dict) -> list[dict]:

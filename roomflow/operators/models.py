@@ -79,6 +79,13 @@ def usable_columns(z: np.ndarray) -> np.ndarray:
 
 # ---------------------------------------------------------------- fitting and scoring
 
+def sampled_rows(rows: DataFrame, keys: list[str], max_rows: int, seed: int = 42) -> DataFrame:
+    """About `max_rows` rows of each group, drawn by a seeded hash of room and time; smaller groups stay whole."""
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    share = F.pmod(F.xxhash64(F.lit(seed), F.col("room_id"), F.col("ts")), F.lit(1 << 30)) / float(1 << 30)
+    return rows.join(sizes, keys).where(share * F.col("_size") < max_rows).drop("_size")
+
+
 def fit_by_group(train: DataFrame, keys: list[str], fit: Callable[[pd.DataFrame], tuple[str, dict | None]],
                  columns: list[str]) -> DataFrame:
     """One model row per group: `fit(pdf)` returns (status, model arrays or None)."""
@@ -92,7 +99,9 @@ def fit_by_group(train: DataFrame, keys: list[str], fit: Callable[[pd.DataFrame]
         return pd.DataFrame([row])
 
     ship_package(train.sparkSession)
-    return train.select(*keys, *columns).groupBy(*keys).applyInPandas(run, schema)
+    # fits take long on few rows: a fixed number of partitions keeps adaptive execution from merging them into few tasks
+    slots = 4 * train.sparkSession.sparkContext.defaultParallelism
+    return train.select(*keys, *columns).repartition(slots, *keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def save_models(models: DataFrame, path: str) -> DataFrame:
@@ -253,7 +262,8 @@ def logistic_band_fitter(l2: float = 1.0, min_rows: int = 3):
         if len(present) == 1:
             return "ok", {"kind": np.array("constant"), "used": used, "bands": present}
         w = _weights(pdf) * pdf["band_weight"].astype(float).to_numpy()
-        coef, icpt = learners.softmax_fit(z[:, used], y, w, len(present), l2)
+        varies = np.ptp(z[:, used], axis=0) > 0
+        coef, icpt = learners.softmax_fit(z[:, used] * varies, y, w, len(present), l2)
         return "ok", {"kind": np.array("softmax"), "used": used, "bands": present, "coef": coef, "icpt": icpt}
 
     return fit
@@ -346,6 +356,32 @@ def ridge_coefficients(models: DataFrame, candidates: list[str]) -> DataFrame:
     return models.mapInPandas(lambda it: (run(p) for p in it), "room_id bigint, feature string, coefficient double")
 
 
+def model_importance(models: DataFrame, candidates: list[str]) -> DataFrame:
+    """(room_id, feature, importance) of fitted tree and logistic models, for every feature that they could use.
+
+    For trees it is the feature's share of what all splits gain; for logistic models the mean size of its coefficients
+    over the bands. Skipped models, and models of a single band, have no rows.
+    """
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for rec in pdf.to_dict("records"):
+            m = learners.from_bytes(rec["model"]) if rec["status"] == "ok" else {"kind": "skipped"}
+            kind = str(m["kind"])
+            if kind == "softmax":
+                size = np.abs(m["coef"]).mean(axis=1)
+            elif kind in ("forest", "boost"):
+                inner = m["t_feature"] >= 0
+                size = np.bincount(m["t_feature"][inner], m["t_gain"][inner], minlength=len(m["used"]))
+                size = size / (size.sum() or 1.0)
+            else:
+                continue
+            out += [{"room_id": rec["room_id"], "feature": candidates[int(j)], "importance": float(s)} for j, s in zip(m["used"], size)]
+        return pd.DataFrame(out, columns=["room_id", "feature", "importance"])
+
+    ship_package(models.sparkSession)
+    return models.mapInPandas(lambda it: (run(p) for p in it), "room_id bigint, feature string, importance double")
+
+
 BOOTSTRAP_SCHEMA = ("room_id bigint, ts timestamp_ntz, pred_p10 double, pred_p50 double, pred_p90 double, "
                     "interval_width double, confidence double, n_models int")
 

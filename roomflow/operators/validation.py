@@ -86,11 +86,17 @@ def _weights(c: str = "label_weight") -> F.Column:
     return F.coalesce(F.col(c), F.lit(1.0))
 
 
+def _prediction_keys(preds: DataFrame) -> list[str]:
+    """Predictions of models trained for one fold count in that fold only."""
+    return ["room_id", "ts", *(c for c in ("fold_anchor_id",) if c in preds.columns)]
+
+
 def weighted_regression_metrics(preds: DataFrame, folds: DataFrame, labeled: DataFrame) -> DataFrame:
     """Weighted MAE, RMSE and bias per (room, model, fold) over validation rows."""
     val = folds.where(F.col("role") == "validate").select("room_id", "fold_anchor_id", "ts").join(
         labeled.select("room_id", "ts", "label_mid", "label_weight"), ["room_id", "ts"])
-    j = val.join(preds.select("room_id", "model", "ts", "pred"), ["room_id", "ts"])
+    keys = _prediction_keys(preds)
+    j = val.join(preds.select(*keys, "model", "pred"), keys)
     ok = F.col("label_mid").isNotNull() & F.col("pred").isNotNull()
     e = F.col("pred") - F.col("label_mid")
     w = F.when(ok, _weights())
@@ -109,7 +115,8 @@ def weighted_band_metrics(preds: DataFrame, folds: DataFrame, labeled: DataFrame
     """Weighted band accuracy and distance, and plain mean confidence, per (room, model, fold)."""
     val = folds.where(F.col("role") == "validate").select("room_id", "fold_anchor_id", "ts").join(
         labeled.select("room_id", "ts", "label_band", "label_weight"), ["room_id", "ts"])
-    j = val.join(preds.select("room_id", "model", "ts", "band", "confidence"), ["room_id", "ts"])
+    keys = _prediction_keys(preds)
+    j = val.join(preds.select(*keys, "model", "band", "confidence"), keys)
     ok = F.col("label_band").isNotNull() & F.col("band").isNotNull()
     w = F.when(ok, _weights())
     dist = F.abs(band_pos("band") - band_pos("label_band"))

@@ -6,7 +6,8 @@ The seven models are the physics baseline, ridge, forest and boosted residual
 regressors, and logistic, forest and boosted band classifiers. Every trained
 model is fitted once per (room, held-out anchor) on the labelled rows that do
 not cite that anchor, and scored on the buckets inside the anchor's window,
-so no fold ever sees its own head count.
+so no fold ever sees its own head count: medians, scaling and class weights come
+from the fold's training rows as well.
 """
 
 from __future__ import annotations
@@ -20,20 +21,43 @@ from roomflow.functions.expressions import band
 from roomflow.operators import models as M
 from roomflow.operators import validation
 from roomflow.plans.anchors import anchors, labeled_frames
-from roomflow.plans.models import design
+from roomflow.plans.features import feature_names, training_frame
 from roomflow.plans.validation import predictions, weighted_band_metrics, weighted_regression_metrics
-from roomflow.session import ship_package
+from roomflow.plans.sensing import sensor_frames
+from roomflow.session import materialize, ship_package
 
 REGRESSORS = {"ridge": M.ridge_fitter(), "forest": M.forest_residual_fitter(), "boosted": M.boosted_residual_fitter()}
 BAND_MODELS = {"logistic_bands": M.logistic_band_fitter(), "forest_bands": M.forest_band_fitter(),
                "boosted_bands": M.boosted_band_fitter()}
-FOLD_COLUMNS = ["ts", "z", "label_mid", "label_band", "label_weight", "band_weight", "occ_physics_est_smooth"]
+FOLD_COLUMNS = ["ts", "z", "label_mid", "label_band", "label_weight", "occ_physics_est_smooth"]
 FOLD_SCHEMA = "room_id bigint, anchor_id string, model string, ts timestamp_ntz, pred double, band string, " \
               "confidence double"
 
 
+def raw_design(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training frame with its features as they are, in the array `z`."""
+    frame = training_frame(spark, data_dir)
+    own = ["room_id", "ts", "occ_physics_est_smooth", *M.LABEL_COLUMNS]
+    return frame.select(*own, F.array(*(F.col(c).cast("double") for c in feature_names(frame))).alias("z"))
+
+
+def fold_scaling(x: np.ndarray) -> dict:
+    """Median, mean and deviation of each feature over a fold's training rows; NaN for features without a value."""
+    med = np.full(x.shape[1], np.nan)
+    some = ~np.isnan(x).all(axis=0)
+    med[some] = np.nanmedian(x[:, some], axis=0)
+    filled = np.where(np.isnan(x), med, x)
+    varies = np.ptp(filled, axis=0) > 0
+    return {"med": med, "mu": np.where(varies, filled.mean(axis=0), filled[0]), "sd": np.where(varies, filled.std(axis=0), 1.0)}
+
+
+def scaled(pdf: pd.DataFrame, s: dict) -> pd.DataFrame:
+    x = M.matrix(pdf)
+    return pdf.assign(z=list((np.where(np.isnan(x), s["med"], x) - s["mu"]) / s["sd"]))
+
+
 def fold_models(train: DataFrame) -> DataFrame:
-    """One model row per (room, held-out anchor, model)."""
+    """One model row per (room, held-out anchor, model), from rows whose `z` holds features as they are."""
     kinds = F.array(*[F.lit(k) for k in [*REGRESSORS, *BAND_MODELS]])
     rows = train.withColumn("model", F.explode(kinds))
     dtypes = dict(rows.dtypes)
@@ -43,7 +67,10 @@ def fold_models(train: DataFrame) -> DataFrame:
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         kind = pdf["model"].iloc[0]
         fit = REGRESSORS.get(kind) or BAND_MODELS[kind]
-        status, m = fit(pdf)
+        scaling = fold_scaling(M.matrix(pdf))
+        sizes = pdf["label_band"].map(pdf["label_band"].value_counts())
+        status, m = fit(scaled(pdf, scaling).assign(band_weight=len(pdf) / (pdf["label_band"].nunique() * sizes)))
+        m = m and {**m, **scaling}
         return pd.DataFrame([{"room_id": pdf["room_id"].iloc[0], "anchor_id": pdf["anchor_id"].iloc[0],
                               "model": kind, "status": status, "n_train": len(pdf),
                               "model_blob": M.learners.to_bytes(m) if m else None}])
@@ -62,13 +89,14 @@ def fold_predictions(evaluate: DataFrame, fitted: DataFrame) -> DataFrame:
             return pd.DataFrame(columns=[c.split()[0] for c in FOLD_SCHEMA.split(", ")])
         for rec in found.to_dict("records"):
             one = {"status": rec["status"], "model": rec["model_blob"]}
+            ready = scaled(rows, M.learners.from_bytes(one["model"])) if one["status"] == "ok" else rows
             if rec["model"] in REGRESSORS:
-                r = M.residual_output(rows, [one])
+                r = M.residual_output(ready, [one])
                 out.append(pd.DataFrame({"room_id": r["room_id"], "anchor_id": rows["anchor_id"].to_numpy(),
                                          "model": rec["model"], "ts": r["ts"], "pred": r["pred"],
                                          "band": None, "confidence": np.nan}))
             else:
-                b = M.band_output(rows, [one])
+                b = M.band_output(ready, [one])
                 out.append(pd.DataFrame({"room_id": b["room_id"], "anchor_id": rows["anchor_id"].to_numpy(),
                                          "model": rec["model"], "ts": b["ts"], "pred": np.nan,
                                          "band": b["band"], "confidence": b["confidence"]}))
@@ -87,13 +115,13 @@ def occupancy_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     lab = labeled_frames(spark, data_dir)
     an = anchors(spark, data_dir)
     folds = validation.leave_one_anchor_out_folds(lab, an)
-    d = design(spark, data_dir)
-    train = M.balanced_weight_column(M.training_rows(d)).join(
+    d = raw_design(spark, data_dir)
+    train = M.training_rows(d).join(
         folds.where(F.col("role") == "train").select("room_id", "anchor_id", "ts"), ["room_id", "ts"])
     fitted = fold_models(train)
     evaluate = d.join(folds.where(F.col("role") == "evaluate").select("room_id", "anchor_id", "ts"),
                       ["room_id", "ts"])
-    preds = fold_predictions(evaluate, fitted)
+    preds = materialize(fold_predictions(evaluate, fitted))
     reg_preds = preds.where(F.col("model").isin(list(REGRESSORS))).withColumn("band", band("pred"))
     band_preds = preds.where(F.col("model").isin(list(BAND_MODELS)))
 
@@ -113,3 +141,40 @@ def occupancy_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.lit(None).cast("double").alias("within_rate"), "accuracy", "mean_distance", "rank_no")
     return r.unionByName(b).join(best, ["room_id", "task", "model"], "left").withColumn(
         "is_best", F.coalesce("is_best", F.lit(False)))
+
+
+#: Models by the names of the jobs that fit them on all labelled rows.
+JOB_NAMES = {"ridge": "ridge_residual", "forest": "forest_residual", "boosted": "boosted_residual", **{name: name for name in BAND_MODELS}}
+
+
+def forward_chaining_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six trained models and the physics baseline, scored on each head count after training on earlier ones only.
+
+    Trained models with fewer than three training rows or no usable feature have the status `skipped`.
+    """
+    lab = labeled_frames(spark, data_dir)
+    folds = materialize(validation.forward_chaining_folds(lab, anchors(spark, data_dir)))
+    part = lambda role: folds.where(F.col("role") == role).select("room_id", "ts", F.col("fold_anchor_id").alias("anchor_id"))
+    rows = raw_design(spark, data_dir)
+    fitted = materialize(fold_models(rows.join(part("train"), ["room_id", "ts"])))
+    preds = fold_predictions(rows.join(part("validate"), ["room_id", "ts"]), fitted).withColumnRenamed("anchor_id", "fold_anchor_id")
+    estimate = F.col("occ_physics_est_smooth")
+    baseline = sensor_frames(spark, data_dir).join(folds.where(F.col("role") == "validate"), ["room_id", "ts"]).select(
+        "room_id", "fold_anchor_id", F.lit("physics_baseline").alias("model"), "ts", estimate.alias("pred"), band(estimate).alias("band"),
+        F.lit(None).cast("double").alias("confidence"))
+    preds = materialize(preds.unionByName(baseline))
+
+    by_task = []
+    for task, names, score in (("regression", REGRESSORS, validation.weighted_regression_metrics), ("bands", BAND_MODELS, validation.weighted_band_metrics)):
+        some = preds.where(F.col("model").isin([*names, "physics_baseline"]))
+        by_task.append(score(some, folds, lab).withColumn("task", F.lit(task)))
+    scores = by_task[0].unionByName(by_task[1], allowMissingColumns=True)
+    sizes = folds.where(F.col("role") == "validate").groupBy("room_id", "fold_anchor_id").agg(F.count(F.lit(1)).alias("n_validate"))
+    skipped = fitted.where(F.col("status") != "ok").select("room_id", F.col("anchor_id").alias("fold_anchor_id"), "model", F.lit(True).alias("skipped"))
+    scores = scores.join(skipped, ["room_id", "fold_anchor_id", "model"], "left").join(sizes, ["room_id", "fold_anchor_id"])
+    names = F.create_map(*(F.lit(x) for pair in JOB_NAMES.items() for x in pair))
+    return scores.select(
+        "room_id", "fold_anchor_id", "task", F.coalesce(names[F.col("model")], F.col("model")).alias("model"),
+        F.when(F.col("skipped"), F.col("n_validate")).otherwise(F.col("n_rows")).alias("n_rows"),
+        "mae", "rmse", "bias", "accuracy", "mean_distance", "mean_confidence",
+        F.when(F.col("skipped"), F.lit("skipped")).otherwise(F.col("status")).alias("status"))
