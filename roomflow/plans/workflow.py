@@ -125,7 +125,7 @@ def occupancy_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     reg_preds = preds.where(F.col("model").isin(list(REGRESSORS))).withColumn("band", band("pred"))
     band_preds = preds.where(F.col("model").isin(list(BAND_MODELS)))
 
-    base = predictions(spark, data_dir)
+    base = predictions(spark, data_dir).where(F.col("model") == validation.BASELINE_MODEL)
     reg_scores = validation.anchor_regression_scores(base, an).unionByName(
         validation.anchor_regression_scores(reg_preds, an))
     band_scores = validation.anchor_band_scores(base, an).unionByName(
