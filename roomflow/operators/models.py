@@ -206,6 +206,15 @@ def boosted_residual_fitter(n_stages: int = 200, learning_rate: float = 0.05, ma
     return fit
 
 
+def residuals(m: dict, z: np.ndarray) -> np.ndarray:
+    """What a fitted regressor adds to the physics estimate of each row."""
+    z = z[:, m["used"]]
+    kind = str(m["kind"])
+    if kind == "ridge":
+        return m["intercept"][0] + z @ m["coef"]
+    return (learners.forest_predict if kind == "forest" else learners.boost_raw)(m, z)[:, 0]
+
+
 def residual_output(pdf: pd.DataFrame, models: list, lo: float = 0.0, hi: float = 45.0) -> pd.DataFrame:
     """residual_pred from the room's model; pred = clip(estimate (null = 0) + residual, lo, hi)."""
     est = pdf["occ_physics_est_smooth"].astype(float).fillna(0.0).to_numpy()
@@ -216,15 +225,7 @@ def residual_output(pdf: pd.DataFrame, models: list, lo: float = 0.0, hi: float
         out["pred"] = np.nan
         out["status"] = "skipped"
         return out
-    m = learners.from_bytes(row["model"])
-    z = matrix(pdf)[:, m["used"]]
-    kind = str(m["kind"])
-    if kind == "ridge":
-        r = m["intercept"][0] + z @ m["coef"]
-    elif kind == "forest":
-        r = learners.forest_predict(m, z)[:, 0]
-    else:
-        r = learners.boost_raw(m, z)[:, 0]
+    r = residuals(learners.from_bytes(row["model"]), matrix(pdf))
     out["residual_pred"] = r
     out["pred"] = np.clip(est + r, lo, hi)
     out["status"] = "ok"
@@ -386,6 +387,30 @@ BOOTSTRAP_SCHEMA = ("room_id bigint, ts timestamp_ntz, pred_p10 double, pred_p50
                     "interval_width double, confidence double, n_models int")
 
 
+def fit_replicates(train: DataFrame, fitters: dict, groups: int = 16) -> DataFrame:
+    """One model row per (room, replicate), each fitted with labels weighted by how often the replicate drew them.
+
+    Rows have the room's `kind` of model, and for each `part` of the replicates the arrays `replicates` and `draws`. So
+    a labelled row travels once for each of a few parts, not once for each replicate.
+    """
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        fit, out = fitters[pdf["kind"].iloc[0]], []
+        row = np.repeat(np.arange(len(pdf)), pdf["draws"].map(len))
+        replicate, draws = np.concatenate(pdf["replicates"].to_list()), np.concatenate(pdf["draws"].to_list())
+        for r in np.unique(replicate):
+            own = pdf.iloc[row[replicate == r]]
+            status, model = fit(own.assign(label_weight=_weights(own) * draws[replicate == r]))
+            out.append({"room_id": pdf["room_id"].iloc[0], "replicate": int(r), "status": status, "n_train": len(own),
+                        "model": learners.to_bytes(model) if model else None})
+        return pd.DataFrame(out)
+
+    ship_package(train.sparkSession)
+    slots = 4 * train.sparkSession.sparkContext.defaultParallelism
+    rows = train.select("room_id", "part", "kind", "replicates", "draws", *RESIDUAL_COLUMNS)
+    return rows.repartition(slots, "room_id", "part").groupBy("room_id", "part").applyInPandas(
+        run, "room_id bigint, replicate int, status string, n_train bigint, model binary")
+
+
 def bootstrap_output(lo: float = 0.0, hi: float = 45.0):
     """Per row, the 10th, 50th and 90th percentile of the replicate models' clipped
     predictions, the interval width and confidence 1 - width / (hi - lo)."""
@@ -398,9 +423,7 @@ def bootstrap_output(lo: float = 0.0, hi: float = 45.0):
         for row in found:
             if row["status"] != "ok" or row["model"] is None:
                 continue
-            m = learners.from_bytes(row["model"])
-            r = m["intercept"][0] + z_all[:, m["used"]] @ m["coef"]
-            preds.append(np.clip(est + r, lo, hi))
+            preds.append(np.clip(est + residuals(learners.from_bytes(row["model"]), z_all), lo, hi))
         if not preds:
             for c in ("pred_p10", "pred_p50", "pred_p90", "interval_width", "confidence"):
                 out[c] = np.nan

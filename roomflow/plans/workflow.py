@@ -1,6 +1,7 @@
 """The anchor workflow as one job: sensor frames, pseudo-labels, features, seven
 occupancy models validated by leaving one head count out, and a leaderboard
-that names each room's best regressor and band predictor.
+that names each room's best regressor and band predictor. The winners are then
+fitted on all labelled rows and applied to every bucket, with intervals.
 
 The seven models are the physics baseline, ridge, forest and boosted residual
 regressors, and logistic, forest and boosted band classifiers. Every trained
@@ -12,6 +13,8 @@ from the fold's training rows as well.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +22,15 @@ from pyspark.sql import functions as F
 
 from roomflow.functions.expressions import band
 from roomflow.operators import models as M
-from roomflow.operators import validation
+from roomflow.operators import splits, validation
 from roomflow.plans.anchors import anchors, labeled_frames
+from roomflow.plans.diagnostics import findings_summary, physics_bias
 from roomflow.plans.features import feature_names, training_frame
+from roomflow.plans.models import candidates, design
+from roomflow.plans.splits import draws
 from roomflow.plans.validation import predictions, weighted_band_metrics, weighted_regression_metrics
 from roomflow.plans.sensing import sensor_frames
-from roomflow.session import materialize, ship_package
+from roomflow.session import materialize, reuse, scratch_path, ship_package
 
 REGRESSORS = {"ridge": M.ridge_fitter(), "forest": M.forest_residual_fitter(), "boosted": M.boosted_residual_fitter()}
 BAND_MODELS = {"logistic_bands": M.logistic_band_fitter(), "forest_bands": M.forest_band_fitter(),
@@ -110,18 +116,20 @@ def fold_predictions(evaluate: DataFrame, fitted: DataFrame) -> DataFrame:
         run, FOLD_SCHEMA)
 
 
-def occupancy_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leaderboard of the seven models per room, validated by leaving one head count out."""
-    lab = labeled_frames(spark, data_dir)
-    an = anchors(spark, data_dir)
-    folds = validation.leave_one_anchor_out_folds(lab, an)
-    d = raw_design(spark, data_dir)
-    train = M.training_rows(d).join(
-        folds.where(F.col("role") == "train").select("room_id", "anchor_id", "ts"), ["room_id", "ts"])
-    fitted = fold_models(train)
-    evaluate = d.join(folds.where(F.col("role") == "evaluate").select("room_id", "anchor_id", "ts"),
-                      ["room_id", "ts"])
-    preds = materialize(fold_predictions(evaluate, fitted))
+def held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of the six trained models inside each head count's window, made without that head count."""
+    def build():
+        folds = validation.leave_one_anchor_out_folds(labeled_frames(spark, data_dir), anchors(spark, data_dir))
+        d = raw_design(spark, data_dir)
+        part = lambda role: folds.where(F.col("role") == role).select("room_id", "anchor_id", "ts")
+        fitted = materialize(fold_models(M.training_rows(d).join(part("train"), ["room_id", "ts"])))
+        return fold_predictions(d.join(part("evaluate"), ["room_id", "ts"]), fitted)
+    return reuse(spark, ("held_out_predictions", data_dir), build)
+
+
+def leaderboards(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The regressors and the band predictors of every room, ranked by the head counts they had not seen."""
+    preds, an = held_out_predictions(spark, data_dir), anchors(spark, data_dir)
     reg_preds = preds.where(F.col("model").isin(list(REGRESSORS))).withColumn("band", band("pred"))
     band_preds = preds.where(F.col("model").isin(list(BAND_MODELS)))
 
@@ -132,15 +140,90 @@ def occupancy_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
         validation.anchor_band_scores(band_preds, an))
     reg_board = validation.regression_leaderboard(reg_scores, weighted_regression_metrics(spark, data_dir))
     band_board = validation.band_leaderboard(band_scores, weighted_band_metrics(spark, data_dir))
-    best = validation.best_models(reg_board, band_board).withColumn("is_best", F.lit(True))
+    return reg_board, band_board
+
+
+def chosen_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each room's best trained regressor and band predictor."""
+    return reuse(spark, ("chosen_models", data_dir), lambda: validation.best_models(*leaderboards(spark, data_dir)))
+
+
+WINNER_SCHEMA = "room_id bigint, ts timestamp_ntz, regressor string, pred double, band_model string, band string, band_confidence double"
+
+
+def refit_winners(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Fit each room's best models on all its labelled rows and write them to a new path, a row for each model."""
+    chosen = chosen_models(spark, data_dir).select("room_id", F.col("model").alias("kind"))
+    rows = M.balanced_weight_column(M.training_rows(design(spark, data_dir))).join(chosen, "room_id")
+    fit = lambda pdf: {**REGRESSORS, **BAND_MODELS}[pdf["kind"].iloc[0]](pdf)
+    return M.save_models(M.fit_by_group(rows, ["room_id", "kind"], fit, [*FOLD_COLUMNS, "band_weight"]), path)
+
+
+def winner_output(pdf: pd.DataFrame, found: list) -> pd.DataFrame:
+    """Occupancy and band of each row by the room's best regressor and band predictor."""
+    by_task = [[m for m in found if m["kind"] in names] for names in (REGRESSORS, BAND_MODELS)]
+    name = lambda models: models[0]["kind"] if models else None
+    count, bands = M.residual_output(pdf, by_task[0]), M.band_output(pdf, by_task[1])
+    return count[["room_id", "ts"]].assign(
+        regressor=name(by_task[0]), pred=count["pred"], band_model=name(by_task[1]), band=bands["band"], band_confidence=bands["confidence"])
+
+
+def bootstrap_intervals(spark: SparkSession, data_dir: str, replicates: int = 150, parts: int = 16) -> DataFrame:
+    """Each room's best regressor refitted per bootstrap replicate of its head counts; per-bucket prediction percentiles."""
+    samples = splits.anchor_bootstrap_samples(labeled_frames(spark, data_dir), draws(spark, data_dir, replicates))
+    drawn = samples.groupBy("room_id", "ts", F.pmod("replicate", F.lit(parts)).alias("part")).agg(
+        F.array_sort(F.collect_list(F.struct("replicate", "multiplicity"))).alias("_d")).select(
+        "room_id", "ts", "part", F.col("_d.replicate").alias("replicates"), F.col("_d.multiplicity").alias("draws"))
+    chosen = chosen_models(spark, data_dir).where(F.col("task") == "regression").select("room_id", F.col("model").alias("kind"))
+    train = M.training_rows(design(spark, data_dir)).join(drawn, ["room_id", "ts"]).join(chosen, "room_id")
+    fitted = M.save_models(M.fit_replicates(train, REGRESSORS), scratch_path(spark, "models-bootstrap"))
+    return M.score_by_room_week(design(spark, data_dir), fitted, M.bootstrap_output(), M.BOOTSTRAP_SCHEMA, ["ts", "z", "occ_physics_est_smooth"])
+
+
+def room_manifest(spark: SparkSession, data_dir: str, best: DataFrame, parameters: dict) -> DataFrame:
+    """For each room with head counts: its best models, its numbers of features, labelled rows and head counts, and the parameters."""
+    by_task = lambda task: F.max(F.when(F.col("task") == task, F.col("model")))
+    models = best.groupBy("room_id").agg(by_task("regression").alias("best_regressor"), by_task("bands").alias("best_band_model"))
+    labelled = labeled_frames(spark, data_dir).where("has_pseudo_label").groupBy("room_id").agg(F.count(F.lit(1)).alias("labelled_rows"))
+    counts = anchors(spark, data_dir).groupBy("room_id").agg(F.count(F.lit(1)).alias("head_counts"))
+    given = F.create_map(*(F.lit(str(x)) for pair in parameters.items() for x in pair))
+    return counts.join(models, "room_id", "left").join(labelled, "room_id", "left").na.fill(0, ["labelled_rows"]).select(
+        "room_id", "best_regressor", "best_band_model", F.lit(len(candidates(spark, data_dir))).alias("features"), "labelled_rows", "head_counts",
+        given.alias("parameters"))
+
+
+def occupancy_model_run(spark: SparkSession, data_dir: str, out: str | None = None, replicates: int = 150) -> DataFrame:
+    """Leaderboard of the seven models per room, validated by leaving one head count out.
+
+    Writes to the new folder `out`, by default below the checkpoint folder: the leaderboard; `models`, the winners fitted on
+    all labelled rows; `predictions` of the winners for every bucket, with intervals; `importance` of their features;
+    `physics_bias`; `findings`; and a `manifest` of each room as JSON.
+    """
+    out = out or scratch_path(spark, "occupancy-models")
+    reg_board, band_board = leaderboards(spark, data_dir)
+    best = chosen_models(spark, data_dir).withColumn("is_best", F.lit(True))
     r = reg_board.select("room_id", F.lit("regression").alias("task"), "model", "windows", "mae", "rmse",
                          "within_rate", F.lit(None).cast("double").alias("accuracy"),
                          F.lit(None).cast("double").alias("mean_distance"), "rank_no")
     b = band_board.select("room_id", F.lit("bands").alias("task"), "model", "windows",
                           F.lit(None).cast("double").alias("mae"), F.lit(None).cast("double").alias("rmse"),
                           F.lit(None).cast("double").alias("within_rate"), "accuracy", "mean_distance", "rank_no")
-    return r.unionByName(b).join(best, ["room_id", "task", "model"], "left").withColumn(
+    board = r.unionByName(b).join(best, ["room_id", "task", "model"], "left").withColumn(
         "is_best", F.coalesce("is_best", F.lit(False)))
+    board.write.parquet(f"{out}/leaderboard")
+
+    models = refit_winners(spark, data_dir, f"{out}/models")
+    scored = M.score_by_room_week(design(spark, data_dir), models, winner_output, WINNER_SCHEMA, ["ts", "z", "occ_physics_est_smooth"])
+    intervals = bootstrap_intervals(spark, data_dir, replicates).withColumnRenamed("confidence", "interval_confidence")
+    scored.join(intervals, ["room_id", "ts"], "left").write.parquet(f"{out}/predictions")
+    names = candidates(spark, data_dir)
+    linear = M.ridge_coefficients(models.where("kind = 'ridge'"), names).select("room_id", F.lit("ridge").alias("kind"), "feature", F.abs("coefficient").alias("importance"))
+    others = [M.model_importance(models.where(F.col("kind") == kind), names).withColumn("kind", F.lit(kind)) for kind in [*REGRESSORS, *BAND_MODELS] if kind != "ridge"]
+    reduce(DataFrame.unionByName, others, linear).write.parquet(f"{out}/importance")
+    physics_bias(spark, data_dir).write.parquet(f"{out}/physics_bias")
+    findings_summary(spark, data_dir).write.parquet(f"{out}/findings")
+    room_manifest(spark, data_dir, best, {"replicates": replicates, "outdoor_co2_ppm": 415}).write.json(f"{out}/manifest")
+    return spark.read.parquet(f"{out}/leaderboard")
 
 
 #: Models by the names of the jobs that fit them on all labelled rows.
