@@ -1,21 +1,22 @@
 """Finds the nearest vectors through balanced posting lists.
 
 A bounded sample gives cluster centres of equal weight. Every vector goes to the list of its nearest centre, and also
-to those of other centres that are nearly as near, so that neighbours across a border share a list. A query walks an
-in-memory graph of the centres and scans the lists whose distance is within a ratio of the nearest one's. Lists that
-grow too long are cut into parts that are scanned side by side.
+to those of other centres that are nearly as near, so that neighbours across a border share a list. An
+in-memory graph of the centres finds a vector's lists. A query is compared with every centre, and scans all lists whose
+distance is within a ratio of the nearest one's. Lists that grow too long are cut into parts that are scanned side by
+side.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from roomflow.llm.centroid_graph import CentroidGraph, balanced_centres
+from roomflow.llm.centroid_graph import CentroidGraph, balanced_centres, squared_distances
 from roomflow.llm.hashed_model import bounded_sample
 from roomflow.session import materialize, ship_package
 
@@ -30,6 +31,8 @@ REACH = 1.5
 LEAST_TIMES_K = 50
 #: Rows of a list scanned by one task.
 PART_ROWS = 20_000
+#: Distances between queries and centres that are held at once.
+HELD_DISTANCES = 65_536
 
 
 def usable(vector: Column) -> Column:
@@ -50,26 +53,44 @@ def fit_graph(vectors: DataFrame, id: str = "id", vector: str = "vector") -> Cen
     return CentroidGraph(balanced_centres(rows, max(16, LIST_SIZE * len(rows) // max(n, 1))))
 
 
-def in_lists(vectors: DataFrame, graph: CentroidGraph, within: float, most: int, sizes: np.ndarray | None = None, least: int = 0) -> DataFrame:
-    """Each row once for every list that it belongs to, with the list's number as `list`.
+def in_lists(vectors: DataFrame, graph: CentroidGraph) -> DataFrame:
+    """Each row once for every list that holds it, with the list's number as `list`: the nearest and others nearly as near."""
 
-    These are the nearest list and up to `most` in all within the ratio; with `sizes`, also the next ones until the
-    lists before hold `least` vectors.
+    def nearest(graph: CentroidGraph, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lists, gaps = graph.nearest(rows, COPIES)
+        row, place = np.nonzero(gaps <= BORDER**2 * gaps[:, :1])
+        return row, lists[row, place]
+
+    return _dealt(vectors, graph, nearest)
+
+
+def in_reach(queries: DataFrame, graph: CentroidGraph, sizes: np.ndarray, least: int) -> DataFrame:
+    """Each query once for every list that it scans, with the list's number as `list`.
+
+    These are all lists within REACH, and the next ones until the lists before hold `least` vectors.
     """
+
+    def reached(sent: tuple[np.ndarray, np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        centres, held = sent
+        gaps = squared_distances(rows, centres)
+        lists = np.argsort(gaps, axis=1, kind="stable")
+        gaps = np.take_along_axis(gaps, lists, 1)
+        row, place = np.nonzero((gaps <= REACH**2 * gaps[:, :1]) | (np.cumsum(held[lists], axis=1) - held[lists] < least))
+        return row, lists[row, place]
+
+    return _dealt(queries, (graph.centres, sizes), reached, max(1, HELD_DISTANCES // max(len(graph.centres), 1)))
+
+
+def _dealt(vectors: DataFrame, model: object, choose: Callable, rows: int = 10_000) -> DataFrame:
+    """The table with a row for each list that `choose` gives for the model and a slice of at most `rows` vectors."""
     ship_package(vectors.sparkSession)
-    sent = vectors.sparkSession.sparkContext.broadcast((graph, sizes))
+    sent = vectors.sparkSession.sparkContext.broadcast(model)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centres, held = sent.value
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            lists, gaps = centres.nearest(_matrix(batch.column("vector")), most)
-            near = gaps <= within**2 * gaps[:, :1]
-            if held is not None:
-                near |= np.cumsum(held[lists], axis=1) - held[lists] < least
-            row, place = np.nonzero(near)
-            yield pa.RecordBatch.from_arrays([*(c.take(pa.array(row)) for c in batch.columns), pa.array(lists[row, place])], names=[*batch.schema.names, "list"])
+        for whole in batches:
+            for batch in (whole.slice(k, rows) for k in range(0, whole.num_rows, rows)):
+                row, lists = choose(sent.value, _matrix(batch.column("vector")))
+                yield pa.RecordBatch.from_arrays([*(c.take(pa.array(row)) for c in batch.columns), pa.array(lists)], names=[*batch.schema.names, "list"])
 
     return vectors.mapInArrow(deal, vectors.withColumn("list", F.lit(0).cast("long")).schema)
 
@@ -106,7 +127,7 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 10, id: str
     widths = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
     rows = materialize(rows.where(F.size("vector") == (widths.width if widths else 0)).dropDuplicates(["id"]))
     graph = fit_graph(rows)
-    index = materialize(in_lists(rows.select("id", "vector"), graph, BORDER, COPIES)) if len(graph.centres) else rows.select("id", "vector", F.lit(0).cast("long").alias("list"))
+    index = materialize(in_lists(rows.select("id", "vector"), graph)) if len(graph.centres) else rows.select("id", "vector", F.lit(0).cast("long").alias("list"))
     sizes = np.zeros(max(len(graph.centres), 1), np.int64)
     for row in index.groupBy("list").count().collect():  # one row for each centre at most
         sizes[row[0]] = row[1]
@@ -114,7 +135,7 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 10, id: str
     cut = F.broadcast(spark.createDataFrame([(n, int(1 + size // PART_ROWS)) for n, size in enumerate(sizes)], "list long, parts long"))
     held = index.join(cut, "list").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).drop("parts")
     queries = rows.where("asks").select("id", "vector")
-    asked = in_lists(queries, graph, REACH, 32, sizes, LEAST_TIMES_K * k).join(cut, "list").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+    asked = in_reach(queries, graph, sizes, LEAST_TIMES_K * k).join(cut, "list").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
     found = asked.groupBy("list", "part").cogroup(held.groupBy("list", "part")).applyInPandas(scan(k), "query_id long, id long, distance double")
     best = Window.partitionBy("query_id").orderBy("distance", "id")
     return (found.groupBy("query_id", "id").agg(F.min("distance").alias("distance")).withColumn("rank", F.row_number().over(best))

@@ -32,6 +32,34 @@ def test_recall_against_brute_force(spark, data_root, monkeypatch):
     assert all(np.isclose(s, np.linalg.norm(vectors[list(ids).index(q)] - vectors[list(ids).index(v)])) for q in list(got)[:5] for v, s in got[q])
 
 
+def recall(table, asks):
+    """The share of the ten nearest that a search finds, by comparison with all vectors."""
+    rows = table.orderBy("vec_id").toPandas()
+    ids, vectors = rows.vec_id.to_numpy(), np.stack(rows.embedding).astype(float)
+    got = searched(table, asks)
+    return np.mean([len({v for v, _ in by_hand(ids, vectors, q, 10)} & {v for v, _ in got[q]}) for q in got]) / 10
+
+
+def test_every_list_in_reach_is_scanned(spark, data_root, monkeypatch):
+    """Vectors that point everywhere alike have neighbours in more lists than a few dozen."""
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 16)
+    monkeypatch.setattr(neighbours, "LEAST_TIMES_K", 1)
+    table = spark.read.parquet(os.path.join(data_root, "sf0.1", "embeddings.parquet")).where(neighbours.usable(F.col("embedding")))
+    assert recall(table, F.col("vec_id") % 20 == 0) > 0.99
+
+
+def test_recall_where_few_lists_are_scanned(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 40)
+    monkeypatch.setattr(neighbours, "LEAST_TIMES_K", 1)
+    vectors = np.random.default_rng(3).normal(size=(20_000, 4))
+    table = spark.createDataFrame([(k, v) for k, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    graph = neighbours.fit_graph(table, "vec_id", "embedding")
+    asked = table.where("vec_id % 400 = 0").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    scanned = neighbours.in_reach(asked, graph, np.full(len(graph.centres), 40), 10).count() / asked.count()
+    assert scanned < 0.05 * len(graph.centres)
+    assert recall(table, F.col("vec_id") % 400 == 0) > 0.9
+
+
 def test_odd_vectors_ties_and_few_rows(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "PART_ROWS", 7)
     good = [(k, [1.0, float(k % 3)]) for k in range(30)]
