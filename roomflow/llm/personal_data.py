@@ -7,7 +7,8 @@ value's own information content, both from document counts over the whole corpus
 
     disclosure = log2(both * all / (value * word)) / log2(all / value)
 
-Words that disclose much are replaced by a general term, and those that disclose nearly everything are removed.
+Words that disclose much are replaced by a general term, and those that disclose nearly everything are removed,
+wherever they stand in the corpus.
 Everything runs as DataFrame expressions and joins.
 """
 
@@ -33,7 +34,7 @@ NEAR = 60
 SUPPORT = 3
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
-#: Suspected words sent to every task to be counted; more are counted over a shuffle.
+#: Words sent to every task to be found in texts; more are joined over a shuffle.
 BROADCAST_WORDS = 500_000
 #: One document in so many is looked through first, to find the frequent words.
 FIRST_LOOK = 16
@@ -56,7 +57,7 @@ def located(text: Column, pieces: Column, matches: Column) -> Column:
     """The matches of a pattern with their places in the text; `pieces` is the text split by the same pattern.
 
     Places count code points from 0, ends exclusive. `before` and `after` are the characters beside a match, cut at
-    other matches.
+    other matches, and one more than NEAR where there are more.
     """
     parts = F.transform(matches, lambda m, i: F.struct(F.get(pieces, i).alias("left"), m.alias("value"), F.get(pieces, i + 1).alias("right")))
 
@@ -64,7 +65,7 @@ def located(text: Column, pieces: Column, matches: Column) -> Column:
         start = done["at"] + F.length(part["left"])
         end = start + F.length(part["value"])
         span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"),
-                        F.right(part["left"], F.lit(NEAR)).alias("before"), F.left(part["right"], F.lit(NEAR)).alias("after"))
+                        F.right(part["left"], F.lit(NEAR + 1)).alias("before"), F.left(part["right"], F.lit(NEAR + 1)).alias("after"))
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
 
     none = F.array().cast("array<struct<start: int, end: int, value: string, before: string, after: string>>")
@@ -93,11 +94,13 @@ def pattern_spans(documents: DataFrame, text: str = "text") -> DataFrame:
 
 
 def nearby_words(found: DataFrame) -> DataFrame:
-    """A row for each word near each value: row, value (with its kind), word, place in the text, and surroundings."""
+    """A row for each whole word near each value: row, value (with its kind), word, and surroundings."""
     one = found.where(F.size("spans") > 0).select("row", F.col("spans").alias("all"), F.explode("spans").alias("s"))
+    whole = lambda side, cut: F.when(F.length(side) > NEAR, F.regexp_replace(side, cut, "")).otherwise(F.col(side))
+    before, after = whole("s.before", r"^\p{L}+"), whole("s.after", r"\p{L}+$")
     sides = F.array(
-        F.struct(F.col("s.before").alias("text"), (F.col("s.start") - F.length("s.before")).alias("from")),
-        F.struct(F.col("s.after").alias("text"), F.col("s.end").alias("from")))
+        F.struct(before.alias("text"), (F.col("s.start") - F.length(before)).alias("from")),
+        F.struct(after.alias("text"), F.col("s.end").alias("from")))
     side = one.select("row", "all", F.concat_ws(":", "s.kind", F.lower("s.value")).alias("value"),
                       F.xxhash64(F.lower("s.before"), F.lower("s.after")).alias("surroundings"), F.explode(sides).alias("side"))
     text = F.col("side.text")
@@ -105,7 +108,7 @@ def nearby_words(found: DataFrame) -> DataFrame:
     start, end = F.col("side.from") + F.col("word.start"), F.col("side.from") + F.col("word.end")
     return (
         words.select("row", "all", "value", "surroundings", F.lower("word.value").alias("word"), start.alias("start"), end.alias("end"))
-        .where(~F.exists("all", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))).drop("all")
+        .where(~F.exists("all", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))).drop("all", "start", "end")
     )
 
 
@@ -115,12 +118,15 @@ def disclosure(with_both: Column, with_value: Column, with_word: Column, total:
     return F.log2(F.least(with_both, with_word) * everything / (with_value * with_word)) / F.log2(everything / with_value)
 
 
+def sent_if_few(rows: DataFrame, n_words: int) -> DataFrame:
+    """The rows, to be sent to every task if they hold at most BROADCAST_WORDS words."""
+    return F.broadcast(rows) if n_words <= BROADCAST_WORDS else rows
+
+
 def count_words(documents: DataFrame, words: DataFrame, text: str) -> DataFrame:
     """In how many documents each of the words stands, as `n`."""
-    if words.count() <= BROADCAST_WORDS:
-        words = F.broadcast(words)
     own = documents.select(F.explode(F.array_distinct(F.split(F.lower(F.col(text)), r"[^\p{L}]+"))).alias("word"))
-    return own.join(words, "word", "left_semi").groupBy("word").agg(F.count("*").alias("n"))
+    return own.join(sent_if_few(words, words.count()), "word", "left_semi").groupBy("word").agg(F.count("*").alias("n"))
 
 
 def disclosing_words(near: DataFrame, documents: DataFrame, text: str = "text", support: int = SUPPORT, least: float = GENERALISE_FROM) -> DataFrame:
@@ -143,23 +149,34 @@ def disclosing_words(near: DataFrame, documents: DataFrame, text: str = "text",
     return pairs.select("value", "word", found.alias("disclosure"))
 
 
+def places_of(telling: DataFrame, documents: DataFrame, text: str = "text") -> DataFrame:
+    """Every place where a disclosing word stands in any text: row, and `words` with start, end, word and disclosure."""
+    telling = telling.groupBy("word").agg(F.max("disclosure").alias("disclosure"))
+    written = F.array_distinct(F.regexp_extract_all(F.col(text), F.lit(_WORD), F.lit(0)))
+    own = documents.select("row", F.explode(written).alias("written")).withColumn("word", F.lower("written"))
+    own = own.join(sent_if_few(telling, telling.count()), "word").groupBy("row").agg(F.map_from_entries(F.collect_set(F.struct("written", "disclosure"))).alias("own"))
+    own = materialize(own)
+    texts = documents.join(sent_if_few(own, own.agg(F.sum(F.size("own"))).first()[0] or 0), "row")
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.map_keys("own"), "|"), F.lit(r")(?!\p{L})"))
+    places = located(F.col(text), F.split(F.col(text), pattern, -1), F.regexp_extract_all(F.col(text), pattern, F.lit(0)))
+    words = F.transform(places, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lower(s["value"]).alias("word"), F.col("own")[s["value"]].alias("disclosure")))
+    return texts.select("row", words.alias("words")).groupBy("row").agg(F.first("words").alias("words"))
+
+
 def personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its id, `row` (a hash of id and text), and `spans`: kind, start, end, value, disclosure.
 
-    Kinds are email, ip, card and phone, in this order and by place, then `word` for words near a value that disclose
-    it. Null texts have no spans; equal rows get equal spans; other columns are ignored.
+    Kinds are email, ip, card and phone, in this order and by place, then `word` for every word that discloses
+    a value, also far from it or in other documents. Null texts have no spans; equal rows get equal spans; other columns are ignored.
     """
     source = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.xxhash64(F.col(doc_id), F.col(text)).alias("row"))
     found = materialize(pattern_spans(source).select("id", "row", "spans"))
     near = materialize(nearby_words(found))
-    telling = disclosing_words(near, source)
-    extra = (
-        near.join(telling, ["value", "word"]).groupBy("row", "start", "end", "word").agg(F.max("disclosure").alias("disclosure"))
-        .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end", "word", "disclosure"))).alias("words"))
-    )
+    extra = places_of(materialize(disclosing_words(near, source)), source)
     as_span = lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), F.lit(1.0).alias("disclosure"))
     as_word = lambda s: F.struct(F.lit("word").alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["word"].alias("value"), s["disclosure"].alias("disclosure"))
-    words = F.coalesce(F.transform("words", as_word), F.array().cast("array<struct<kind: string, start: int, end: int, value: string, disclosure: double>>"))
+    apart = F.filter("words", lambda w: ~F.exists("spans", lambda s: (s["start"] < w["end"]) & (s["end"] > w["start"])))
+    words = F.coalesce(F.transform(apart, as_word), F.array().cast("array<struct<kind: string, start: int, end: int, value: string, disclosure: double>>"))
     return found.join(extra, "row", "left").select(F.col("id").alias(doc_id), "row", F.concat(F.transform("spans", as_span), words).alias("spans"))
 
 

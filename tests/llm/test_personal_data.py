@@ -50,6 +50,15 @@ def test_words_that_give_a_value_away_go(spark):
     assert all(got[k] == texts[k] for k in range(5, 205))
 
 
+def test_words_that_give_a_value_away_go_everywhere(spark):
+    """The made-up nickname also stands far from the made-up address, and in a document without it."""
+    texts = [f"Grumblefoot {rows.sentence(60, k)} please ask grumblefoot at box@mail.example about {rows.sentence(4, k + 50)}" for k in range(5)]
+    texts += [f"please ask about {rows.sentence(9, k + 200)}" for k in range(400)] + ["please ask (grumblefoot) about grumblefoots"]
+    got = {r.doc_id: r.text for r in personal_data.sanitised(rows.documents(spark, texts)).collect()}
+    assert not any("grumblefoot" in got[k].lower() for k in range(5))
+    assert got[405] == "please ask () about grumblefoots"
+
+
 def test_overlapping_values_are_replaced_once(spark):
     (row,) = personal_data.sanitised(rows.documents(spark, ["call +4111 1111 1111 111 now a@b.cd"])).collect()
     assert row.text == "call <phone> now <email>"
