@@ -30,7 +30,7 @@ PATTERNS = {
 _TO_255 = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 #: Characters on each side of a value in which words count as near.
 NEAR = 60
-#: Different surroundings in which a word must stand near a value before its counts mean anything.
+#: Different texts in which a word must stand near a value before its counts mean anything.
 SUPPORT = 3
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
@@ -94,20 +94,19 @@ def pattern_spans(documents: DataFrame, text: str = "text") -> DataFrame:
 
 
 def nearby_words(found: DataFrame) -> DataFrame:
-    """A row for each whole word near each value: row, value (with its kind), word, and surroundings."""
-    one = found.where(F.size("spans") > 0).select("row", F.col("spans").alias("all"), F.explode("spans").alias("s"))
+    """A row for each whole word near each value: row, value (with its kind), word, and the text's hash."""
+    one = found.where(F.size("spans") > 0).select("row", "text_hash", F.col("spans").alias("all"), F.explode("spans").alias("s"))
     whole = lambda side, cut: F.when(F.length(side) > NEAR, F.regexp_replace(side, cut, "")).otherwise(F.col(side))
     before, after = whole("s.before", r"^\p{L}+"), whole("s.after", r"\p{L}+$")
     sides = F.array(
         F.struct(before.alias("text"), (F.col("s.start") - F.length(before)).alias("from")),
         F.struct(after.alias("text"), F.col("s.end").alias("from")))
-    side = one.select("row", "all", F.concat_ws(":", "s.kind", F.lower("s.value")).alias("value"),
-                      F.xxhash64(F.lower("s.before"), F.lower("s.after")).alias("surroundings"), F.explode(sides).alias("side"))
+    side = one.select("row", "text_hash", "all", F.concat_ws(":", "s.kind", F.lower("s.value")).alias("value"), F.explode(sides).alias("side"))
     text = F.col("side.text")
     words = side.withColumn("word", F.explode(located(text, F.split(text, _WORD, -1), F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)))))
     start, end = F.col("side.from") + F.col("word.start"), F.col("side.from") + F.col("word.end")
     return (
-        words.select("row", "all", "value", "surroundings", F.lower("word.value").alias("word"), start.alias("start"), end.alias("end"))
+        words.select("row", "text_hash", "all", "value", F.lower("word.value").alias("word"), start.alias("start"), end.alias("end"))
         .where(~F.exists("all", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))).drop("all", "start", "end")
     )
 
@@ -133,13 +132,14 @@ def disclosing_words(near: DataFrame, documents: DataFrame, text: str = "text",
     """Pairs of value and word with `disclosure`, the share of the value's information that the word gives.
 
     The more documents have a word, the less it discloses. So words that are too frequent already near values, or in
-    every FIRST_LOOK-th document, need not be counted over the whole corpus.
+    every FIRST_LOOK-th document, need not be counted over the whole corpus. Copies of a whole text count as one towards
+    `support`.
     """
     total = documents.count()
     with_value = near.select("value", "row").distinct().groupBy("value").agg(F.count("*").alias("with_value")).where(F.col("with_value") < total)
     near_values = near.select("word", "row").distinct().groupBy("word").agg(F.count("*").alias("with_word"))
-    pairs = near.select("value", "word", "row", "surroundings").distinct().groupBy("value", "word", "surroundings").agg(F.count("*").alias("rows"))
-    pairs = pairs.groupBy("value", "word").agg(F.count("*").alias("places"), F.sum("rows").alias("with_both")).where(F.col("places") >= support)
+    pairs = near.select("value", "word", "row", "text_hash").distinct().groupBy("value", "word", "text_hash").agg(F.count("*").alias("rows"))
+    pairs = pairs.groupBy("value", "word").agg(F.count("*").alias("texts"), F.sum("rows").alias("with_both")).where(F.col("texts") >= support)
     found = disclosure(F.col("with_both"), F.col("with_value"), F.col("with_word"), total)
     pairs = materialize(pairs.join(with_value, "value").join(near_values, "word").where(found >= least))
     for some in (documents.where(F.pmod("row", F.lit(FIRST_LOOK)) == 0), documents):
@@ -170,7 +170,7 @@ def personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
     a value, also far from it or in other documents. Null texts have no spans; equal rows get equal spans; other columns are ignored.
     """
     source = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.xxhash64(F.col(doc_id), F.col(text)).alias("row"))
-    found = materialize(pattern_spans(source).select("id", "row", "spans"))
+    found = materialize(pattern_spans(source).select("id", "row", F.xxhash64("text").alias("text_hash"), "spans"))
     near = materialize(nearby_words(found))
     extra = places_of(materialize(disclosing_words(near, source)), source)
     as_span = lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), F.lit(1.0).alias("disclosure"))

@@ -59,6 +59,16 @@ def test_words_that_give_a_value_away_go_everywhere(spark):
     assert got[405] == "please ask () about grumblefoots"
 
 
+def test_blocks_repeated_word_for_word_count_by_document(spark):
+    """A made-up contact block is the same in five documents; another one only in copies of one whole document."""
+    block = "please ask about " * 5 + "{} at {}@mail.example " + "please ask about " * 5
+    texts = [f"{rows.sentence(20, k)} {block.format('grumblefoot', 'box')} {rows.sentence(20, k + 50)}" for k in range(5)]
+    texts += [f"{rows.sentence(20, 99)} {block.format('tumbletoe', 'post')}"] * 5
+    texts += [f"please ask about {rows.sentence(9, k + 200)}" for k in range(200)]
+    words = {s.value for r in personal_data.personal_data(rows.documents(spark, texts)).collect() for s in r.spans if s.kind == "word"}
+    assert words == {"grumblefoot"}
+
+
 def test_overlapping_values_are_replaced_once(spark):
     (row,) = personal_data.sanitised(rows.documents(spark, ["call +4111 1111 1111 111 now a@b.cd"])).collect()
     assert row.text == "call <phone> now <email>"
