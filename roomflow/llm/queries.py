@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from roomflow.llm import byte_pairs, decontamination, language, neighbours, passages, personal_data, quality, shards, simhash, url_filter
+from roomflow.llm import byte_pairs, decontamination, language, neighbours, passages, personal_data, quality, quality_rules, shards, simhash, url_filter
 from roomflow.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -114,3 +114,10 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share, each with the first document that has it."""
     return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measurements, whether the two basic rules reject it, and whether it passes the newest policy."""
+    found = quality_rules.ledger(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        (~quality_rules.passes(1)).alias("base_failed"), quality_rules.passes().alias("kept"), "failed")
