@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from roomflow.llm import byte_pairs, decontamination, language, neighbours, passages, personal_data, quality, quality_rules, shards, simhash, url_filter
+from roomflow.llm import byte_pairs, collocations, decontamination, language, neighbours, passages, personal_data, quality, quality_rules, shards, simhash, url_filter
 from roomflow.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -121,3 +121,9 @@ def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     found = quality_rules.ledger(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         (~quality_rules.passes(1)).alias("base_failed"), quality_rules.passes().alias("kept"), "failed")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together most."""
+    found = collocations.collocations(read_table(spark, data_dir, "documents"), 2000)
+    return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
