@@ -7,6 +7,8 @@ import numpy as np
 #: Edges of a centre, and centres that a search keeps in view.
 DEGREE = 16
 VIEW = 32
+#: So few centres are compared directly: a search would look at most of them anyway.
+FEW = 256
 
 
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -18,7 +20,7 @@ def balanced_centres(sample: np.ndarray, size: int, seed: int = 5) -> np.ndarray
     """Means of clusters of at most about `size` sampled rows, made by splitting larger ones in two, again and again.
 
     Halves are cut at the median of the difference of their distances, so they are equally large. Rows that are all
-    alike stay together.
+    alike stay together. Centres that were split last stand beside each other.
     """
     draw = np.random.default_rng(seed)
     waiting, centres = [sample], []
@@ -34,7 +36,10 @@ def balanced_centres(sample: np.ndarray, size: int, seed: int = 5) -> np.ndarray
             waiting += [rows[left], rows[~left]]
         elif len(rows):
             centres.append(rows.mean(0))
-    return np.unique(np.array(centres), axis=0) if centres else np.zeros((0, sample.shape[1]))
+    if not centres:
+        return np.zeros((0, sample.shape[1]))
+    _, first = np.unique(np.array(centres), axis=0, return_index=True)
+    return np.array(centres)[np.sort(first)]
 
 
 class CentroidGraph:
@@ -52,6 +57,10 @@ class CentroidGraph:
     def nearest(self, vectors: np.ndarray, wanted: int = VIEW) -> tuple[np.ndarray, np.ndarray]:
         """For each vector up to `wanted` near centres, nearest first, and their squared distances."""
         wanted = min(wanted, len(self.centres))
+        if len(self.centres) <= FEW:
+            gaps = squared_distances(vectors, self.centres)
+            order = np.argsort(gaps, axis=1, kind="stable")[:, :wanted]
+            return order, np.take_along_axis(gaps, order, 1)
         found = [self._walk(vectors[k : k + 256], wanted) for k in range(0, len(vectors), 256)]
         return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 

@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from roomflow.llm import neighbours
@@ -53,15 +54,37 @@ def test_recall_where_few_lists_are_scanned(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "LEAST_TIMES_K", 1)
     vectors = np.random.default_rng(3).normal(size=(20_000, 4))
     table = spark.createDataFrame([(k, v) for k, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
-    graph = neighbours.fit_graph(table, "vec_id", "embedding")
+    graph, reach = neighbours.fit_graph(table, 10, "vec_id", "embedding")
     asked = table.where("vec_id % 400 = 0").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
-    scanned = neighbours.in_reach(asked, graph, np.full(len(graph.centres), 40), 10).count() / asked.count()
+    sizes = np.full(len(graph.centres), 40)
+    found = neighbours.in_reach(asked, graph, reach, sizes, 10, neighbours.shared_out(sizes, 100))
+    scanned = found.agg(F.sum(F.size("lists"))).first()[0] / asked.count()
     assert scanned < 0.05 * len(graph.centres)
     assert recall(table, F.col("vec_id") % 400 == 0) > 0.9
 
 
+def test_recall_on_many_vectors_that_point_everywhere(spark):
+    vectors = np.random.default_rng(8).normal(size=(50_000, 64))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1)[:, None]).astype(np.float32)
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(50_000), "embedding": list(vectors)})).repartition(8)
+    assert recall(table, F.col("vec_id") % 500 == 0) > 0.95
+
+
+def test_lists_are_shared_out_whole_or_in_parts():
+    first, parts = neighbours.shared_out(np.array([4, 5, 30, 3, 3, 9]), 10)
+    assert (first.tolist(), parts.tolist()) == ([0, 0, 1, 5, 5, 6], [1, 1, 4, 1, 1, 1])
+
+
+def test_many_equal_vectors(spark):
+    rows = [(k, [1.0, 2.0]) for k in range(500)] + [(500 + k, [1.0, 3.0 + k]) for k in range(20)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(4)
+    got = searched(table, F.col("vec_id").isin(0, 3, 499, 500))
+    assert [v for v, _ in got[0]] == list(range(1, 11)) and [v for v, _ in got[3]] == [0, 1, 2, *range(4, 11)]
+    assert got[499] == [(k, 0.0) for k in range(10)] and got[500] == [(k, 1.0) for k in range(10)]
+
+
 def test_odd_vectors_ties_and_few_rows(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "PART_ROWS", 7)
+    monkeypatch.setattr(neighbours, "HELD_VALUES", 14)
     good = [(k, [1.0, float(k % 3)]) for k in range(30)]
     odd = [(40, None), (41, [0.0, 0.0]), (42, [1.0, None]), (43, [float("nan"), 1.0]), (44, [float("inf"), 1.0]), (45, []), (46, [1.0]), (None, [1.0, 1.0]), (0, [1.0, 0.0])]
     table = spark.createDataFrame(good + odd, "vec_id long, embedding array<float>").withColumn("list", F.lit("kept"))
