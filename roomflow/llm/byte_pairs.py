@@ -1,9 +1,9 @@
 """Byte-level BPE over a whole corpus: each distinct word is encoded once, wherever it stands.
 
-Documents are cut into words in blocks. A block keeps its words' positions as numbers into its own list of distinct
-words; only these lists travel. They meet by word, so that a word of many blocks is encoded once, and its token ids
-return to the blocks, where the documents are put together by position. Decoding looks tokens up in the table of
-token bytes.
+Documents are cut into words in blocks, and the blocks are written once. A block keeps its words' positions as numbers into
+its own list of distinct words, most frequent first; only these lists travel. They meet by word, so that a word of many
+blocks is encoded once, and its token ids return to the blocks, where the documents are put together by position.
+Decoding looks tokens up in the table of token bytes.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from roomflow.llm.text_arrays import span_hashes, text_slices
 from roomflow.llm.word_splits import SPLIT_PATTERN, word_starts
-from roomflow.session import ship_package
+from roomflow.session import scratch_path, ship_package, written
 
 #: Bytes of text in a block; a longer text is a block of its own.
 BLOCK_BYTES = 16 << 20
@@ -48,45 +47,39 @@ def _unpack(packed: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
-def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """Of some texts: words in each, each word's number among the distinct ones, and the distinct words' hashes and spelling."""
-    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
-    begins = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-    bounds = np.searchsorted(begins, offsets)
-    starts = word_starts(points, bounds)
-    numbers, hashes = pd.factorize(span_hashes(points, starts, np.append(starts[1:], len(points))[: len(starts)]))
-    first = np.full(len(hashes), len(starts))
-    np.minimum.at(first, numbers, np.arange(len(starts)))
-    left, right = begins[starts[first]], begins[np.append(starts, len(points))[first + 1]]
-    ends = np.concatenate([[0], np.cumsum(right - left)])
-    spelling = data[np.repeat(left - ends[:-1], right - left) + np.arange(ends[-1])]
-    listed = pa.StringArray.from_buffers(len(first), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(spelling))
-    return np.diff(np.searchsorted(starts, bounds)), numbers, hashes, listed
+def _listed(spelling: bytes, sizes: np.ndarray) -> pa.Array:
+    """Words from their bytes, one after the other, and the number of bytes of each."""
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(ends), pa.py_buffer(spelling))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[tuple]:
-    """Blocks of documents: a number, their ids, words in each, each word's place in the list, the list, and its parts.
+def _spelled(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a list of words, and where each word ends among them, from 0 on."""
+    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1]
+    data = words.buffers()[2]
+    return (np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8))[ends[0] : ends[-1]], ends - ends[0]
+
+
+def _block(column: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Of some texts: the number of words in each, each word's place in the list, and the list of distinct words."""
+    sizes, words = [], []
+    for _, _, data, offsets in text_slices(column):
+        points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+        begins = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+        bounds = np.searchsorted(begins, offsets)
+        starts = word_starts(points, bounds)
+        sizes.append(np.diff(np.searchsorted(starts, bounds)))
+        words.append(_listed(data, np.diff(np.append(begins[starts], len(data)))))
+    found = pa.chunked_array(words, pa.string()).combine_chunks().dictionary_encode()
+    numbers, distinct = found.indices.to_numpy(), found.dictionary
+    order = np.argsort(-np.bincount(numbers, minlength=len(distinct)), kind="stable")
+    rank = np.empty(len(order), np.uint32)
+    rank[order] = np.arange(len(order))
+    return np.concatenate(sizes), rank[numbers], distinct.take(pa.array(order))
 
-    A block's list holds its distinct words, sorted by the part that their hash puts them in. The same task always
-    makes the same blocks.
-    """
-    number = count(TaskContext.get().partitionId() << 32)
-    for batch in batches:
-        for first, end, _, _ in text_slices(batch.column("text"), BLOCK_BYTES):
-            own = [_words(data, offsets) for _, _, data, offsets in text_slices(batch.column("text").slice(first, end - first))]
-            sizes, numbers, hashes, words = zip(*own)
-            merged, distinct = pd.factorize(np.concatenate(hashes))
-            origin = np.full(len(distinct), len(merged))
-            np.minimum.at(origin, merged, np.arange(len(merged)))
-            part = (distinct % np.uint64(parts)).astype(np.int32)
-            order = np.argsort(part, kind="stable")
-            rank = np.empty(len(order), np.uint32)
-            rank[order] = np.arange(len(order))
-            offsets = np.cumsum([0] + [len(h) for h in hashes])
-            places = [rank[merged[at:to][n]] for at, to, n in zip(offsets[:-1], offsets[1:], numbers)]
-            listed = pa.concat_arrays(words).take(pa.array(origin[order]))
-            pa.default_memory_pool().release_unused()  # a waiting worker would keep it
-            yield next(number), batch.column("id").slice(first, end - first), np.concatenate(sizes), np.concatenate(places), listed, part[order]
+
+def _record(columns: dict) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
 
 def encode(documents: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -102,17 +95,29 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id"
     source = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
 
-    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, ids, sizes, places, _, _ in _blocks(batches, parts):
-            yield pa.RecordBatch.from_arrays([
-                pa.array([block]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
-                pa.array([sizes], pa.list_(pa.int32())), pa.array([_pack(places)])], names=["block", "ids", "sizes", "places"])
-
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, _, _, _, listed, part in _blocks(batches, parts):
-            own, first = np.unique(part, return_index=True)
-            offsets = pa.array(np.append(first, len(part)), pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), block)), pa.array(own), pa.ListArray.from_arrays(offsets, listed)], names=["block", "part", "words"])
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = count(TaskContext.get().partitionId() << 32)
+        for batch in batches:
+            for first, end, _, _ in text_slices(batch.column("text"), BLOCK_BYTES):
+                sizes, places, words = _block(batch.column("text").slice(first, end - first))
+                spelling, ends = _spelled(words)
+                ids = batch.column("id").slice(first, end - first)
+                yield _record({
+                    "block": pa.array([next(number)]), "ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), "sizes": pa.array([sizes], pa.list_(pa.int32())),
+                    "places": pa.array([_pack(places)]), "n": pa.array([len(words)], pa.int32()), "lengths": pa.array([_pack(np.diff(ends))]), "words": pa.array([spelling.tobytes()])})
+                pa.default_memory_pool().release_unused()  # a waiting worker would keep it
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, n, lengths, spelling in (row for batch in batches for row in zip(*batch.columns)):
+            words = _listed(spelling.as_py(), _unpack(lengths.as_py(), n.as_py()))
+            data, ends = _spelled(words)
+            part = (span_hashes(data, ends[:-1], ends[1:]) % np.uint64(parts)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            own, first = np.unique(part[order], return_index=True)
+            bounds = np.append(first, len(part))
+            steps = [_pack(np.diff(order[a:b], prepend=0)) for a, b in zip(bounds[:-1], bounds[1:])]
+            yield _record({"block": pa.array([block.as_py()] * len(own), pa.int64()), "part": pa.array(own, pa.int32()), "steps": pa.array(steps, pa.binary()),
+                           "words": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), words.take(pa.array(order)))})
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, bytes] = {}
@@ -129,46 +134,52 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id"
                     found.append(known[word])
                 sizes.append(np.fromiter(map(len, found), np.uint32, len(found)) // np.uint32(4))
                 tokens.append(np.frombuffer(b"".join(found), np.uint32))
-            yield pa.RecordBatch.from_arrays([
-                batch.column("block"), batch.column("part"), pa.array([len(x) for x in sizes], pa.int32()), pa.array([len(x) for x in tokens], pa.int32()),
-                pa.array(map(_pack, sizes), pa.binary()), pa.array(map(_pack, tokens), pa.binary())], names=["block", "part", "n_words", "n_tokens", "sizes", "tokens"])
+            yield _record({
+                "block": batch.column("block"), "steps": batch.column("steps"), "n_words": pa.array([len(x) for x in sizes], pa.int32()), "n_tokens": pa.array([len(x) for x in tokens], pa.int32()),
+                "sizes": pa.array(map(_pack, sizes), pa.binary()), "tokens": pa.array(map(_pack, tokens), pa.binary())})
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                listed = sorted(batch.column("lists")[k].as_py() or [], key=lambda x: x["part"])
-                sizes = np.concatenate([np.zeros(0, np.int64), *(_unpack(x["sizes"], x["n_words"]) for x in listed)]).astype(np.int64)
+                listed = batch.column("lists")[k].as_py() or []
+                own = np.concatenate([np.zeros(0, np.int64), *(np.cumsum(_unpack(x["steps"], x["n_words"]), dtype=np.int64) for x in listed)])
+                lengths = np.concatenate([np.zeros(0, np.int64), *(_unpack(x["sizes"], x["n_words"]) for x in listed)]).astype(np.int64)
                 tokens = np.concatenate([np.zeros(0, np.uint32), *(_unpack(x["tokens"], x["n_tokens"]) for x in listed)]).astype(np.int32)
+                sizes, begins = np.empty_like(lengths), np.empty_like(lengths)
+                sizes[own], begins[own] = lengths, np.cumsum(lengths) - lengths
                 pa.default_memory_pool().release_unused()
                 ids, per_text = batch.column("ids")[k].values, np.array(batch.column("sizes")[k].as_py(), np.int64)
                 places = _unpack(batch.column("places")[k].as_py(), int(per_text.sum()))
-                begins, ends = np.cumsum(sizes) - sizes, np.concatenate([[0], np.cumsum(per_text)])
+                ends = np.concatenate([[0], np.cumsum(per_text)])
                 at = 0
                 while at < len(ids):  # some texts at a time, since a word has several tokens
                     to = max(at + 1, int(np.searchsorted(ends, ends[at] + (1 << 18), "right")) - 1)
-                    own = places[ends[at] : ends[to]]
-                    n = sizes[own]
+                    words = places[ends[at] : ends[to]]
+                    n = sizes[words]
                     total = np.concatenate([[0], np.cumsum(n)])
-                    flat = tokens[np.repeat(begins[own] - total[:-1], n) + np.arange(total[-1])]
+                    flat = tokens[np.repeat(begins[words] - total[:-1], n) + np.arange(total[-1])]
                     offsets = pa.array(total[ends[at : to + 1] - ends[at]], pa.int32())
-                    yield pa.RecordBatch.from_arrays([ids.slice(at, to - at), pa.ListArray.from_arrays(offsets, pa.array(flat))], names=["id", "token_ids"])
+                    yield _record({"id": ids.slice(at, to - at), "token_ids": pa.ListArray.from_arrays(offsets, pa.array(flat))})
                     at = to
 
-    placed = source.mapInArrow(positions, f"block long, ids array<{kind}>, sizes array<int>, places binary")
+    # Two scans of the documents could give two orders; one written copy of the blocks serves both ways.
+    blocks = written(source.mapInArrow(cut, f"block long, ids array<{kind}>, sizes array<int>, places binary, n int, lengths binary, words binary"), scratch_path(spark, "word-blocks"))
     encoded = (
-        source.mapInArrow(words, "block long, part int, words array<string>").repartition(parts, "part")
-        .mapInArrow(encode_words, "block long, part int, n_words int, n_tokens int, sizes binary, tokens binary")
-        .groupBy("block").agg(F.collect_list(F.struct("part", "n_words", "n_tokens", F.col("sizes"), "tokens")).alias("lists"))
+        blocks.select("block", "n", "lengths", "words").mapInArrow(deal, "block long, part int, steps binary, words array<string>").repartition(parts, "part")
+        .drop("part").mapInArrow(encode_words, "block long, steps binary, n_words int, n_tokens int, sizes binary, tokens binary")
+        .groupBy("block").agg(F.collect_list(F.struct("steps", "n_words", "n_tokens", "sizes", "tokens")).alias("lists"))
     )
-    return placed.join(encoded, "block", "left").select("ids", "sizes", "places", "lists").mapInArrow(
+    return blocks.select("block", "ids", "sizes", "places").join(encoded, "block", "left").select("ids", "sizes", "places", "lists").mapInArrow(
         assemble, f"id {kind}, token_ids array<int>").withColumnRenamed("id", doc_id)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], token_ids: str = "token_ids") -> DataFrame:
     """The table with `decoded`, the bytes that its token ids stand for; an unknown id fails.
 
-    The table of token bytes is no larger than the vocabulary and goes to every task. Null ids give no bytes.
+    The table of token bytes is no larger than the vocabulary and goes to every task. Null ids give no bytes; a column
+    `decoded` is replaced.
     """
+    encoded = encoded.drop("decoded")
     table = [b""] * (1 + max(ranks.values(), default=0))
     for token, rank in ranks.items():
         table[rank] = token

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from roomflow.llm.text_arrays import runs, span_hashes, sums_by_text, text_slices
-from roomflow.session import ship_package
+from roomflow.session import scratch_path, ship_package, written
 
 #: Words to a window; an item of fewer words is one window.
 WINDOW = 10
@@ -148,11 +148,15 @@ def judge(index: BenchmarkIndex, column: pa.Array, with_matches: bool = True) ->
         yield np.diff(bounds), hits, matches
 
 
+def block_count(benchmark: DataFrame, text: str) -> int:
+    """In how many blocks of about BLOCK_BYTES the benchmark is searched."""
+    return 1 + (benchmark.agg(F.sum(F.octet_length(text))).first()[0] or 0) // BLOCK_BYTES
+
+
 def benchmark_blocks(benchmark: DataFrame, item_id: str, text: str, window: int) -> Iterator[BenchmarkIndex]:
-    """The benchmark in blocks of about BLOCK_BYTES, each small enough to send to every task."""
+    """The benchmark's blocks one after the other, each small enough to send to every task."""
     items = benchmark.select(F.col(item_id).cast("string").alias("item_id"), F.col(text).alias("text"))
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + total // BLOCK_BYTES
+    blocks = block_count(items, "text")
     for k in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k) if blocks > 1 else items
         rows = block.collect()
@@ -170,15 +174,16 @@ def find_matches(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_
     counts words inside any window that also stands in the benchmark. Null and empty texts have no words and no
     match; items without words are never found; repeated rows of either table count each time; an empty benchmark
     hits nothing. Other columns of either table are ignored. A benchmark beyond one block is searched in several
-    passes, whose results are joined row by row.
+    passes over a written copy of the documents, whose numbered rows join the results.
     """
     ship_package(documents.sparkSession)
     source = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    indexes = list(benchmark_blocks(benchmark, item_id, item_text, window))
-    if len(indexes) == 1:
-        return _one_pass(source, indexes[0]).withColumnRenamed("id", doc_id)
-    numbered = source.select(F.struct("id", F.monotonically_increasing_id().alias("row")).alias("id"), "text")
-    together = functools.reduce(DataFrame.unionByName, [_one_pass(numbered, x) for x in indexes])
+    indexes = benchmark_blocks(benchmark, item_id, item_text, window)
+    if block_count(benchmark, item_text) == 1:
+        return _one_pass(source, next(indexes)).withColumnRenamed("id", doc_id)
+    fresh = lambda: scratch_path(documents.sparkSession, "benchmark-matches")
+    numbered = written(source.select(F.struct("id", F.monotonically_increasing_id().alias("row")).alias("id"), "text"), fresh())
+    together = functools.reduce(DataFrame.unionByName, (written(_one_pass(numbered, index), fresh()) for index in indexes))
     covered = F.expr("""aggregate(matches, named_struct('end', 0L, 'n', 0L),
         (a, m) -> named_struct('end', greatest(a.end, m.start + m.n_words),
                                'n', a.n + greatest(0L, m.start + m.n_words - greatest(a.end, m.start))), a -> a.n)""")

@@ -144,6 +144,11 @@ def train(documents: DataFrame, ratings: DataFrame, doc_id: str = "doc_id", text
     return GradeModel(np.frombuffer(fitted.weights, np.float32), np.frombuffer(fitted.thresholds))
 
 
+def _bar(model: GradeModel, keep_from: float) -> float:
+    """The chance that a document needs: none where the model has learnt nothing."""
+    return keep_from if model.weights.any() else 0.0
+
+
 def _chances(model: GradeModel, column: pa.Array) -> np.ndarray:
     """For every text of a column, the chance of each grade from 1 up or a better one."""
     found = [model.tails(*features(data, offsets)) for _, _, data, offsets in text_slices(column)]
@@ -158,6 +163,7 @@ def grade_documents(documents: DataFrame, model: GradeModel, doc_id: str = "doc_
     ship_package(documents.sparkSession)
     sent = documents.sparkSession.sparkContext.broadcast(model)
     source = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    keep_from = _bar(model, keep_from)
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,10 +176,13 @@ def grade_documents(documents: DataFrame, model: GradeModel, doc_id: str = "doc_
 
 
 def keep_good(documents: DataFrame, model: GradeModel, text: str = "text", keep_from: float = KEEP_FROM) -> DataFrame:
-    """The documents whose chance of the top grade reaches keep_from, all columns as they were."""
+    """The documents whose chance of the top grade reaches keep_from, all columns as they were.
+
+    Null texts are judged as empty ones and repeated rows alike. A model without ratings keeps every document.
+    """
     ship_package(documents.sparkSession)
     sent = documents.sparkSession.sparkContext.broadcast(model)
-    column = documents.columns.index(text)
+    column, keep_from = documents.columns.index(text), _bar(model, keep_from)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

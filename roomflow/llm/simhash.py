@@ -146,10 +146,13 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
 
 def keep_first(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS,
                max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents without those near an earlier one: of each component, the rows with the smallest id stay.
+    """The documents without those near an earlier one: of each component, the row with the smallest id stays.
 
-    Rows without an id can't be told apart and stay. All columns are as they were.
+    Rows are told apart by id and text: equal rows stay together, and of different texts with one id each is judged by
+    itself. A row without an id comes before all others. All columns are as they were.
     """
-    judged = near_duplicates(documents, doc_id, text, shingle_words, max_bits)
-    dropped = judged.where(F.col(doc_id) > F.col("component_id")).select(doc_id)
-    return documents.join(dropped, doc_id, "left_anti").select(documents.columns)
+    row = F.xxhash64(F.col(doc_id), F.col(text))
+    named = documents.select(F.struct(F.col(doc_id).alias("id"), row.alias("row")).alias("id"), F.col(text).alias("text"))
+    judged = near_duplicates(named, "id", "text", shingle_words, max_bits)
+    dropped = judged.where(F.col("id") > F.col("component_id")).select(F.col("id.row").alias("_row"))
+    return documents.withColumn("_row", row).join(dropped, "_row", "left_anti").select(documents.columns)

@@ -7,6 +7,7 @@ import regex
 import tiktoken
 
 from roomflow.llm import byte_pairs
+from roomflow.llm.text_arrays import span_hashes
 from roomflow.llm.word_splits import SPLIT_PATTERN, word_starts
 from tests.llm import rows
 
@@ -46,5 +47,27 @@ def test_small_blocks_and_short_memory_give_the_same(spark, ranks, monkeypatch):
     check(spark, rows.texts()[:18], ranks)
 
 
+def test_words_are_told_apart_by_spelling(spark, ranks):
+    """These two words have equal polynomial hashes modulo 2**64, whatever the odd base."""
+    word = "".join("ab"[bin(k).count("1") % 2] for k in range(2048))
+    other = word.translate(str.maketrans("ab", "ba"))
+    hashes = span_hashes(np.frombuffer((word + other).encode(), np.uint8), np.array([0, 2048]), np.array([2048, 4096]))
+    assert hashes[0] == hashes[1]
+    check(spark, [word, other, f"{other} {word}"], ranks)
+
+
+def test_rows_that_come_in_another_order_each_time(spark, ranks, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "BLOCK_BYTES", 600)
+    docs = rows.documents(spark, [rows.sentence(20, k) for k in range(60)]).select("doc_id", "text")
+
+    def shuffled(frames):
+        for frame in frames:
+            yield frame.sample(frac=1)  # without a seed: every scan has an order of its own
+
+    moving = docs.coalesce(1).mapInPandas(shuffled, docs.schema)
+    got = {r.doc_id: bytes(r.decoded).decode() for r in byte_pairs.decode(byte_pairs.encode(moving, ranks), ranks).collect()}
+    assert got == {r.doc_id: r.text for r in docs.collect()}
+
+
 def test_empty_table(spark, ranks):
     assert byte_pairs.encode(rows.documents(spark, []), ranks).count() == 0

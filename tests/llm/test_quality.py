@@ -26,4 +26,5 @@ def test_odd_rows_and_unrated_tables(spark):
     assert quality.keep_good(docs, model, keep_from=0.0).schema == docs.schema
     assert quality.keep_good(docs.limit(0), model).count() == 0
     even = quality.train(docs, ratings.limit(0))
-    assert {r.top_grade_chance for r in quality.grade_documents(docs, even).collect()} == {0.5}
+    assert {(r.top_grade_chance, r.keep) for r in quality.grade_documents(docs, even).collect()} == {(0.5, True)}
+    assert quality.keep_good(docs, even).count() == docs.count()

@@ -58,3 +58,9 @@ def test_first_of_each_group_stays(spark):
     roots = components([by_hand(t) for t in rows.texts()], 2)
     assert {r.doc_id for r in kept.collect()} == set(roots)
     assert simhash.keep_first(docs.limit(0)).count() == 0
+
+
+def test_a_repeated_id_takes_no_other_text_along(spark):
+    first, other = rows.sentence(40, 1), rows.sentence(40, 2)
+    table = spark.createDataFrame([(1, first), (2, first), (2, other), (2, other), (None, rows.sentence(40, 3)), (3, None)], "doc_id long, text string")
+    assert sorted((r.doc_id or 0, r.text == other) for r in simhash.keep_first(table).collect()) == [(0, False), (1, False), (2, True), (2, True), (3, False)]
