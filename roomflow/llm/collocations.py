@@ -5,61 +5,102 @@ text adds exactly one row: the edge that starts there or, where its piece of tex
 end. So the count of a shorter run is the flow out of it, summed over the next word, plus the ends of pieces; the
 same sum, taken once more, leads down to single words and to the number of all words. A phrase whose occurrences nearly all
 go on along one edge is no end of its own: the path is compacted, and the longer phrase stands for it.
+
+Most edges are too rare to matter. A first pass counts runs by hash and marks the frequent ones in a filter of fixed
+size; a run that isn't marked counts as if its piece ended before it got rare, which changes no frequent count.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from roomflow.llm.word_runs import words_of
 from roomflow.session import scratch_path, ship_package, written
 
 LONGEST = 4
 MIN_COUNT = 30
 #: A phrase is dropped if a longer one has at least so many in 100 of its occurrences.
 COMPACT_FROM = 80
-#: Different runs that a task counts before it passes them on.
-HELD_RUNS = 400_000
+#: Bytes of text whose runs a task counts together.
+BLOCK_BYTES = 16 << 20
+#: Leading bits of a hash that name its bit in the filter, and those that name the range it is counted in.
+FILTER_BITS = 28
+RANGE_BITS = 10
+#: Bits of a hash that are counted; fewer take less room, and those that share them only pass the filter together.
+COUNTED_BITS = 44
+
 
-_PIECE_END = re.compile(r"[.,;:!?\n-\r]+")
-_WORD = re.compile(r"[^ \t]+")
+def _packed(numbers: np.ndarray) -> bytes:
+    """Sorted numbers as compressed differences, low bytes first."""
+    return pa.compress(np.diff(numbers, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
 
-def _longest_runs(text: str, counts: Counter) -> None:
-    for piece in _PIECE_END.split(text):
-        words = _WORD.findall(piece)
-        if len(words) >= LONGEST:
-            counts.update(map(" ".join, zip(*(words[k:] for k in range(LONGEST)))))
-        counts.update(" ".join(words[-k:]) for k in range(1, min(LONGEST, len(words) + 1)))
+def _unpacked(packed: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * n, "zstd", asbytes=True), np.uint8).reshape(8, n)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
 
 
-def edges(documents: DataFrame, group: str = "lang", text: str = "text") -> DataFrame:
-    """How often each run of words starts in each group, counted by task: `group`, `phrase`, `n`.
+def frequent_runs(documents: DataFrame, text: str = "text", min_count: int = MIN_COUNT) -> np.ndarray:
+    """A filter of 2**FILTER_BITS bits that marks every run of 2 to LONGEST words found at least min_count times.
 
-    A-Z are lower-cased. Texts are cut into pieces at .,;:!? and line ends, and pieces into words at blanks and tabs.
+    Other runs pass only where they share a bit with a marked one. The larger the corpus, the more do.
     """
     ship_package(documents.sparkSession)
-    source = documents.select(F.col(group).cast("string").alias("group"), F.col(text).cast("binary").alias("text"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str | None, Counter] = {}
 
-        def passed_on() -> Iterator[pa.RecordBatch]:
-            for name, counts in held.items():
-                yield pa.RecordBatch.from_arrays([pa.array([name] * len(counts), pa.string()), pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())],
-                                                 names=["group", "phrase", "n"])
-            held.clear()
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in words_of(batch.column("text"), BLOCK_BYTES):
+                found = np.sort(np.concatenate([h for _, _, h in words.hashes(LONGEST)]) >> np.uint64(64 - COUNTED_BITS))
+                own, first = np.unique(found >> np.uint64(COUNTED_BITS - RANGE_BITS), return_index=True)
+                parts = np.split(found, first[1:]) if len(own) else []
+                yield pa.RecordBatch.from_arrays([pa.array(own.astype(np.int32)), pa.array([len(x) for x in parts], pa.int32()), pa.array(map(_packed, parts), pa.binary())],
+                                                 names=["range", "n", "hashes"])
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for number, parts in groupby(rows, key=lambda row: row[0]):
+            found, often = np.unique(np.concatenate([_unpacked(hashes, n) for _, n, hashes in parts]), return_counts=True)
+            bits = np.zeros(1 << (FILTER_BITS - RANGE_BITS), bool)
+            bits[(found[often >= min_count] >> np.uint64(COUNTED_BITS - FILTER_BITS)) & np.uint64(len(bits) - 1)] = True
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([pa.compress(np.packbits(bits).tobytes(), "zstd", asbytes=True)])], names=["range", "bits"])
+
+    ranges = documents.select(F.col(text).alias("text")).mapInArrow(hashed, "range int, n int, hashes binary").repartition("range").sortWithinPartitions("range")
+    size = 1 << (FILTER_BITS - RANGE_BITS - 3)
+    marks = np.zeros((1 << RANGE_BITS, size), np.uint8)
+    for row in ranges.mapInArrow(marked, "range int, bits binary").toLocalIterator():  # 2**FILTER_BITS bits in all
+        marks[row.range] = np.frombuffer(pa.decompress(row.bits, size, "zstd", asbytes=True), np.uint8)
+    return marks.ravel()
+
+
+def edges(documents: DataFrame, marks: np.ndarray, group: str = "lang", text: str = "text") -> DataFrame:
+    """How often each run of words starts in each group, counted by block: `group`, `phrase`, `n`.
+
+    Runs have LONGEST words, or end with their piece or before they get too rare to be marked. A-Z are lower-cased. Texts
+    are cut into pieces at .,;:!? and line ends, and pieces into words at blanks and tabs.
+    """
+    ship_package(documents.sparkSession)
+    sent = documents.sparkSession.sparkContext.broadcast(marks)
+    source = documents.select(F.col(group).cast("string").alias("group"), F.col(text).alias("text"))
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch.column("group").to_pylist(), batch.column("text")):
-                _longest_runs((content.as_py() or b"").lower().decode(), held.setdefault(name, Counter()))
-                if sum(map(len, held.values())) >= HELD_RUNS:
-                    yield from passed_on()
-        yield from passed_on()
+            names = batch.column("group")
+            for name in names.unique():
+                own = batch.column("text").filter(pc.equal(names, name)) if name.is_valid else batch.column("text").filter(names.is_null())
+                for words in words_of(own, BLOCK_BYTES):
+                    size = np.minimum(words.left, 1)
+                    for n, at, hashes in words.hashes(LONGEST):
+                        bit = hashes >> np.uint64(64 - FILTER_BITS)
+                        on = (sent.value[bit >> np.uint64(3)] >> (7 - (bit & np.uint64(7))).astype(np.uint8)) & 1 == 1
+                        size[at[on & (size[at] == n - 1)]] = n
+                    for phrases, often in words.counts(size):
+                        yield pa.RecordBatch.from_arrays([pa.array([name.as_py()] * len(often), pa.string()), phrases, pa.array(often)], names=["group", "phrase", "n"])
 
     return source.mapInArrow(count, "group string, phrase string, n long")
 
@@ -133,7 +174,7 @@ def collocations(documents: DataFrame, top: int, group: str = "lang", text: str
     count each time; other columns are ignored; without frequent phrases there are no rows.
     """
     named = documents.select(F.coalesce(F.col(group).cast("string"), F.lit("und")).alias("group"), F.col(text).alias("text"))
-    phrases = written(frequent_phrases(edges(named, "group"), min_count), scratch_path(documents.sparkSession, "phrases"))
+    phrases = written(frequent_phrases(edges(named, frequent_runs(named, "text", min_count), "group"), min_count), scratch_path(documents.sparkSession, "phrases"))
     found = scored(compacted(phrases.where(_size() > 1)), phrases)
     order = Window.partitionBy("group").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)

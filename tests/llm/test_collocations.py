@@ -33,9 +33,12 @@ def expected(rows, top, least):
     return sorted(out)
 
 
-@pytest.mark.parametrize("held", [5, 400_000])
-def test_equals_counting_every_run(spark, monkeypatch, held):
-    monkeypatch.setattr(collocations, "HELD_RUNS", held)
+@pytest.mark.parametrize("block, bits", [(200, 11), (16 << 20, 28)])
+def test_equals_counting_every_run(spark, monkeypatch, block, bits):
+    """Also in small blocks, and with a filter so small that rare runs pass it."""
+    monkeypatch.setattr(collocations, "BLOCK_BYTES", block)
+    monkeypatch.setattr(collocations, "FILTER_BITS", bits)
+    monkeypatch.setattr(collocations, "RANGE_BITS", min(10, bits - 3))
     draw = random.Random(3)
     words = ["New", "york", "city", "hall", "É", "é", "x y", "a|b", "the", "of", "漢字"]
     rows = [(draw.choice(["en", "fr", None]), "".join(draw.choice(words) + draw.choice([" ", " ", " ", "  ", "\t", ". ", ",", "\n"]) for _ in range(40))) for _ in range(60)]
