@@ -160,15 +160,30 @@ def standardize_by_room(rows: DataFrame, features: list[str]) -> DataFrame:
     return j.select(*rows.columns, F.array(*zs).alias("z"))
 
 
-def isolation_fitter(n_trees: int = 200, sample_size: int = 256, seed: int = 42):
+def tree_samples(rows: DataFrame, n_trees: int = 200, sample_size: int = 256, seed: int = 42) -> DataFrame:
+    """For each room and tree the `sample_size` rows with the smallest seeded hashes, as (room_id, ts, z, tree).
+
+    Every row of a room can be drawn. A hash below twice the expected limit lets a row try for a tree, so a room adds
+    about twice its samples to the ranking, however many rows it has.
+    """
+    sizes = rows.groupBy("room_id").agg(F.count(F.lit(1)).alias("_n"))
+    chance = lambda tree: F.pmod(F.xxhash64(F.lit(seed), tree, F.col("room_id"), F.col("ts")), F.lit(1 << 40)) / float(1 << 40)
+    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda tree: chance(tree) * F.col("_n") < 2 * sample_size)
+    tried = rows.join(sizes, "room_id").select("room_id", "ts", "z", F.explode(trees).alias("tree"))
+    order = Window.partitionBy("room_id", "tree").orderBy(chance(F.col("tree")), "ts")
+    return tried.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= sample_size).drop("_rank")
+
+
+def isolation_fitter(seed: int = 42):
+    """Fits one isolation tree on the rows of each `tree` of a room."""
     def fit(pdf: pd.DataFrame):
         x, used = _x(pdf)
         if len(pdf) < 2 or len(used) == 0:
             return "skipped", None
-        x = x[:, used]
+        order = np.lexsort((pdf["ts"], pdf["tree"]))
+        _, first = np.unique(pdf["tree"].to_numpy()[order], return_index=True)
+        samples = np.split(x[:, used][order], first[1:])
         gen = learners.rng(seed, "isolation", int(pdf["room_id"].iloc[0]))
-        k = min(sample_size, len(pdf))
-        samples = [x[gen.choice(len(pdf), k, replace=False)] for _ in range(n_trees)]
         return "ok", {"kind": np.array("isolation"), "used": used, **learners.isolation_forest_fit(samples, gen)}
 
     return fit
@@ -202,9 +217,22 @@ def flag_top_share(scored: DataFrame, share: float = 0.05) -> DataFrame:
         "is_anomaly", F.coalesce(F.col("anomaly_score") >= F.col("_q"), F.lit(False))).drop("_q")
 
 
-def permutation_scores(features: list[str], truth: str, positive: str, repeats: int = 10, seed: int = 42):
-    """Per room-week block: confusion counts of the positive class with each feature
-    shuffled within the block, per repeat; repeat 0 is the unshuffled baseline."""
+def with_donors(rows: DataFrame, repeats: int = 10, seed: int = 42) -> DataFrame:
+    """The rows with `donors`: for each repeat the vector `z` of another row of the same room, each row's used once.
+
+    A repeat puts a room's rows in the order of a seeded hash and gives each the next one's vector, the last one the
+    first one's, so values are shuffled over all of a room's rows.
+    """
+    donors = []
+    for r in range(repeats):
+        order = Window.partitionBy("room_id").orderBy(F.xxhash64(F.lit(seed), F.lit(r), F.col("ts")), "ts")
+        donors.append(F.coalesce(F.lead("z").over(order), F.first("z").over(order)))
+    return rows.withColumn("donors", F.array(*donors))
+
+
+def permutation_scores(features: list[str], truth: str, positive: str):
+    """Per room-week block: confusion counts of the positive class with each feature taken from the rows' donors,
+    per repeat; repeat 0 is the unshuffled baseline."""
 
     def score(pdf: pd.DataFrame, found: list) -> pd.DataFrame:
         cols = ["room_id", "feature", "repeat", "tp", "fp", "fn"]
@@ -215,7 +243,7 @@ def permutation_scores(features: list[str], truth: str, positive: str, repeats:
         x = models.matrix(pdf)[:, m["used"]]
         y = (pdf[truth].astype(str) == positive).to_numpy()
         room = int(pdf["room_id"].iloc[0])
-        gen = learners.rng(seed, "permutation", room, str(pdf["ts"].min()))
+        donors = np.array([np.stack(d) for d in pdf["donors"]], dtype=float)[:, :, m["used"]]
         out = []
 
         def counts(xx):
@@ -224,10 +252,10 @@ def permutation_scores(features: list[str], truth: str, positive: str, repeats:
 
         out.append((room, "", 0, *counts(x)))
         for j, f in enumerate(m["used"]):
-            for r in range(1, repeats + 1):
+            for r in range(donors.shape[1]):
                 xx = x.copy()
-                xx[:, j] = gen.permutation(xx[:, j])
-                out.append((room, features[int(f)], r, *counts(xx)))
+                xx[:, j] = donors[:, r, j]
+                out.append((room, features[int(f)], r + 1, *counts(xx)))
         return pd.DataFrame(out, columns=cols)
 
     return score
