@@ -12,6 +12,7 @@ import base64
 from array import array
 from collections.abc import Iterator
 from itertools import count
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from roomflow.llm.text_arrays import span_hashes, text_slices
 from roomflow.llm.word_splits import SPLIT_PATTERN, word_starts
-from roomflow.session import scratch_path, ship_package, written
+from roomflow.session import scratch_path, ship_package
 
 #: Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
 #: Words whose ids a task remembers before it starts afresh.
 REMEMBERED = 500_000
 
@@ -47,6 +48,27 @@ def _unpack(packed: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
+def _pack_words(words: pa.Array) -> tuple[bytes, bytes]:
+    """The number of bytes of each word, and all their bytes, both compressed."""
+    spelling, ends = _spelled(words)
+    return _pack(np.diff(ends)), pa.compress(spelling.tobytes(), "zstd", asbytes=True) if len(spelling) else b""
+
+
+def _unpack_words(n: int, lengths: bytes, spelling: bytes) -> pa.Array:
+    sizes = _unpack(lengths, n)
+    total = int(sizes.sum())
+    return _listed(pa.decompress(spelling, total, "zstd", asbytes=True) if total else b"", sizes)
+
+
+def _in_buckets(rows: DataFrame, column: str, buckets: int) -> DataFrame:
+    """A written copy of the rows, dealt by a column, so that a join on it needn't move them again."""
+    name = f"word_blocks_{uuid4().hex}"
+    rows.write.bucketBy(buckets, column).option("path", scratch_path(rows.sparkSession, "word-blocks")).saveAsTable(name)
+    table = rows.sparkSession.table(name)
+    rows.sparkSession.sql(f"DROP TABLE {name}")  # forgets the name; the files of a table with a path of its own stay
+    return table
+
+
 def _listed(spelling: bytes, sizes: np.ndarray) -> pa.Array:
     """Words from their bytes, one after the other, and the number of bytes of each."""
     ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
@@ -100,33 +122,35 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id"
         for batch in batches:
             for first, end, _, _ in text_slices(batch.column("text"), BLOCK_BYTES):
                 sizes, places, words = _block(batch.column("text").slice(first, end - first))
-                spelling, ends = _spelled(words)
+                lengths, spelling = _pack_words(words)
                 ids = batch.column("id").slice(first, end - first)
                 yield _record({
                     "block": pa.array([next(number)]), "ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), "sizes": pa.array([sizes], pa.list_(pa.int32())),
-                    "places": pa.array([_pack(places)]), "n": pa.array([len(words)], pa.int32()), "lengths": pa.array([_pack(np.diff(ends))]), "words": pa.array([spelling.tobytes()])})
+                    "places": pa.array([_pack(places)]), "n": pa.array([len(words)], pa.int32()), "lengths": pa.array([lengths]), "words": pa.array([spelling])})
+                del places, words, lengths, spelling
                 pa.default_memory_pool().release_unused()  # a waiting worker would keep it
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, n, lengths, spelling in (row for batch in batches for row in zip(*batch.columns)):
-            words = _listed(spelling.as_py(), _unpack(lengths.as_py(), n.as_py()))
+            words = _unpack_words(n.as_py(), lengths.as_py(), spelling.as_py())
             data, ends = _spelled(words)
             part = (span_hashes(data, ends[:-1], ends[1:]) % np.uint64(parts)).astype(np.int32)
             order = np.argsort(part, kind="stable")
             own, first = np.unique(part[order], return_index=True)
             bounds = np.append(first, len(part))
             steps = [_pack(np.diff(order[a:b], prepend=0)) for a, b in zip(bounds[:-1], bounds[1:])]
+            packed = [_pack_words(words.take(pa.array(order[a:b]))) for a, b in zip(bounds[:-1], bounds[1:])]
             yield _record({"block": pa.array([block.as_py()] * len(own), pa.int64()), "part": pa.array(own, pa.int32()), "steps": pa.array(steps, pa.binary()),
-                           "words": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), words.take(pa.array(order)))})
+                           "n": pa.array(np.diff(bounds), pa.int32()), "lengths": pa.array([x for x, _ in packed], pa.binary()), "words": pa.array([x for _, x in packed], pa.binary())})
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, bytes] = {}
         encoder = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=sent.value, special_tokens={})
         for batch in batches:
             sizes, tokens = [], []
-            for listed in batch.column("words"):
+            for packed in zip(*(batch.column(c).to_pylist() for c in ("n", "lengths", "words"))):
                 found = []
-                for word in listed.as_py():
+                for word in _unpack_words(*packed).to_pylist():
                     if word not in known:
                         if len(known) >= REMEMBERED:
                             known.clear()
@@ -163,9 +187,9 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id"
                     at = to
 
     # Two scans of the documents could give two orders; one written copy of the blocks serves both ways.
-    blocks = written(source.mapInArrow(cut, f"block long, ids array<{kind}>, sizes array<int>, places binary, n int, lengths binary, words binary"), scratch_path(spark, "word-blocks"))
+    blocks = _in_buckets(source.mapInArrow(cut, f"block long, ids array<{kind}>, sizes array<int>, places binary, n int, lengths binary, words binary"), "block", parts)
     encoded = (
-        blocks.select("block", "n", "lengths", "words").mapInArrow(deal, "block long, part int, steps binary, words array<string>").repartition(parts, "part")
+        blocks.select("block", "n", "lengths", "words").mapInArrow(deal, "block long, part int, steps binary, n int, lengths binary, words binary").repartition(parts, "part")
         .drop("part").mapInArrow(encode_words, "block long, steps binary, n_words int, n_tokens int, sizes binary, tokens binary")
         .groupBy("block").agg(F.collect_list(F.struct("steps", "n_words", "n_tokens", "sizes", "tokens")).alias("lists"))
     )
