@@ -25,9 +25,9 @@ from roomflow.llm.word_splits import SPLIT_PATTERN, word_starts
 from roomflow.session import scratch_path, ship_package
 
 #: Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 #: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -133,8 +133,8 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id"
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, n, lengths, spelling in (row for batch in batches for row in zip(*batch.columns)):
             words = _unpack_words(n.as_py(), lengths.as_py(), spelling.as_py())
-            data, ends = _spelled(words)
-            part = (span_hashes(data, ends[:-1], ends[1:]) % np.uint64(parts)).astype(np.int32)
+            hashes = [span_hashes(data, ends[:-1], ends[1:]) for _, _, data, ends in text_slices(words)]
+            part = (np.concatenate([np.zeros(0, np.uint64), *hashes]) % np.uint64(parts)).astype(np.int32)
             order = np.argsort(part, kind="stable")
             own, first = np.unique(part[order], return_index=True)
             bounds = np.append(first, len(part))
