@@ -63,7 +63,8 @@ def _unpack_words(n: int, lengths: bytes, spelling: bytes) -> pa.Array:
 def _in_buckets(rows: DataFrame, column: str, buckets: int) -> DataFrame:
     """A written copy of the rows, dealt by a column, so that a join on it needn't move them again."""
     name = f"word_blocks_{uuid4().hex}"
-    rows.write.bucketBy(buckets, column).option("path", scratch_path(rows.sparkSession, "word-blocks")).saveAsTable(name)
+    # What is in the rows is compressed already.
+    rows.write.bucketBy(buckets, column).option("compression", "uncompressed").option("path", scratch_path(rows.sparkSession, "word-blocks")).saveAsTable(name)
     table = rows.sparkSession.table(name)
     rows.sparkSession.sql(f"DROP TABLE {name}")  # forgets the name; the files of a table with a path of its own stay
     return table
