@@ -271,7 +271,8 @@ def anomaly_feature_bank(minute: DataFrame, rms: DataFrame | None) -> DataFrame:
     return m.select("room_id", "ts", *ANOMALY_BASE[:4], *ANOMALY_BASE[4:], *ANOMALY_VIBRATION)
 
 
-# Columns that are labels, label bookkeeping or predictions, never model inputs.
+# Columns that are labels, label bookkeeping or predictions, never model inputs; nor is the bucket width, which is the
+# same in all rows of a room and so tells the room's model nothing.
 NON_FEATURE_COLUMNS = {
     "room_id", "bucket_minutes", "label_low", "label_mid", "label_high", "label_weight", "has_pseudo_label",
     "sensor_stable", "confidence_rank", "interval_width", "source_priority", "residual", "residual_pred",
