@@ -1,16 +1,16 @@
 """Temporal, behavioural and anomaly feature banks over regular sensor series.
 
 All frames count rows, never time, and look only at the current and earlier
-rows of a room. Offsets that depend on a room's bucket width are read from one
-bounded trailing array per row (at most `max_steps` + 1 entries), so a single
-window pass serves every width without one plan branch per room.
+rows of a room. Where the number of rows depends on a room's bucket width,
+rows are ordered by a position scaled so that one fixed range holds that many
+rows in every room. Long windows are merged from shorter ones.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roomflow.functions.expressions import mean_non_null
@@ -40,10 +40,6 @@ def steps(minutes: int, width: F.Column) -> F.Column:
     return F.greatest(F.bround(F.lit(float(minutes)) / width, 0).cast("int"), F.lit(1))
 
 
-def _max_steps(requested_minutes: int, minutes) -> int:
-    return max(1, max(int(round(m / requested_minutes)) for m in minutes) + 1)
-
-
 def _w():
     return Window.partitionBy("room_id").orderBy("ts")
 
@@ -57,57 +53,14 @@ def change_columns(signals=TEMPORAL_SIGNALS) -> list[F.Column]:
     return out
 
 
-def _trailing(signals, k: int) -> F.Column:
-    """Array of the current and k previous rows as structs of the signals."""
-    return F.collect_list(F.struct(*[F.col(s) for s in signals])).over(_w().rowsBetween(-k, 0))
-
-
-def _lag_from(arr: str, s: str, n: F.Column) -> F.Column:
-    # the row n back is at 0-based index size - 1 - n
-    return F.get(F.col(arr), F.size(arr) - 1 - n)[s]
-
-
-def _last_n(arr: str, s: str, n: F.Column) -> F.Column:
-    """Values of the last n rows (fewer at the start), positions kept, as (x, y) structs."""
-    size = F.size(arr)
-    start = F.greatest(size - n + 1, F.lit(1))
-    sub = F.slice(F.col(arr), start, F.least(n, size))
-    return F.transform(sub, lambda e, i: F.struct(i.cast("double").alias("x"), e[s].alias("y")))
-
-
-def _moments(pts: F.Column, shift: F.Column) -> F.Column:
-    """One pass over the frame's (x, y) points with y present: count and the sums
-    needed for mean, sample std and least-squares slope. y is shifted by the
-    current value to keep the sums small."""
-    zero = F.lit(0.0)
-    init = F.struct(zero.alias("n"), zero.alias("sy"), zero.alias("syy"), zero.alias("sx"), zero.alias("sxx"),
-                    zero.alias("sxy"))
-
-    def step(acc, p):
-        y = p["y"] - shift
-        x = p["x"]
-        return F.when(p["y"].isNull(), acc).otherwise(F.struct(
-            (acc["n"] + 1).alias("n"), (acc["sy"] + y).alias("sy"), (acc["syy"] + y * y).alias("syy"),
-            (acc["sx"] + x).alias("sx"), (acc["sxx"] + x * x).alias("sxx"), (acc["sxy"] + x * y).alias("sxy")))
-
-    return F.aggregate(pts, init, step)
-
-
-def _mean_from(m: F.Column, shift: F.Column) -> F.Column:
-    return F.when(m["n"] > 0, m["sy"] / m["n"] + shift)
+#: Length of every scaled window: a multiple of each number of rows that up to 30 minutes can hold.
+SPAN = math.lcm(*range(1, 31))
 
 
-def _std_from(m: F.Column) -> F.Column:
-    n = m["n"]
-    var = (m["syy"] - m["sy"] * m["sy"] / n) / (n - 1)
-    return F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
-
-
-def _slope_from(m: F.Column, width: F.Column) -> F.Column:
-    n = m["n"]
-    sxx = m["sxx"] - m["sx"] * m["sx"] / n
-    sxy = m["sxy"] - m["sx"] * m["sy"] / n
-    return F.when((n >= 2) & (sxx > 1e-12), sxy / sxx / width)
+def _scaled(minutes: int) -> WindowSpec:
+    """A room's rows by time, at a distance such that steps(minutes) of them cover SPAN."""
+    per_row = F.expr(f"{SPAN}L div _steps_{minutes}")
+    return Window.partitionBy("room_id").orderBy(F.col("_row") * per_row)
 
 
 def calendar_columns(ts: str = "ts") -> list[F.Column]:
@@ -125,54 +78,40 @@ def rolling_feature_names(signals=TEMPORAL_SIGNALS, rolling=ROLLING_MINUTES, kin
     return [f"{s}_{k}_{m}m" for s in signals for m in rolling for k in kinds]
 
 
-def temporal_features(frames: DataFrame, requested_minutes: int = 5, lags=LAG_MINUTES, rolling=ROLLING_MINUTES,
+def temporal_features(frames: DataFrame, lags=LAG_MINUTES, rolling=ROLLING_MINUTES,
                       parts=("change", "lag", "rolling", "interaction", "calendar"),
                       rolling_kinds=("roll_mean", "roll_std", "slope")) -> DataFrame:
     """Past-looking features of the ten signals, per room in time order.
 
-    `requested_minutes` is the smallest bucket width any room can have; it
-    bounds how many rows back a feature can reach.
+    Lags and windows may span up to 30 minutes; rooms may have any bucket width of a minute or more. Lags before a
+    room's first row are null, and windows there use the rows they have. Nulls are skipped; means need one value,
+    standard deviations and slopes two.
     """
     f = conform_sensor_frame(frames)
     width = F.col("bucket_minutes")
-    k = _max_steps(requested_minutes, list(lags) + list(rolling))
-    f = f.withColumn("_arr", _trailing(TEMPORAL_SIGNALS, k))
-    cols = []
-    if "change" in parts:
-        cols += change_columns()
-    moments = []
-    for s in TEMPORAL_SIGNALS:
-        if "lag" in parts:
-            for m in lags:
-                cols.append(_lag_from("_arr", s, steps(m, width)).alias(f"{s}_lag_{m}m"))
-        if "rolling" in parts:
-            for m in rolling:
-                shift = F.coalesce(F.col(s), F.lit(0.0))
-                moments.append(_moments(_last_n("_arr", s, steps(m, width)), shift).alias(f"_m_{s}_{m}"))
-    base = [c for c in f.columns if c != "_arr"]
-    f = f.select(*base, *cols, *moments)
-    cols = []
+    used = sorted({*(lags if "lag" in parts else ()), *(rolling if "rolling" in parts else ())})
+    own = f.columns
+    f = f.select("*", F.row_number().over(_w()).cast("bigint").alias("_row"),
+                 *[steps(m, width).alias(f"_steps_{m}") for m in used])
+    cols = change_columns() if "change" in parts else []
+    for s in TEMPORAL_SIGNALS if "lag" in parts else []:
+        cols += [F.max(s).over(_scaled(m).rangeBetween(-SPAN, -SPAN)).alias(f"{s}_lag_{m}m") for m in lags]
+    minutes = F.col("_row") * width.cast("double")
     for s in TEMPORAL_SIGNALS if "rolling" in parts else []:
+        kinds = {"roll_mean": F.avg(s), "roll_std": F.stddev_samp(s), "slope": F.regr_slope(F.col(s), minutes)}
         for m in rolling:
-            mo = F.col(f"_m_{s}_{m}")
-            shift = F.coalesce(F.col(s), F.lit(0.0))
-            if "roll_mean" in rolling_kinds:
-                cols.append(_mean_from(mo, shift).alias(f"{s}_roll_mean_{m}m"))
-            if "roll_std" in rolling_kinds:
-                cols.append(_std_from(mo).alias(f"{s}_roll_std_{m}m"))
-            if "slope" in rolling_kinds:
-                cols.append(_slope_from(mo, width.cast("double")).alias(f"{s}_slope_{m}m"))
+            last = _scaled(m).rangeBetween(1 - SPAN, Window.currentRow)
+            cols += [kinds[k].over(last).alias(f"{s}_{k}_{m}m") for k in kinds if k in rolling_kinds]
     if "interaction" in parts:
         cols += [(F.col(a) * F.col(b)).alias(n) for n, (a, b) in INTERACTIONS.items()]
     if "calendar" in parts:
         cols += calendar_columns()
-    keep = [c for c in f.columns if not c.startswith("_m_")]
-    return f.select(*keep, *cols)
+    return f.select(*own, *cols)
 
 
-def temporal_feature_bank(frames: DataFrame, class_flag: DataFrame | None, requested_minutes: int = 5) -> DataFrame:
+def temporal_feature_bank(frames: DataFrame, class_flag: DataFrame | None) -> DataFrame:
     """Sensor frame plus all temporal features and the class-time flag."""
-    bank = temporal_features(frames, requested_minutes)
+    bank = temporal_features(frames)
     if class_flag is None:
         return bank.withColumn("is_class_time", F.lit(None).cast("double"))
     flag = class_flag.select("room_id", "ts", F.col("class_time").alias("is_class_time"))
@@ -181,29 +120,56 @@ def temporal_feature_bank(frames: DataFrame, class_flag: DataFrame | None, reque
 
 # Behavioural (one-minute) features: source column -> short name.
 BEHAVIOR_SIGNALS = {"co2_ppm": "co2", "flow_cfm": "air_flow", "temp_f": "temperature", "humidity_pct": "humidity"}
-BEHAVIOR_WINDOWS = (5, 15, 30, 60)
+#: Rows of each rolling window, with the shorter windows side by side that make it up.
+BEHAVIOR_WINDOWS = {5: None, 15: (5, 3), 30: (15, 2), 60: (30, 2)}
+
+
+def _merged(name: str, part: int, times: int) -> dict[str, F.Column]:
+    """Mean, squared deviations, maximum and minimum of `times` full windows of `part` rows that follow each other.
+
+    Null unless all of them are full. Deviations are merged through the means, so no digits are lost to large sums.
+    """
+    def at(kind: str) -> list[F.Column]:
+        return [F.lag(f"_{name}_{kind}{part}", i * part).over(_w()) if i else F.col(f"_{name}_{kind}{part}") for i in range(times)]
+
+    means = at("mean")
+    mean = sum(means[1:], means[0]) / times
+    between = [(m - mean) * (m - mean) * part for m in means]
+    parts = at("dev") + between
+    full = mean.isNotNull()
+    return {"mean": mean, "dev": sum(parts[1:], parts[0]), "max": F.when(full, F.greatest(*at("max"))),
+            "min": F.when(full, F.least(*at("min")))}
 
 
 def behavior_feature_bank(minute: DataFrame) -> DataFrame:
     """Full-window rolling statistics, ranges, differences, lags, CO2 acceleration and
     airflow ratio on the one-minute series; rows with any missing feature are dropped."""
     w = _w()
+    names = list(BEHAVIOR_SIGNALS.values())
     m = minute.select("room_id", "ts", *[F.col(c).alias(n) for c, n in BEHAVIOR_SIGNALS.items()])
+    for size, made_of in BEHAVIOR_WINDOWS.items():
+        fr = w.rowsBetween(1 - size, 0)
+        cols = []
+        for n in names:
+            if made_of:
+                stats = _merged(n, *made_of)
+            else:
+                full = F.count(n).over(fr) == size
+                stats = {"mean": F.avg(n).over(fr), "dev": F.var_pop(n).over(fr) * size, "max": F.max(n).over(fr), "min": F.min(n).over(fr)}
+                stats = {k: F.when(full, c) for k, c in stats.items()}
+            cols += [c.alias(f"_{n}_{k}{size}") for k, c in stats.items()]
+        m = m.select("*", *cols)
     cols = []
-    names = list(BEHAVIOR_SIGNALS.values())
     for n in names:
         for size in BEHAVIOR_WINDOWS:
-            fr = w.rowsBetween(-(size - 1), 0)
-            full = F.count(n).over(fr) == size
-            cols.append(F.when(full, F.avg(n).over(fr)).alias(f"{n}_roll{size}_mean"))
-            cols.append(F.when(full, F.stddev_samp(n).over(fr)).alias(f"{n}_roll{size}_std"))
+            cols.append(F.col(f"_{n}_mean{size}").alias(f"{n}_roll{size}_mean"))
+            cols.append(F.sqrt(F.col(f"_{n}_dev{size}") / (size - 1)).alias(f"{n}_roll{size}_std"))
     for n in names:
-        fr = w.rowsBetween(-29, 0)
-        cols.append(F.when(F.count(n).over(fr) == 30, F.max(n).over(fr) - F.min(n).over(fr)).alias(f"{n}_range30"))
+        cols.append((F.col(f"_{n}_max30") - F.col(f"_{n}_min30")).alias(f"{n}_range30"))
         cols.append((F.col(n) - F.lag(n).over(w)).alias(f"{n}_diff"))
         cols.append(F.lag(n, 5).over(w).alias(f"{n}_lag5"))
         cols.append(F.lag(n, 15).over(w).alias(f"{n}_lag15"))
-    b = m.select("*", *cols)
+    b = m.select("room_id", "ts", *names, *cols)
     b = b.select("*", (F.col("co2_diff") - F.lag("co2_diff").over(w)).alias("co2_acceleration"),
                  F.try_divide(F.col("air_flow"), F.col("air_flow_roll30_mean")).alias("airflow_ratio"))
     return b.dropna(subset=[c for c in b.columns if c not in ("room_id", "ts")])

@@ -116,6 +116,42 @@ FROM ({BUILD_SENSOR_FRAMES_SQL})
 """
 
 
+def _temporal_sql(columns) -> str:
+    """Features of the ten signals; `columns` gives those of one signal."""
+    every = [c for s in features.TEMPORAL_SIGNALS for c in columns(s)]
+    return f"""
+WITH f AS (SELECT *, CAST(NULL AS DOUBLE) AS voc, flow_cfm AS incoming_air_cfm,
+                  row_number() OVER (PARTITION BY room_id ORDER BY ts) * bucket_minutes AS minutes
+           FROM ({BUILD_SENSOR_FRAMES_SQL}))
+SELECT room_id, ts, {", ".join(every)} FROM f
+"""
+
+
+def _rows_sql(minutes: int) -> str:
+    return f"CAST(greatest(round_even({minutes}.0 / bucket_minutes, 0), 1) AS INTEGER)"
+
+
+def _change_sql(s: str) -> list[str]:
+    prev = f"lag({s}) OVER (PARTITION BY room_id ORDER BY ts)"
+    return [f"{s} - {prev} AS {s}_delta_5m", f"CASE WHEN {prev} <> 0 THEN {s} / {prev} - 1 END AS {s}_pct_change_5m"]
+
+
+def _lag_sql(s: str) -> list[str]:
+    return [f"lag({s}, {_rows_sql(m)}) OVER (PARTITION BY room_id ORDER BY ts) AS {s}_lag_{m}m" for m in features.LAG_MINUTES]
+
+
+def _slope_sql(s: str) -> list[str]:
+    frames = {m: f"OVER (PARTITION BY room_id ORDER BY ts ROWS BETWEEN {_rows_sql(m)} - 1 PRECEDING AND CURRENT ROW)"
+              for m in features.ROLLING_MINUTES}
+    return [f"CASE WHEN count({s}) {w} >= 2 THEN regr_slope({s}, minutes) {w} END AS {s}_slope_{m}m" for m, w in frames.items()]
+
+
+# One-bucket differences and relative changes, lagged copies, and slopes per minute of the ten signals, as DuckDB SQL.
+CHANGE_FEATURES_SQL = _temporal_sql(_change_sql)
+LAG_FEATURES_SQL = _temporal_sql(_lag_sql)
+ROLLING_SLOPE_SQL = _temporal_sql(_slope_sql)
+
+
 def change_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-bucket differences and relative changes of the ten signals."""
     f = features.temporal_features(sensor_frames(spark, data_dir), parts=("change",))
