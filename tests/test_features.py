@@ -78,3 +78,20 @@ def test_rolling_statistics_of_a_constant_stretch_after_large_values(spark):
         assert last[-1][f"co2_roll{size}_std"] == pytest.approx(0, abs=1e-12)
         assert last[0][f"co2_roll{size}_std"] == pytest.approx(np.std(series[60 - size:60], ddof=1))
     assert last[-1].co2_range30 == 0 and last[0].co2_range30 == 2e7
+
+
+def test_imputed_and_standardized_by_labelled_rows(spark):
+    """Only labelled rows give the median, mean and deviation; a feature without labelled values is left out."""
+    start = datetime.datetime(2024, 1, 1)
+    co2, labelled = [1.0, 2.0, 4.0, 9.0, None, None, 50.0], [True, True, True, True, True, False, False]
+    rows = [(1, start + datetime.timedelta(minutes=i), flag, v, None if flag else 3.0, 6.0) for i, (v, flag) in enumerate(zip(co2, labelled))]
+    frame = spark.createDataFrame(rows, "room_id long, ts timestamp_ntz, has_pseudo_label boolean, co2 double, late double, even double")
+    usable = F.select_features(frame, ["co2", "late", "even"])
+    assert {r.feature: (r.usable, r.non_null) for r in usable.collect()} == {"co2": (True, 4), "late": (False, 0), "even": (True, 5)}
+    filled = F.median_impute(F.long_features(frame, ["co2", "late", "even"]), usable)
+    found = {f: [(r.filled_value, r.imputed) for r in filled.where(filled.feature == f).orderBy("ts").collect()] for f in ("co2", "late", "even")}
+    assert found == {"co2": [(3.0 if v is None else v, v is None) for v in co2], "late": [], "even": [(6.0, False)] * 7}
+    z = {f: [r.z for r in F.standardize(filled).where(filled.feature == f).orderBy("ts").collect()] for f in ("co2", "even")}
+    train = [1.0, 2.0, 4.0, 9.0, 3.0]
+    assert z["co2"] == pytest.approx([(v - np.mean(train)) / np.std(train) for v in [*train, 3.0, 50.0]])
+    assert z["even"] == [0.0] * 7
