@@ -88,12 +88,13 @@ def sampled_rows(rows: DataFrame, keys: list[str], max_rows: int, seed: int = 42
 
 def fit_by_group(train: DataFrame, keys: list[str], fit: Callable[[pd.DataFrame], tuple[str, dict | None]],
                  columns: list[str]) -> DataFrame:
-    """One model row per group: `fit(pdf)` returns (status, model arrays or None)."""
+    """One model row per group: `fit(pdf)` returns (status, model arrays or None). Rows come sorted by `ts`, so a fit's random
+    draws don't depend on how Spark delivers them."""
     key_schema = ", ".join(f"{k} {dict(train.dtypes)[k]}" for k in keys)
     schema = f"{key_schema}, status string, n_train bigint, model binary"
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        status, model = fit(pdf)
+        status, model = fit(pdf.sort_values("ts", ignore_index=True))
         row = {k: pdf[k].iloc[0] for k in keys}
         row.update(status=status, n_train=len(pdf), model=learners.to_bytes(model) if model else None)
         return pd.DataFrame([row])

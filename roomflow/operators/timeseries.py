@@ -6,6 +6,8 @@ final), so windows only ever see bucketed series, never raw readings.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +38,7 @@ STABILITY_LIMITS = {"co2_slope_ppm": 25.0, "flow_pct_change": 0.12, "temp_delta_
                     "humidity_delta_pct": 3.0}
 
 MICROS_PER_MINUTE = 60_000_000
+MINUTES_PER_DAY = 1440
 
 
 def _signal_of(point_col: str, mapping: dict) -> F.Column:
@@ -186,15 +189,18 @@ def resample_mean(clean: DataFrame, width_minutes: int = 5, signals: dict | None
     cols = list(dict.fromkeys(signals.values()))
     sel = (clean.where(F.col("point").isin(list(signals)))
            .select("room_id", "ts", "reading", _signal_of("point", signals).alias("signal")))
-    # Bounds and means both read the per-instant means, written once, so the
-    # raw readings are scanned once.
-    inst_all = materialize(instant_means(sel))
-    bounds = inst_all.groupBy("room_id").agg(F.min("ts").alias("t0"), F.max("ts").alias("t1"))
+    # Every bucket consists of whole cells counted from each day's midnight. So readings shrink to cells before the room's
+    # first day is known, and bounds and means both read these few rows.
+    cell = _midnight_bucket("ts", math.gcd(width_minutes, MINUTES_PER_DAY))
+    cells = materialize(instant_means(sel).groupBy("room_id", "signal", cell.alias("cell")).agg(
+        F.min("ts").alias("t0"), F.max("ts").alias("t1"), F.sum("v").alias("total"), F.count("v").alias("n")))
+    bounds = cells.groupBy("room_id").agg(F.min("t0").alias("t0"), F.max("t1").alias("t1"))
     bounds = bounds.select("room_id", midnight("t0").alias("first_day"),
                            floor_to_bucket("t1", midnight("t0"), width_minutes).alias("last_bucket"))
-    inst = inst_all.join(bounds.select("room_id", "first_day"), "room_id")
-    inst = inst.withColumn("ts", floor_to_bucket("ts", "first_day", width_minutes))
-    means = _pivot_means(inst, ["room_id", "ts"], cols)
+    own = lambda column, c: F.sum(F.when(F.col("signal") == c, F.col(column)))
+    means = cells.join(bounds.select("room_id", "first_day"), "room_id").groupBy(
+        "room_id", floor_to_bucket("cell", "first_day", width_minutes).alias("ts")).agg(
+        *[F.try_divide(own("total", c), own("n", c)).alias(c) for c in cols])
     grid = dense_grid(bounds, width_minutes)
     return grid.join(means, ["room_id", "ts"], "left").select("room_id", "ts", *cols)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomflow.functions.expressions import add_micros, mean_non_null
+from roomflow.operators.timeseries import MICROS_PER_MINUTE
 
 CHANNELS = ["c8_1", "c13_1", "c8_7", "c13_7"]
 BLOCK_SAMPLES = 5000
@@ -41,14 +42,18 @@ def recordings_with_start(recordings: DataFrame) -> DataFrame:
 
 
 def waveform_rms(samples: DataFrame, recordings: DataFrame) -> DataFrame:
-    """RMS per channel and clock minute of each recording (nulls skipped)."""
-    rec = recordings_with_start(recordings)
-    s = samples.join(rec, "recording_id")
-    t = add_micros("rec_start", F.col("sample_idx") * F.lit(100))
-    s = s.withColumn("minute_ts", F.date_trunc("MINUTE", t).cast("timestamp_ntz"))
-    return s.groupBy("recording_id", "room_id", "minute_ts").agg(
+    """RMS per channel and clock minute of each recording (nulls skipped).
+
+    Recordings start on a whole minute, so samples are summed by minute since the start before recordings are joined.
+    """
+    minutes = samples.groupBy("recording_id", F.floor(F.col("sample_idx") * 100 / MICROS_PER_MINUTE).alias("minute")).agg(
         F.count(F.lit(1)).alias("samples"),
-        *[F.sqrt(F.avg(F.col(f"{c}_v") * F.col(f"{c}_v"))).alias(f"{c}_rms") for c in CHANNELS])
+        *[F.sum(F.col(f"{c}_v") * F.col(f"{c}_v")).alias(f"_sq_{c}") for c in CHANNELS],
+        *[F.count(f"{c}_v").alias(f"_n_{c}") for c in CHANNELS])
+    at = add_micros("rec_start", F.col("minute") * F.lit(MICROS_PER_MINUTE)).alias("minute_ts")
+    return minutes.join(recordings_with_start(recordings), "recording_id").groupBy("recording_id", "room_id", at).agg(
+        F.sum("samples").alias("samples"),
+        *[F.sqrt(F.try_divide(F.sum(f"_sq_{c}"), F.sum(f"_n_{c}"))).alias(f"{c}_rms") for c in CHANNELS])
 
 
 def waveform_window_summary(samples: DataFrame, window_seconds: int = 60) -> DataFrame:

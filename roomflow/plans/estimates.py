@@ -8,6 +8,7 @@ from roomflow.operators import physics
 from roomflow.plans.anchors import nearest_samples
 from roomflow.plans.sensing import FUSE_SOURCES_SQL, INTERPOLATE_TIME_SQL, fused_series, minute_series
 from roomflow.plans.vibration import waveform_rms
+from roomflow.session import materialize
 from roomflow.sources.tables import read_table
 
 
@@ -141,15 +142,21 @@ def robust_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
     return physics.robust_minmax(fused_series(spark, data_dir), physics.SIGNAL_SCALES)
 
 
+def _scaled_and_ach(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Scaled signals and the air-change estimate, both from one written copy of the fused series."""
+    fused = materialize(fused_series(spark, data_dir))
+    return (physics.robust_minmax(fused, physics.SIGNAL_SCALES),
+            materialize(physics.ach_occupancy(fused, read_table(spark, data_dir, "rooms"))))
+
+
 def blended_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Air-change estimate blended with a scaled air-quality index, smoothed over three buckets."""
-    return physics.blended_occupancy(robust_minmax(spark, data_dir), ach_occupancy(spark, data_dir))
+    return physics.blended_occupancy(*_scaled_and_ach(spark, data_dir))
 
 
 def sensor_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted sensor intensity score per bucket."""
-    ach = ach_occupancy(spark, data_dir)
-    scaled = robust_minmax(spark, data_dir)
+    scaled, ach = _scaled_and_ach(spark, data_dir)
     return physics.sensor_intensity(scaled, ach, physics.blended_occupancy(scaled, ach))
 
 
@@ -170,6 +177,5 @@ def outdoor_co2_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimator_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed, measured-airflow and blended estimators compared per room."""
-    ach = ach_occupancy(spark, data_dir)
-    blended = physics.blended_occupancy(robust_minmax(spark, data_dir), ach)
-    return physics.estimator_comparison(ach, blended)
+    scaled, ach = _scaled_and_ach(spark, data_dir)
+    return physics.estimator_comparison(ach, physics.blended_occupancy(scaled, ach))

@@ -62,28 +62,35 @@ def scaled(pdf: pd.DataFrame, s: dict) -> pd.DataFrame:
     return pdf.assign(z=list((np.where(np.isnan(x), s["med"], x) - s["mu"]) / s["sd"]))
 
 
-def fold_models(train: DataFrame) -> DataFrame:
-    """One model row per (room, held-out anchor, model), from rows whose `z` holds features as they are."""
-    kinds = F.array(*[F.lit(k) for k in [*REGRESSORS, *BAND_MODELS]])
-    rows = train.withColumn("model", F.explode(kinds))
-    dtypes = dict(rows.dtypes)
-    schema = (f"room_id bigint, anchor_id {dtypes['anchor_id']}, model string, status string, n_train bigint, "
+def fold_models(rows: DataFrame, training: DataFrame, parts: int = 16) -> DataFrame:
+    """One model row per (room, held-out anchor, model), from rows whose `z` holds features as they are.
+
+    `training` names the rows (room_id, ts) that each `anchor_id` trains on. A room's fits are dealt to `parts` groups, and
+    a row goes to each group once with the list of its folds. So it travels `parts` times, however many head counts the room has.
+    """
+    kinds = {**REGRESSORS, **BAND_MODELS}
+    schema = (f"room_id bigint, anchor_id {dict(training.dtypes)['anchor_id']}, model string, status string, n_train bigint, "
               "model_blob binary")
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        kind = pdf["model"].iloc[0]
-        fit = REGRESSORS.get(kind) or BAND_MODELS[kind]
-        scaling = fold_scaling(M.matrix(pdf))
-        sizes = pdf["label_band"].map(pdf["label_band"].value_counts())
-        status, m = fit(scaled(pdf, scaling).assign(band_weight=len(pdf) / (pdf["label_band"].nunique() * sizes)))
-        m = m and {**m, **scaling}
-        return pd.DataFrame([{"room_id": pdf["room_id"].iloc[0], "anchor_id": pdf["anchor_id"].iloc[0],
-                              "model": kind, "status": status, "n_train": len(pdf),
-                              "model_blob": M.learners.to_bytes(m) if m else None}])
-
-    ship_package(train.sparkSession)
-    return rows.select("room_id", "anchor_id", "model", *FOLD_COLUMNS).groupBy(
-        "room_id", "anchor_id", "model").applyInPandas(run, schema)
+        pdf, out = pdf.sort_values("ts", ignore_index=True), []
+        row, anchor = np.repeat(np.arange(len(pdf)), pdf["folds"].map(len)), np.concatenate(pdf["folds"].to_list())
+        fits = [(a, kind) for a in np.unique(anchor) for kind in kinds][int(pdf["part"].iloc[0])::parts]
+        for a, kind in fits:
+            own = pdf.iloc[row[anchor == a]]
+            scaling = fold_scaling(M.matrix(own))
+            sizes = own["label_band"].map(own["label_band"].value_counts())
+            status, m = kinds[kind](scaled(own, scaling).assign(band_weight=len(own) / (own["label_band"].nunique() * sizes)))
+            out.append({"room_id": own["room_id"].iloc[0], "anchor_id": a, "model": kind, "status": status, "n_train": len(own),
+                        "model_blob": M.learners.to_bytes({**m, **scaling}) if m else None})
+        return pd.DataFrame(out, columns=[c.split()[0] for c in schema.split(", ")])
+
+    ship_package(rows.sparkSession)
+    folds = training.groupBy("room_id", "ts").agg(F.collect_set("anchor_id").alias("folds"))
+    dealt = rows.join(folds, ["room_id", "ts"]).select(
+        "room_id", "folds", *FOLD_COLUMNS, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    slots = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    return dealt.repartition(slots, "room_id", "part").groupBy("room_id", "part").applyInPandas(run, schema)
 
 
 def fold_predictions(evaluate: DataFrame, fitted: DataFrame) -> DataFrame:
@@ -122,7 +129,7 @@ def held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
         folds = validation.leave_one_anchor_out_folds(labeled_frames(spark, data_dir), anchors(spark, data_dir))
         d = raw_design(spark, data_dir)
         part = lambda role: folds.where(F.col("role") == role).select("room_id", "anchor_id", "ts")
-        fitted = materialize(fold_models(M.training_rows(d).join(part("train"), ["room_id", "ts"])))
+        fitted = materialize(fold_models(M.training_rows(d), part("train")))
         return fold_predictions(d.join(part("evaluate"), ["room_id", "ts"]), fitted)
     return reuse(spark, ("held_out_predictions", data_dir), build)
 
@@ -239,7 +246,7 @@ def forward_chaining_model_scores(spark: SparkSession, data_dir: str) -> DataFra
     folds = materialize(validation.forward_chaining_folds(lab, anchors(spark, data_dir)))
     part = lambda role: folds.where(F.col("role") == role).select("room_id", "ts", F.col("fold_anchor_id").alias("anchor_id"))
     rows = raw_design(spark, data_dir)
-    fitted = materialize(fold_models(rows.join(part("train"), ["room_id", "ts"])))
+    fitted = materialize(fold_models(rows, part("train")))
     preds = fold_predictions(rows.join(part("validate"), ["room_id", "ts"]), fitted).withColumnRenamed("anchor_id", "fold_anchor_id")
     estimate = F.col("occ_physics_est_smooth")
     baseline = sensor_frames(spark, data_dir).join(folds.where(F.col("role") == "validate"), ["room_id", "ts"]).select(

@@ -1,3 +1,5 @@
+import datetime
+
 import numpy as np
 import pytest
 
@@ -55,3 +57,50 @@ def test_saved_level_models_score_readings_without_a_timetable(spark, small_dir,
     scored = classifiers.score_levels(spark, str(readings), path, "2026-01-31 00:00:00").groupBy("status", "predicted_level").count().collect()
     assert scored and {r.predicted_level for r in scored if r.status == "ok"} <= {"low", "medium", "high"}
     assert any(r.status == "ok" for r in scored)
+
+
+def test_fold_models_train_on_the_rows_of_their_fold(spark):
+    """Two head counts that share some rows, against a direct ridge fit of each fold."""
+    draw, start = np.random.default_rng(4), datetime.datetime(2026, 1, 5)
+    x, noise = draw.normal(size=(30, 3)), draw.normal(size=30)
+    x[5, 1] = np.nan
+    rows = [(1, start + datetime.timedelta(minutes=5 * i), [float(v) for v in x[i]], float(10 + 3 * x[i, 0] + noise[i]), ["3-10", "11-20"][i % 2], 1.0 + i % 3, 4.0)
+            for i in range(30)]
+    design = spark.createDataFrame(rows, "room_id long, ts timestamp_ntz, z array<double>, label_mid double, label_band string, label_weight double, "
+                                   "occ_physics_est_smooth double").repartition(5)
+    folds = {"a": range(0, 20), "b": range(12, 30), "c": range(2)}
+    training = spark.createDataFrame([(1, a, rows[i][1]) for a, own in folds.items() for i in own], "room_id long, anchor_id string, ts timestamp_ntz")
+    found = {(r.anchor_id, r.model): r for r in workflow.fold_models(design, training).collect()}
+    assert set(found) == {(a, m) for a in folds for m in [*workflow.REGRESSORS, *workflow.BAND_MODELS]}
+    assert all(r.n_train == len(folds[a]) and r.status == ("skipped" if a == "c" else "ok") for (a, _), r in found.items())
+    for a in ("a", "b"):
+        own = list(folds[a])
+        s = workflow.fold_scaling(x[own])
+        z = (np.where(np.isnan(x[own]), s["med"], x[own]) - s["mu"]) / s["sd"]
+        intercept, slopes = learners.ridge_fit(z, np.array([rows[i][3] - 4.0 for i in own]), np.array([rows[i][5] for i in own]), 2.0)
+        m = learners.from_bytes(found[a, "ridge"].model_blob)
+        assert np.allclose(m["intercept"], intercept) and np.allclose(m["coef"], slopes)
+
+
+@pytest.mark.parametrize("fit, bands", [
+    (models.ridge_fitter(alpha=1e-6), False), (models.forest_residual_fitter(50), False), (models.boosted_residual_fitter(), False),
+    (models.logistic_band_fitter(), True), (models.forest_band_fitter(50), True), (models.boosted_band_fitter(), True)],
+    ids=["ridge", "forest", "boosted", "logistic_bands", "forest_bands", "boosted_bands"])
+def test_models_learn_what_a_feature_says(spark, fit, bands):
+    """Full rooms have 10 people more than the estimate of 4, others 2 fewer; a room with two labelled rows gets no model."""
+    start, other = datetime.datetime(2026, 1, 5), np.random.default_rng(2).normal(size=80)
+    rows = [(room, start + datetime.timedelta(hours=i), [float(i % 4 == 0), float(other[i])], 14.0 if i % 4 == 0 else 2.0,
+             "11-20" if i % 4 == 0 else "0-2", 1.0, 2.0 if i % 4 == 0 else 2 / 3, 4.0) for room, n in ((1, 80), (2, 2)) for i in range(n)]
+    design = spark.createDataFrame(rows, "room_id long, ts timestamp_ntz, z array<double>, label_mid double, label_band string, label_weight double, "
+                                   "band_weight double, occ_physics_est_smooth double")
+    fitted = models.fit_by_group(design, ["room_id"], fit, models.BAND_COLUMNS if bands else models.RESIDUAL_COLUMNS)
+    output, schema = (models.band_output, models.BAND_SCHEMA) if bands else (models.residual_output, models.RESIDUAL_SCHEMA)
+    scored = models.score_by_room_week(design, fitted, output, schema, ["ts", "z", "occ_physics_est_smooth"])
+    for r in scored.collect():
+        full = r.ts.hour % 4 == 0
+        if r.room_id == 2:
+            assert r.status == "skipped" and (r.band if bands else r.pred) is None
+        elif bands:
+            assert r.band == ("11-20" if full else "0-2") and 0.5 < r.confidence <= 1
+        else:
+            assert r.pred == pytest.approx(14 if full else 2, abs=0.2) and r.residual_pred == pytest.approx(r.pred - 4)

@@ -1,3 +1,4 @@
+import pandas as pd
 import pytest
 
 from roomflow.plans import vibration
@@ -32,3 +33,20 @@ def test_dead_channel_has_no_activity(spark):
     got, other = ({r.block: r.activity_index for r in ops.vibration_activity_index(s, recordings).collect()} for s in (samples, alive))
     # the flat channels count as 0; without the dead one, three channels share what four shared before
     assert all(abs(got[b] - other[b] * 4 / 3) < 1e-9 for b in range(24, 40))
+
+
+def test_chunks_meet_the_classes_of_their_room(spark, small_dir):
+    """Every pair of chunk and class compared one by one."""
+    from roomflow.plans.schedule import class_windows
+
+    blocks = vibration.activity_blocks(spark, small_dir).toPandas()
+    classes = class_windows(spark, small_dir).toPandas()
+    half = pd.Timedelta(milliseconds=500)
+    want = set()
+    for (recording, chunk), rows in blocks.groupby(["recording_id", "chunk"]):
+        start, end = rows["block_start"].min(), rows["block_start"].max() + half
+        met = [c for c in classes[classes["room_id"] == rows["room_id"].iloc[0]].itertuples() if c.class_start < end and c.class_end > start]
+        want |= {(recording, chunk, start, end, c.line_id, max(start, c.class_start), min(end, c.class_end)) for c in met} or {(recording, chunk, start, end, None, None, None)}
+    rows = vibration.chunk_class_overlap(spark, small_dir).collect()
+    assert {(r.recording_id, r.chunk, r.chunk_start, r.chunk_end, r.line_id, r.overlap_start, r.overlap_end) for r in rows} == want
+    assert len(rows) == len(want) > 0
