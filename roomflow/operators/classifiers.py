@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomflow.operators import learners, models
+from roomflow.operators.quantiles import exact_quantiles
 
 # Sensor inputs of the occupied forest: levels and short-window dynamics, no CO2 level.
 OCCUPIED_SENSOR_FEATURES = ["air_flow", "temperature", "humidity", "co2_rolling_std", "co2_diff",
@@ -212,7 +213,7 @@ ANOMALY_SCHEMA = "room_id bigint, ts timestamp_ntz, anomaly_score double, top_fe
 
 def flag_top_share(scored: DataFrame, share: float = 0.05) -> DataFrame:
     """is_anomaly for rows at or above the room's (1 - share) score quantile."""
-    q = scored.groupBy("room_id").agg(F.percentile("anomaly_score", 1.0 - share).alias("_q"))
+    q = exact_quantiles(scored, ["room_id"], "anomaly_score", [1.0 - share]).select("room_id", F.col("quantiles")[0].alias("_q"))
     return scored.join(q, "room_id", "left").withColumn(
         "is_anomaly", F.coalesce(F.col("anomaly_score") >= F.col("_q"), F.lit(False))).drop("_q")
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roomflow.functions.expressions import mean_non_null
+from roomflow.operators.quantiles import exact_quantiles
 
 TEMPORAL_SIGNALS = ["co2_ppm", "voc", "temp_f", "humidity_pct", "flow_cfm", "occ_physics_est",
                     "occ_physics_est_smooth", "delta_co2_ppm", "flow_lps", "incoming_air_cfm"]
@@ -280,7 +281,8 @@ def median_impute(long: DataFrame, usable: DataFrame) -> DataFrame:
     """Fill each usable feature's nulls with the room's exact median over labelled rows."""
     u = usable.where(F.col("usable")).select("room_id", "feature")
     lf = long.join(u, ["room_id", "feature"])
-    med = lf.where(F.col("has_pseudo_label")).groupBy("room_id", "feature").agg(F.median("value").alias("_med"))
+    med = exact_quantiles(lf.where(F.col("has_pseudo_label")), ["room_id", "feature"], "value", [0.5]).select(
+        "room_id", "feature", F.col("quantiles")[0].alias("_med"))
     j = lf.join(med, ["room_id", "feature"], "left")
     return j.select("room_id", "ts", "feature", "has_pseudo_label",
                     F.coalesce(F.col("value"), F.col("_med")).alias("filled_value"),

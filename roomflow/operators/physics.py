@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomflow.functions.expressions import clip
+from roomflow.operators.quantiles import exact_quantiles
 
 FT3_TO_M3 = 0.0283168
 DEFAULT_ROOM_FT3 = 50.0 * 30.0 * 15.0  # 50 x 30 x 15 ft room when dimensions are unknown
@@ -58,12 +59,10 @@ def ach_occupancy(fused: DataFrame, rooms: DataFrame) -> DataFrame:
 
 
 def robust_bounds(df: DataFrame, columns: list[str], keys=("room_id",)) -> DataFrame:
-    """Per key and column, exact 5th and 95th percentiles of the non-null values."""
-    aggs = []
-    for c in columns:
-        q = F.percentile(F.col(c), F.array(F.lit(0.05), F.lit(0.95)))
-        aggs.append(q.alias(f"_q_{c}"))
-    return df.groupBy(*keys).agg(*aggs)
+    """Per key and column, exact 5th and 95th percentiles of the non-null values, as `_q_<column>`."""
+    long = df.select(*keys, *[F.col(c).cast("double") for c in columns]).unpivot(list(keys), columns, "_column", "_value")
+    found = exact_quantiles(long, [*keys, "_column"], "_value", [0.05, 0.95])
+    return found.groupBy(*keys).agg(*[F.max(F.when(F.col("_column") == c, F.col("quantiles"))).alias(f"_q_{c}") for c in columns])
 
 
 def robust_scaled(c: str, q: str) -> F.Column:
@@ -94,7 +93,7 @@ def blended_occupancy(scaled: DataFrame, ach: DataFrame) -> DataFrame:
     for c, wgt in AQ_INDEX_WEIGHTS.items():
         term = F.lit(wgt) * F.coalesce(F.col(c), F.lit(0.0))
         index = term if index is None else index + term
-    p95 = ach.groupBy("room_id").agg(F.percentile("people_est", 0.95).alias("_p95"))
+    p95 = exact_quantiles(ach, ["room_id"], "people_est", [0.95]).select("room_id", F.col("quantiles")[0].alias("_p95"))
     j = j.withColumn("aq_index", index).join(p95, "room_id", "left")
     scaled_idx = F.col("aq_index") * F.col("_p95")
     blend = 0.7 * F.coalesce(F.col("people_est"), F.lit(0.0)) + 0.3 * F.coalesce(scaled_idx, F.lit(0.0))

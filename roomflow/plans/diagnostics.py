@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from roomflow.operators import diagnostics, features, physics, schedule
 from roomflow.plans.anchors import anchors, nearest_samples
-from roomflow.plans.estimates import ACH_OCCUPANCY_SQL, BLENDED_OCCUPANCY_SQL, ach_occupancy, robust_minmax
+from roomflow.plans.estimates import ACH_OCCUPANCY_SQL, BLENDED_OCCUPANCY_SQL, series_and_estimates
 from roomflow.plans.features import anomaly_feature_bank, training_frame
 from roomflow.plans.schedule import PARSE_TIMETABLE_SQL, SCHEDULE_CONTEXT_SQL, SCHEDULE_LABELS_SQL, timetable
 from roomflow.plans.sensing import (
     FUSE_SOURCES_SQL, RESAMPLE_MEAN_SQL, clean_readings, fused_series, resample_mean, resample_sql, sensor_frames,
 )
 from roomflow.plans.validation import best_anchor_table
+from roomflow.session import materialize
 
 SIGNALS = ["co2_ppm", "flow_cfm", "humidity_pct", "temp_f", "voc", "people_est", "people_blended"]
 
@@ -36,9 +37,9 @@ def findings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signal_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    fused = fused_series(spark, data_dir)
-    ach = ach_occupancy(spark, data_dir)
-    blended = physics.blended_occupancy(robust_minmax(spark, data_dir), ach)
+    """Each bucket's signals and occupancy estimates."""
+    fused, scaled, ach = series_and_estimates(spark, data_dir)
+    blended = physics.blended_occupancy(scaled, ach)
     return fused.join(ach.select("room_id", "ts", "people_est"), ["room_id", "ts"], "left").join(
         blended.select("room_id", "ts", "people_blended"), ["room_id", "ts"], "left")
 
@@ -50,7 +51,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, moments, extremes and percentiles of each room's signals."""
-    return diagnostics.distribution_summary(signal_table(spark, data_dir), SIGNALS)
+    return diagnostics.distribution_summary(materialize(signal_table(spark, data_dir)), SIGNALS)
 
 
 def approx_distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,24 +139,24 @@ def ach_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
     """CO2, VOC, humidity and temperature scaled to 0..1 between their 5th and 95th percentiles."""
-    return physics.robust_minmax(fused_series(spark, data_dir), physics.SIGNAL_SCALES)
+    return physics.robust_minmax(materialize(fused_series(spark, data_dir)), physics.SIGNAL_SCALES)
 
 
-def _scaled_and_ach(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Scaled signals and the air-change estimate, both from one written copy of the fused series."""
+def series_and_estimates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The fused series, its scaled signals and the air-change estimate, all from one written copy of the series."""
     fused = materialize(fused_series(spark, data_dir))
-    return (physics.robust_minmax(fused, physics.SIGNAL_SCALES),
+    return (fused, physics.robust_minmax(fused, physics.SIGNAL_SCALES),
             materialize(physics.ach_occupancy(fused, read_table(spark, data_dir, "rooms"))))
 
 
 def blended_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Air-change estimate blended with a scaled air-quality index, smoothed over three buckets."""
-    return physics.blended_occupancy(*_scaled_and_ach(spark, data_dir))
+    return physics.blended_occupancy(*series_and_estimates(spark, data_dir)[1:])
 
 
 def sensor_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted sensor intensity score per bucket."""
-    scaled, ach = _scaled_and_ach(spark, data_dir)
+    _, scaled, ach = series_and_estimates(spark, data_dir)
     return physics.sensor_intensity(scaled, ach, physics.blended_occupancy(scaled, ach))
 
 
@@ -177,5 +177,5 @@ def outdoor_co2_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimator_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed, measured-airflow and blended estimators compared per room."""
-    scaled, ach = _scaled_and_ach(spark, data_dir)
+    _, scaled, ach = series_and_estimates(spark, data_dir)
     return physics.estimator_comparison(ach, physics.blended_occupancy(scaled, ach))
