@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomflow.functions.expressions import clip, minute_of_day, weekday
+from roomflow.functions.expressions import clip, minute_of_day, pearson, weekday
 from roomflow.operators.schedule import weekly_coverage
 
 EMPTY_UP_TO = 2
@@ -52,6 +52,6 @@ def response_lag(estimates: DataFrame, timetable: DataFrame, longest_minutes: in
     pairs = rows.join(enrolled, ["room_id", "day_of_week", "minute"], "left").withColumn("scheduled", F.coalesce("scheduled", F.lit(0.0)))
     varies = (F.min("people") < F.max("people")) & (F.min("scheduled") < F.max("scheduled"))
     found = pairs.groupBy("room_id", "lag_minutes").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.when(varies, F.corr("people", "scheduled")).alias("correlation"))
+        F.count(F.lit(1)).alias("n_rows"), F.when(varies, pearson("people", "scheduled")).alias("correlation"))
     best = Window.partitionBy("room_id").orderBy(F.round("correlation", 6).desc_nulls_last(), "lag_minutes")
     return found.withColumn("is_best", F.col("correlation").isNotNull() & (F.row_number().over(best) == 1))

@@ -64,3 +64,11 @@ def test_response_lag_finds_the_delay(spark):
     assert [(r.room_id, r.lag_minutes, round(r.correlation, 9)) for r in got if r.is_best] == [(1, 15, 1.0)]
     assert sorted({(r.room_id, r.n_rows) for r in got}) == [(1, 48), (2, 1)]
     assert len(got) == 26 and all(r.correlation is None for r in got if r.room_id == 2)
+
+
+def test_response_lag_of_a_constant_side_is_null(spark):
+    classes = [(1, 1, "A", 0, 500, 550, 30, 40)]                        # 8:20-9:10
+    people = [(1, at(m), 7.0) for m in range(0, 60, 5)] + [(2, at(m), float(m)) for m in range(0, 60, 5)]
+    got = response_lag(spark.createDataFrame(people, "room_id bigint, ts timestamp_ntz, people_est double"),
+                       spark.createDataFrame(classes, TIMETABLE)).collect()
+    assert len(got) == 26 and all(r.correlation is None and not r.is_best and r.n_rows == 12 for r in got)
