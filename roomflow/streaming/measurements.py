@@ -26,7 +26,9 @@ def stream_measurement_upsert(spark: SparkSession, source_dir: str, store_root:
         store = MeasurementStore(spark, store_root)
         rows = batch.join(store.applied_files().withColumnRenamed("file", "file_path"), "file_path", "left_anti")
         if not rows.isEmpty():
-            store.load(rows.drop("file_path"), files=rows.select(rows.file_path.alias("file")).distinct())
+            # a file is often a single split, and parsing it takes longer than dealing its rows to all cores
+            slots = spark.sparkContext.defaultParallelism
+            store.load(rows.drop("file_path").repartition(slots), files=rows.select(rows.file_path.alias("file")).distinct())
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -69,3 +69,18 @@ def test_a_reading_dated_a_year_ahead_closes_no_bucket(spark, tmp_path):
     assert [(str(r.bucket_start), r.co2_ppm, r.readings) for r in closed.collect()] == [("2026-01-05 08:00:00", 700.0, 2)]
     raw = spark.read.parquet(source)
     assert rows(occupancy.final_result(raw, closed)) == rows(occupancy.batch_room_occupancy(raw))
+
+
+def test_an_export_file_is_parsed_on_all_cores(spark, small_dir, tmp_path, monkeypatch):
+    export = read_table(spark, small_dir, "device_export")
+    export.coalesce(1).write.parquet(str(tmp_path / "files"))
+    load, parts = measurements.MeasurementStore.load, []
+
+    def counted(store, rows, **given):
+        parts.append(rows.rdd.getNumPartitions())
+        return load(store, rows, **given)
+
+    monkeypatch.setattr(measurements.MeasurementStore, "load", counted)
+    measurements.stream_measurement_upsert(spark, str(tmp_path / "files"), str(tmp_path / "store"), str(tmp_path / "ckpt"), export.schema).awaitTermination()
+    assert parts == [spark.sparkContext.defaultParallelism]
+    assert rows(measurements.final_measurements(spark, str(tmp_path / "store"))) == rows(load_device_exports(export))
