@@ -20,6 +20,9 @@ _ENDS[[*b".,;:!?", *range(10, 14)]] = True
 _IN_WORD = ~_ENDS
 _IN_WORD[[9, 32]] = False
 
+#: Runs spelled out at a time; a block has some millions, which would take several times its text.
+RUNS_AT_ONCE = 1 << 16
+
 
 class Words:
     """The words of some texts as numbers of a list; `left` tells how many follow in the same piece, each included."""
@@ -32,7 +35,8 @@ class Words:
         spelled = pa.StringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data[inside]))
         found = spelled.dictionary_encode()
         self.numbers, self.list = found.indices.to_numpy().astype(np.int64), found.dictionary
-        piece = np.cumsum(_ENDS[data])[starts] + np.searchsorted(offsets, starts, "right")
+        # Ends before each word are looked up, since a running count would take eight bytes for each byte of text.
+        piece = np.searchsorted(np.flatnonzero(_ENDS[data]), starts) + np.searchsorted(offsets, starts, "right")
         last = np.append(np.flatnonzero(np.diff(piece)), len(piece) - 1)[: len(piece)]
         self.left = last[np.searchsorted(last, np.arange(len(piece)))] - np.arange(len(piece)) + 1
 
@@ -56,7 +60,9 @@ class Words:
             done = size[place] == n
             _, first, often = np.unique(run[done], return_index=True, return_counts=True)
             first = place[done][first]
-            yield pc.binary_join_element_wise(*(self.list.take(pa.array(self.numbers[first + k])) for k in range(n)), " "), often
+            for i in range(0, len(first), RUNS_AT_ONCE):
+                some = first[i : i + RUNS_AT_ONCE]
+                yield pc.binary_join_element_wise(*(self.list.take(pa.array(self.numbers[some + k])) for k in range(n)), " "), often[i : i + RUNS_AT_ONCE]
             place, run = place[~done], run[~done]
 
 
