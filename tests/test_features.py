@@ -95,3 +95,10 @@ def test_imputed_and_standardized_by_labelled_rows(spark):
     train = [1.0, 2.0, 4.0, 9.0, 3.0]
     assert z["co2"] == pytest.approx([(v - np.mean(train)) / np.std(train) for v in [*train, 3.0, 50.0]])
     assert z["even"] == [0.0] * 7
+
+
+def test_kept_columns_neither_drop_rows_nor_change(spark):
+    start = datetime.datetime(2024, 1, 1)
+    rows = [(1, start + datetime.timedelta(minutes=i), 1.0 * i, 2.0, 3.0, 4.0, None if i % 2 else f"m{i}") for i in range(62)]
+    minute = spark.createDataFrame(rows, "room_id long, ts timestamp_ntz, co2_ppm double, flow_cfm double, temp_f double, humidity_pct double, label string")
+    assert [r.label for r in F.behavior_feature_bank(minute, keep=("label",)).orderBy("ts").collect()] == [None, "m60", None]

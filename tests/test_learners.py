@@ -77,3 +77,13 @@ def test_staged_boosting_equals_a_shorter_run():
     long = learners.boost_fit(x, yb, w, 40, 0.1, 3, 2, "logistic", gen=learners.rng(5), subsample=0.8, colsample=0.8)
     short = learners.boost_fit(x, yb, w, 20, 0.1, 3, 2, "logistic", gen=learners.rng(5), subsample=0.8, colsample=0.8)
     assert np.allclose(learners.boost_raw(long, x, stages=20), learners.boost_raw(short, x))
+
+
+def test_saved_forests_are_small_and_predict_alike():
+    x, y, w = _data()
+    m = learners.forest_fit(x, y[:, None], w, 20, 8, 2, learners.rng(1))
+    saved = learners.to_bytes(m)
+    nodes = len(m["t_feature"])
+    assert len(saved) < 24 * nodes                                      # six numbers of eight bytes each before
+    wide = {k: v.astype(np.int64) if v.dtype.kind == "i" else v for k, v in m.items()}
+    assert np.array_equal(learners.forest_predict(learners.from_bytes(saved), x), learners.forest_predict(wide, x))

@@ -67,3 +67,11 @@ def test_anomalies_over_tables(spark, small_dir):
     found = jobs.anomaly_detection(spark, small_dir, n_trees=20)
     per_room = found.groupBy("room_id").agg(F.avg(F.col("is_anomaly").cast("int")).alias("share"), F.count_distinct("drivers").alias("rankings"))
     assert all(0.04 < r.share < 0.07 and r.rankings == 1 for r in per_room.collect())
+
+
+def test_only_drawn_rows_are_shuffled(spark):
+    drawn = models.sampled_rows(minutes(spark, 300).unionByName(minutes(spark, 5, room=2)), ["room_id"], 50)
+    plan = drawn._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    sizes = Counter(r.room_id for r in drawn.collect())
+    assert 25 < sizes[1] < 80 and sizes[2] == 5
