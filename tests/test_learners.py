@@ -87,3 +87,30 @@ def test_saved_forests_are_small_and_predict_alike():
     assert len(saved) < 24 * nodes                                      # six numbers of eight bytes each before
     wide = {k: v.astype(np.int64) if v.dtype.kind == "i" else v for k, v in m.items()}
     assert np.array_equal(learners.forest_predict(learners.from_bytes(saved), x), learners.forest_predict(wide, x))
+
+
+def test_trees_do_not_depend_on_the_order_of_rows():
+    """Targets and weights whose sums are rounded differently in each order; many splits of small nodes are equally good."""
+    x, y, w = _data(n=400, d=6)
+    edges = learners.bin_edges(x)
+    b, nbins, order = learners.apply_bins(x, edges), np.array([len(e) + 1 for e in edges]), np.random.default_rng(1).permutation(400)
+    a = learners.grow_tree(b, nbins, y[:, None], w, 7, 1)
+    c = learners.grow_tree(b[order], nbins, y[order, None], w[order], 7, 1)
+    assert all(np.array_equal(a[k], c[k]) for k in ("feature", "threshold", "left", "right"))
+
+
+def test_every_split_is_the_best_one():
+    """Large nodes are counted through their siblings; each split is compared with all splits of its rows."""
+    x, y, w = _data(n=3000, d=4)
+    edges = learners.bin_edges(x)
+    b = learners.apply_bins(x, edges)
+    t = learners.grow_tree(b, np.array([len(e) + 1 for e in edges]), y[:, None], w, 4, 3)
+    score = lambda rows: (w[rows] @ y[rows]) ** 2 / w[rows].sum()
+    at = {0: np.arange(3000)}
+    for i in np.flatnonzero(t["feature"] >= 0):
+        rows = at[i]
+        splits = [(rows[b[rows, j] <= k], rows[b[rows, j] > k]) for j in range(4) for k in range(32)]
+        best = max(score(p) + score(q) - score(rows) for p, q in splits if min(len(p), len(q)) >= 3)
+        assert np.isclose(t["gain"][i], best)
+        goes_left = b[rows, t["feature"][i]] <= t["threshold"][i]
+        at[t["left"][i]], at[t["right"][i]] = rows[goes_left], rows[~goes_left]
