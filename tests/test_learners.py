@@ -114,3 +114,16 @@ def test_every_split_is_the_best_one():
         assert np.isclose(t["gain"][i], best)
         goes_left = b[rows, t["feature"][i]] <= t["threshold"][i]
         at[t["left"][i]], at[t["right"][i]] = rows[goes_left], rows[~goes_left]
+
+
+def test_predictions_with_one_replaced_feature():
+    x, y, _ = _data(n=200, d=4)
+    donors = np.random.default_rng(2).normal(size=(200, 3, 4))
+    for depth in (6, 9):                                                # up to 64 leaves, and more
+        m = learners.forest_fit(x, np.eye(2)[(y > 0).astype(int)], np.ones(200), 10, depth, 1, learners.rng(3), 2)
+        found = learners.forest_predict_replaced(m, x, donors)
+        for j in range(4):
+            for r in range(3):
+                own = x.copy()
+                own[:, j] = donors[:, r, j]
+                assert np.array_equal(found[j, r], learners.forest_predict(m, own))
