@@ -27,3 +27,9 @@ CASES = [(store.read_wide_series, store.READ_WIDE_SERIES_SQL),
 def test_matches_sql(spark, request, job, sql, which):
     d = request.getfixturevalue(which)
     assert_same(job(spark, d), sql, d)
+
+
+def test_mass_balance_interpolates_only_its_own_signals(spark, small_dir, capsys):
+    estimates.transient_occupancy(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "flow_cfm" in plan and "voc" not in plan and "humidity_pct" not in plan
