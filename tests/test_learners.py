@@ -1,6 +1,7 @@
 import numpy as np
+import pandas as pd
 
-from roomflow.operators import learners
+from roomflow.operators import learners, models
 
 
 def _data(n=300, d=5, seed=0):
@@ -128,3 +129,23 @@ def test_predictions_with_one_replaced_feature():
                 own = x.copy()
                 own[:, j] = donors[:, r, j]
                 assert np.array_equal(found[j, r], learners.forest_predict(m, own))
+
+
+def test_models_fitted_together_equal_those_fitted_alone(monkeypatch):
+    gen, frames = np.random.default_rng(5), []
+    for n, d, bands in ((40, 6, 3), (25, 9, 2), (31, 6, 1), (2, 6, 2)):
+        frames.append(pd.DataFrame({
+            "room_id": 7, "z": list(gen.normal(size=(n, d)).round(1)), "label_mid": gen.integers(0, 9, n).astype(float), "label_weight": gen.choice([0.5, 1.0], n),
+            "occ_physics_est_smooth": 2.0, "label_band": np.array(["0-2", "3-10", "11-20"])[np.arange(n) % bands], "band_weight": 1.0}))
+    grown, grow = [], learners.grow_trees
+    monkeypatch.setattr(learners, "grow_trees", lambda *a, **b: grown.append(1) or grow(*a, **b))
+    for fit in (models.forest_residual_fitter(20), models.boosted_residual_fitter(20), models.forest_band_fitter(20), models.boosted_band_fitter(20),
+                models.ridge_fitter(), models.logistic_band_fitter()):
+        grown.clear()
+        together, calls = fit.many(frames), len(grown)
+        alone = [fit(pdf) for pdf in frames]
+        assert calls <= 20
+        assert [status for status, _ in together] == ["ok", "ok", "ok", "skipped"]
+        for (_, a), (_, b) in zip(together[:3], alone):
+            assert a.keys() == b.keys()
+            assert all(np.array_equal(a[k], b[k]) for k in a)
