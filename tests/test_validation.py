@@ -1,6 +1,8 @@
 import pytest
 
+from roomflow.operators import validation as operators
 from roomflow.plans import validation
+from roomflow.session import forget_written
 from tests.oracle import assert_same
 
 
@@ -20,3 +22,22 @@ from tests.oracle import assert_same
 def test_folds_match_sql(spark, request, job, sql, which):
     d = request.getfixturevalue(which)
     assert_same(job(spark, d), sql, d)
+
+
+def test_rows_to_validate_need_no_copy_of_training_rows(spark):
+    """Head counts and labels made up for this test: no label cites count a, the last one cites an unknown count."""
+    counts = spark.sql("SELECT 1L AS room_id, id AS anchor_id, timestamp_ntz'2026-01-05 08:00:00' + make_dt_interval(0, n) AS anchor_time FROM VALUES ('a', 0), ('b', 1), ('c', 2) t(id, n)")
+    labels = spark.sql("SELECT 1L AS room_id, n AS ts, ids AS source_anchor_ids, true AS has_pseudo_label FROM VALUES (1, 'b'), (2, 'b,c'), (3, 'c'), (4, 'x') t(n, ids)")
+    folds = operators.forward_chaining_folds(labels, counts)
+    assert sorted(map(tuple, folds.select("fold_anchor_id", "ts", "role").collect())) == [("c", 1, "train"), ("c", 2, "validate"), ("c", 3, "validate")]
+    plan = folds.where("role = 'validate'")._jdf.queryExecution().optimizedPlan().toString()
+    assert "sequence(" not in plan
+
+
+def test_scores_are_computed_once_for_all_tables(spark, small_dir, monkeypatch):
+    calls, score = [], operators.anchor_regression_scores
+    monkeypatch.setattr(operators, "anchor_regression_scores", lambda *a: calls.append(1) or score(*a))
+    forget_written(spark)
+    validation.regression_leaderboard(spark, small_dir)
+    validation.best_anchor_table(spark, small_dir)
+    assert len(calls) == 1
